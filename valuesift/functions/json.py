@@ -44,7 +44,7 @@ def outline(json_text: Column) -> Column:
 
 def may_quote_containers(json_text: Column) -> Column:
     """Whether a string might start like an array or object. If not, no outline is needed."""
-    return json_text.rlike(r'"(?:[\[{]|\\u00[57][bB])')
+    return json_text.contains('"[') | json_text.contains('"{') | json_text.contains('"\\u00')
 
 
 def value_type(outlined: Column) -> Column:

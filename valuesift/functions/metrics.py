@@ -58,6 +58,11 @@ def meets(thresholds: Thresholds = Thresholds(), metrics: Iterable[str] = METRIC
     return all_of(met[metric] for metric in metrics)
 
 
+def is_candidate(thresholds: Thresholds = Thresholds()) -> Column:
+    """A filter for rows that are profitable and growing enough, which is known without a price."""
+    return meets(thresholds, FUNDAMENTALS)
+
+
 def is_comparable(metric: str) -> Column:
     """Whether the metric can be ranked or averaged: finite and, for price ratios, positive."""
     return (is_finite_positive if metric in PRICE_RATIOS else is_finite)(F.col(metric))

@@ -20,11 +20,9 @@ def _exact_decimal(number: Column, places: int) -> Column:
 
     It is cut into a high part, a low part and a fraction, each of which converts without loss.
     """
-    high = (number / float(_LIMB)).try_cast("long")
-    low = (number % float(_LIMB)).try_cast("long")
-    fraction = F.bround((number % 1).try_cast("decimal(13,12)"), places)
-    whole = high.cast("decimal(19,0)") * F.lit(_LIMB) + low
-    return whole.cast("decimal(35,0)") + fraction
+    high = (number / float(_LIMB)).try_cast("long").cast("decimal(19,0)") * _LIMB
+    low = (number % float(_LIMB)).try_cast("long") + (number % 1).try_cast("decimal(13,12)")
+    return high.try_cast("decimal(35,0)") + F.bround(low, places)
 
 
 def format_metric(number: Column, places: int, grouped: bool = False) -> Column:

@@ -140,7 +140,8 @@ def similar_companies(
     placed, levels = _split_into_boxes(answering, max(box_size, count))
 
     as_own = dict(zip(METRICS, _OWN))
-    askers = placed.where("is_first").join(passing, point, "left_semi").withColumnsRenamed(as_own)
+    asking = passing.select(*point).distinct()
+    askers = placed.where("is_first").join(asking, point).withColumnsRenamed(as_own)
     radii = _search_radii(askers.select(*_OWN, "box", "bound"), placed, count)
     in_reach = (
         _boxes_in_reach(radii, levels)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuesift.functions.metrics import METRICS, all_metrics_finite
-from valuesift.operators.ordering import with_rank
+from valuesift.operators.ordering import with_ranks
 from valuesift.operators.reshape import pick, stack
 from valuesift.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ def _rank_points(companies: DataFrame) -> DataFrame:
     rows = materialize(companies.where(all_metrics_finite()).select("code", "passes", *METRICS))
     values = stack(rows, ["code", "passes"], {name: F.col(name) for name in METRICS}, "metric")
     return materialize(
-        with_rank(values, ["metric"], "value")
+        with_ranks(values, ["metric"], {"rank": F.col("value")})
         .groupBy("code", "passes", F.col("group_size").alias("n_companies"))
         .agg(*[(pick("rank", "metric", name) - 1).alias(name) for name in METRICS])
     )

@@ -4,9 +4,7 @@ Listing the dates turns "filings of the 30 days before each run" from a range jo
 equi-join on the date, with a table that grows with the schedule and not with the market.
 """
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuesift.config import PURPOSES, Periods
@@ -49,29 +47,23 @@ class RunCalendar:
         self.schedule = schedule
         self.periods = periods
         self.run_dates = schedule.select("run_date").distinct()
-
-    @cached_property
-    def _extent(self) -> Row:
-        return self.schedule.agg(
-            F.count("*").alias("n_runs"),
-            F.min("run_date").alias("first_run"),
-            F.max("run_date").alias("last_run"),
-        ).first()
+        extent = schedule.agg(F.count("*"), F.min("run_date"), F.max("run_date")).first()
+        self.n_runs, self.first_run, self.last_run = extent
 
     def broadcast(self, per_run: DataFrame) -> DataFrame:
         """Broadcast a table with at most a row per run and date, unless the schedule is huge."""
         dates_per_run = 2 * self.periods.window_days + self.periods.lookback_days
-        is_small = self._extent.n_runs * dates_per_run <= MAX_BROADCAST_REQUESTS
+        is_small = self.n_runs * dates_per_run <= MAX_BROADCAST_REQUESTS
         return F.broadcast(per_run) if is_small else per_run
 
     def covers(self, day: str, *purposes: str) -> Column:
         """A filter for the scan that drops days which no run can need for the purposes."""
-        if not self._extent.n_runs:
+        if not self.n_runs:
             return F.lit(False)
         ranges = (
             F.col(day).between(
-                self.periods.span(purpose, self._extent.first_run)[0],
-                self.periods.span(purpose, self._extent.last_run)[1],
+                self.periods.span(purpose, self.first_run)[0],
+                self.periods.span(purpose, self.last_run)[1],
             )
             for purpose in purposes
         )

@@ -5,7 +5,7 @@ older number. It is always an aggregate and never a window, so a company with a
 shrinks to one row per task before anything is shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +20,8 @@ ACTUALS = ("sales", "op", "eps", "bps")
 FORECASTS = ("forecast_sales", "forecast_op")
 GROWING = ("sales", "op")
 
-# Gives, for a measure, the expression by which its filings are ordered.
-Recency = Callable[[str], Column]
-
-
-def by_date_then_arrival(_measure: str) -> Column:
-    """The usual order of filings: of two on the same day, the one that arrived later wins."""
-    return F.struct("disc_date", "seq")
+# Of two filings on the same day, the one that arrived later is the newer.
+FILING_ORDER = ("disc_date", "seq")
 
 
 def parse_measures(filings: DataFrame, measures: Sequence[str] = ACTUALS) -> DataFrame:
@@ -34,14 +29,19 @@ def parse_measures(filings: DataFrame, measures: Sequence[str] = ACTUALS) -> Dat
     return filings.withColumns({measure: parse_number(F.col(measure)) for measure in measures})
 
 
+def _order_if(counts: Column, order: Sequence[str]) -> Column:
+    # A lone column is not wrapped in a struct, which would rule out a hash aggregate.
+    return F.when(counts, F.struct(*order) if len(order) > 1 else F.col(order[0]))
+
+
 def last_known(
-    measure: str, recency: Recency = by_date_then_arrival, period: str | None = None
+    measure: str, order: Sequence[str] = FILING_ORDER, period: str | None = None
 ) -> Column:
     """An aggregate: the measure's last non-null value, optionally within one period."""
     counts = F.col(measure).isNotNull()
     if period:
         counts &= F.col("period") == period
-    return F.max_by(measure, F.when(counts, recency(measure)))
+    return F.max_by(measure, _order_if(counts, order))
 
 
 def in_periods(
@@ -65,20 +65,18 @@ def latest_values(
     filings: DataFrame,
     group: Sequence[str] = (),
     measures: Sequence[str] = ACTUALS,
-    recency: Recency = by_date_then_arrival,
+    order: Sequence[str] = FILING_ORDER,
 ) -> DataFrame:
     """Per group and code: each measure's last number, the ``seq`` that supplied it, and a count."""
     suppliers = [
-        F.max_by("seq", F.when(F.col(measure).isNotNull(), recency(measure))).alias(
-            f"{measure}_seq"
-        )
+        F.max_by("seq", _order_if(F.col(measure).isNotNull(), order)).alias(f"{measure}_seq")
         for measure in measures
     ]
     return (
         parse_measures(filings.where(F.col("code").isNotNull()), measures)
         .groupBy(*group, "code")
         .agg(
-            *[last_known(measure, recency).alias(measure) for measure in measures],
+            *[last_known(measure, order).alias(measure) for measure in measures],
             *suppliers,
             F.count("*").alias("n_filings"),
         )
@@ -89,14 +87,14 @@ def daily_values(
     filings: DataFrame, measures: Sequence[str] = ACTUALS, group: Sequence[str] = ()
 ) -> DataFrame:
     """``latest_values`` per day. After it no company has more rows than there are days."""
-    return latest_values(filings, [*group, "disc_date"], measures, lambda _: F.col("seq"))
+    return latest_values(filings, [*group, "disc_date"], measures, ["seq"])
 
 
-def period_values(recency: Recency = by_date_then_arrival) -> list[Column]:
+def period_values(order: Sequence[str] = FILING_ORDER) -> list[Column]:
     """Aggregates for the latest current actuals and, as ``<measure>_prev``, the prior ones."""
     return [
-        *[last_known(measure, recency, CURRENT).alias(measure) for measure in ACTUALS],
-        *[last_known(measure, recency, PRIOR).alias(f"{measure}_prev") for measure in GROWING],
+        *[last_known(measure, order, CURRENT).alias(measure) for measure in ACTUALS],
+        *[last_known(measure, order, PRIOR).alias(f"{measure}_prev") for measure in GROWING],
     ]
 
 
@@ -108,7 +106,7 @@ def with_growth(figures: DataFrame) -> DataFrame:
 
 
 def year_on_year(
-    filings: DataFrame, run: Sequence[str] = (), recency: Recency = by_date_then_arrival
+    filings: DataFrame, run: Sequence[str] = (), order: Sequence[str] = FILING_ORDER
 ) -> DataFrame:
     """Per run and currently filing code: the latest actuals, the prior ones, and their growth.
 
@@ -118,7 +116,7 @@ def year_on_year(
     return with_growth(
         filings.where(F.col("code").isNotNull())
         .groupBy(*run, "code")
-        .agg(*period_values(recency), F.bool_or(F.col("period") == CURRENT).alias("files_now"))
+        .agg(*period_values(order), F.bool_or(F.col("period") == CURRENT).alias("files_now"))
         .where("files_now")
         .drop("files_now")
     )

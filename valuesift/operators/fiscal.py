@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from valuesift.config import Periods, Thresholds
 from valuesift.functions.metrics import METRICS, meets
 from valuesift.functions.numbers import finite, growth_pct
-from valuesift.operators.filings import ACTUALS, FORECASTS, GROWING, last_known, parse_measures
+from valuesift.operators.filings import (
+    ACTUALS,
+    FILING_ORDER,
+    FORECASTS,
+    GROWING,
+    last_known,
+    parse_measures,
+)
 from valuesift.operators.ordering import with_previous
 from valuesift.operators.reshape import stack
 from valuesift.operators.screening import candidates, cheap_enough
@@ -21,7 +28,6 @@ from valuesift.operators.sessions import closing_prices
 
 QUARTER = ["code", "fiscal_year", "fiscal_quarter"]
 _CUMULATIVE = ("sales", "op", "eps")
-_FILING_ORDER = ["disc_date", "seq"]
 
 
 def _quarter_no() -> Column:
@@ -130,7 +136,7 @@ def trailing_year_screen(
 def _numbers(filings: DataFrame, keep: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """One row per filing and ``measure`` for which it holds a finite ``value``."""
     values = {measure: F.col(measure) for measure in measures}
-    return stack(finite_measures(filings, measures), [*keep, *_FILING_ORDER], values, "measure")
+    return stack(finite_measures(filings, measures), [*keep, *FILING_ORDER], values, "measure")
 
 
 def _forecasts(disclosures: DataFrame) -> DataFrame:
@@ -142,7 +148,7 @@ def forecast_revisions(disclosures: DataFrame) -> DataFrame:
     """Every filing that raises or cuts a full-year forecast, with the old and the new value."""
     series = ["code", "forecast_year", "measure"]
     return (
-        with_previous(_forecasts(disclosures), series, _FILING_ORDER, "value")
+        with_previous(_forecasts(disclosures), series, FILING_ORDER, "value")
         .where(F.col("value") != F.col("previous"))
         .select(
             "seq",
@@ -196,10 +202,10 @@ def forecast_accuracy(disclosures: DataFrame) -> DataFrame:
 
 def restated_figures(disclosures: DataFrame) -> DataFrame:
     """The figures whose last reported value differs from the first, and how often they changed."""
-    figure, order = [*QUARTER, "measure"], F.struct(*_FILING_ORDER)
+    figure, order = [*QUARTER, "measure"], F.struct(*FILING_ORDER)
     reported = _numbers(quarterly_filings(disclosures), QUARTER, ACTUALS)
     return (
-        with_previous(reported, figure, _FILING_ORDER, "value")
+        with_previous(reported, figure, FILING_ORDER, "value")
         .groupBy(*figure)
         .agg(
             F.min_by("value", order).alias("original_value"),

@@ -1,52 +1,75 @@
-"""The screen for every date of a schedule, in one pass over the filings and bars.
+"""The screen for every date of a schedule at once.
 
-A filing serves about 22 run dates in each of two periods. Those copies never cross the network:
-filings are first reduced to a few rows per company and day and partitioned by company, and then
-each task copies them to their run dates and reduces them again.
+A company's figures stay the same from run to run until a filing enters or leaves one of the two
+periods. So they are worked out once per *spell* of equal figures and only then copied to the run
+dates. A job that wants only some companies' prices drops the other bars as it reads them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesift.config import CURRENT, PRICE, PRIOR, Thresholds
-from valuesift.functions.metrics import METRICS
-from valuesift.operators.calendar import RunCalendar, requested_dates
-from valuesift.operators.filings import daily_values, year_on_year
-from valuesift.operators.joins import salted_left_join
+from valuesift.functions.metrics import FUNDAMENTALS, METRICS, is_candidate, return_on_equity
+from valuesift.operators.calendar import RunCalendar
+from valuesift.operators.filings import ACTUALS, GROWING, daily_values, with_growth
+from valuesift.operators.joins import prefilter
 from valuesift.operators.listing import attach_names, attach_one
-from valuesift.operators.screening import (
-    MATCH_COLUMNS,
-    candidates,
-    cheap_enough,
-    with_ratios,
-    with_verdicts,
-)
+from valuesift.operators.screening import MATCH_COLUMNS, cheap_enough, with_ratios, with_verdicts
 from valuesift.operators.sessions import run_sessions, with_price
 from valuesift.session import shuffle_width
+from valuesift.sources.scratch import lookup_table, materialize
 
-_RUN = ["run_id", "run_date", "started_at"]
+_BAR = ["code", "session_date"]
 
 
-def _copy_to_runs(daily: DataFrame, calendar: RunCalendar, runs: DataFrame) -> DataFrame:
-    """Pair daily figures with each run that reads their date, keeping a company in one task."""
-    needs = requested_dates(runs, calendar.periods, CURRENT, PRIOR).select(
-        *runs.columns, F.col("purpose").alias("period"), F.col("request_date").alias("disc_date")
+def figure_spells(disclosures: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """Each company's figures from a ``first_run`` to a ``last_run`` date, while it files currently.
+
+    Filings are first reduced to a row per company and day, which bounds the window by the calendar.
+    Each of them then adds the four run dates on which it enters or leaves a period to the company's
+    timeline, and those look back on the filings of their periods.
+    """
+    ages = {period: calendar.periods.ages(period) for period in (CURRENT, PRIOR)}
+    turning_ages = [age for newest, oldest in ages.values() for age in (newest, oldest + 1)]
+    timeline = Window.partitionBy("code").orderBy("day_no")
+    is_filing = F.col("age") == 0
+
+    def last_in(period: str, column: str) -> Column:
+        newest, oldest = ages[period]
+        filed = F.when(is_filing, F.col(column))
+        return F.last(filed, ignorenulls=True).over(timeline.rangeBetween(-oldest, -newest))
+
+    # No spell is longer than a period, so one that starts earlier cannot reach the first run.
+    earliest = F.date_sub(F.lit(calendar.first_run), calendar.periods.window_days)
+    day_before_next = F.date_sub(F.lead("first_run").over(timeline), 1)
+    spells = (
+        daily_values(disclosures.where(calendar.covers("disc_date", CURRENT, PRIOR)))
+        .repartition(shuffle_width(disclosures.sparkSession), "code")
+        .withColumn("age", F.explode(F.lit([0, *turning_ages])))
+        .withColumn("first_run", F.date_add("disc_date", "age"))
+        .where(is_filing | F.col("first_run").between(earliest, calendar.last_run))
+        .withColumn("day_no", F.unix_date("first_run"))
+        .withColumns(
+            {name: last_in(CURRENT, name) for name in ("disc_date", *ACTUALS)}
+            | {f"{name}_prev": last_in(PRIOR, name) for name in GROWING}
+        )
+        .where(~is_filing)
+        .withColumn("last_run", F.coalesce(day_before_next, F.lit(calendar.last_run)))
+        .where(F.col("disc_date").isNotNull() & (F.col("first_run") <= F.col("last_run")))
+        .withColumn("roe", return_on_equity())
     )
-    # An explicit width, since these partitions are about to grow and must not be merged.
-    by_company = daily.repartition(shuffle_width(daily.sparkSession), "code")
-    return by_company.join(calendar.broadcast(needs), "disc_date")
+    return with_growth(spells).select("code", "first_run", "last_run", "eps", "bps", *FUNDAMENTALS)
 
 
-def figure_history(disclosures: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """``year_on_year`` for every run date."""
-    daily = daily_values(disclosures.where(calendar.covers("disc_date", CURRENT, PRIOR)))
-    copies = _copy_to_runs(daily, calendar, calendar.run_dates)
-    return year_on_year(copies, ["run_date"], lambda _: F.col("disc_date"))
+def _on_run_dates(spells: DataFrame, bars: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """Each spell once for every ``run_date`` within it, with that run's ``session_date``."""
+    days = spells.withColumn("run_date", F.explode(F.sequence("first_run", "last_run")))
+    return days.join(calendar.broadcast(run_sessions(bars, calendar)), "run_date")
 
 
 def _searched_bars(bars: DataFrame, calendar: RunCalendar) -> DataFrame:
     searched = bars.where(calendar.covers("bar_date", PRICE))
-    return with_price(searched).withColumnRenamed("bar_date", "session_date")
+    return searched.select("code", F.col("bar_date").alias("session_date"), "seq", "c")
 
 
 def metric_history(
@@ -55,106 +78,56 @@ def metric_history(
     calendar: RunCalendar,
     listing: DataFrame | None = None,
     thresholds: Thresholds = Thresholds(),
+    price_if: Column | None = None,
 ) -> DataFrame:
     """One row per run date and currently filing company, with its metrics and ``passes``.
 
     The price is that of the company's last bar of the run's session. Missing inputs give null
     metrics. With a ``listing`` the rows also have a ``sector_name``.
+
+    Prices are most of the work. ``price_if`` is a condition on ``roe`` and the two growths for
+    callers that need only some; the other rows stay, as if they had no bar.
     """
-    figures = figure_history(disclosures, calendar)
-    sector = []
+    spells, sector = figure_spells(disclosures, calendar), []
     if listing is not None:
-        figures, sector = attach_one(figures, listing, "sector_name"), ["sector_name"]
-    prices = (
-        _searched_bars(bars, calendar)
-        .groupBy("code", "session_date")
-        .agg(F.max_by("price", "seq").alias("price"))
-    )
-    sessions = calendar.broadcast(run_sessions(bars, calendar))
-    priced = figures.join(sessions, "run_date", "left").join(
-        prices, ["code", "session_date"], "left"
+        spells, sector = attach_one(spells, listing, "sector_name"), ["sector_name"]
+    searched = _searched_bars(bars, calendar)
+    if price_if is None:
+        rows = _on_run_dates(spells.withColumn("wanted", F.lit(True)), bars, calendar)
+    else:
+        rows = _on_run_dates(materialize(spells.withColumn("wanted", price_if)), bars, calendar)
+        searched = prefilter(searched, rows.where("wanted"), _BAR)
+    prices = with_price(searched).groupBy(*_BAR).agg(F.max_by("price", "seq").alias("price"))
+    priced = rows.join(prices, _BAR, "left").withColumn(
+        "price", F.when(F.col("wanted"), F.col("price"))
     )
     return with_verdicts(with_ratios(priced), thresholds).select(
         "run_date", "code", *sector, "session_date", "price", *METRICS, "passes"
     )
 
 
-def screen_history(
+def passing_history(
     disclosures: DataFrame,
     bars: DataFrame,
-    listing: DataFrame,
     calendar: RunCalendar,
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """For every run date, exactly the rows of its single-date screen; none if it lacks inputs."""
-    sessions = calendar.broadcast(run_sessions(bars, calendar))
-    wanted = candidates(figure_history(disclosures, calendar), thresholds)
-    named = attach_names(wanted.join(sessions, "run_date"), listing)
-    prices = _searched_bars(bars, calendar).select("code", "session_date", "price")
-    priced = salted_left_join(named, prices, ["code", "session_date"])
-    return cheap_enough(priced, thresholds).select("run_date", *MATCH_COLUMNS)
-
-
-def _figures_as_known(disclosures: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """``year_on_year`` per ``run_id``, from the filings that had arrived when the run started.
-
-    Filings of a day that first become visible to the same run are seen by the same runs ever
-    after, so they can be reduced together before they are copied.
-    """
-    runs = calendar.schedule.select(*_RUN)
-    starts_by_day = (
-        requested_dates(runs, calendar.periods, CURRENT, PRIOR)
-        .groupBy(F.col("request_date").alias("disc_date"))
-        .agg(F.collect_set("started_at").alias("starts"))
-    )
-    first_seen = F.array_min(F.filter("starts", lambda start: start >= F.col("received_at")))
-    visible = (
-        disclosures.where(calendar.covers("disc_date", CURRENT, PRIOR))
-        .join(calendar.broadcast(starts_by_day), "disc_date")
-        .withColumn("first_seen", first_seen)
-    )
-    copies = _copy_to_runs(daily_values(visible, group=["first_seen"]), calendar, runs)
-    return year_on_year(
-        copies.where(F.col("first_seen") <= F.col("started_at")),
-        ["run_id"],
-        lambda measure: F.struct("disc_date", f"{measure}_seq"),
-    )
+    """The rows of ``metric_history`` that pass."""
+    return metric_history(
+        disclosures, bars, calendar, thresholds=thresholds, price_if=is_candidate(thresholds)
+    ).where("passes")
 
 
-def _prices_as_known(bars: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """Per ``run_id`` and code, the session and price among the bars that had arrived."""
-    searched = _searched_bars(bars, calendar)
-    had_arrived = F.col("received_at") <= F.col("started_at")
-    searches = requested_dates(calendar.schedule.select(*_RUN), calendar.periods, PRICE)
-    sessions = (
-        searched.groupBy(F.col("session_date").alias("request_date"))
-        .agg(F.min("received_at").alias("received_at"))
-        .join(calendar.broadcast(searches), "request_date")
-        .where(had_arrived)
-        .groupBy(*_RUN)
-        .agg(F.max("request_date").alias("session_date"))
-    )
-    return (
-        searched.join(calendar.broadcast(sessions), "session_date")
-        .where(had_arrived)
-        .groupBy("run_id", "code")
-        .agg(
-            F.max("run_date").alias("run_date"),
-            F.max("session_date").alias("session_date"),
-            F.max_by("price", "seq").alias("price"),
-        )
-    )
-
-
-def screen_as_known(
+def screen_history(
     disclosures: DataFrame,
     bars: DataFrame,
+    listing: DataFrame,
     calendar: RunCalendar,
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """The matches of each ``run_id``, using only rows received by the time it started."""
-    wanted = candidates(_figures_as_known(disclosures, calendar), thresholds)
-    priced = wanted.join(_prices_as_known(bars, calendar), ["run_id", "code"])
-    return cheap_enough(priced, thresholds).select(
-        "run_id", "code", "run_date", "session_date", "price", *METRICS
-    )
+    """For every run date, exactly the rows of its single-date screen; none if it lacks inputs."""
+    spells = figure_spells(disclosures, calendar).where(is_candidate(thresholds))
+    wanted = lookup_table(_on_run_dates(spells, bars, calendar))
+    priced = with_price(prefilter(_searched_bars(bars, calendar), wanted, _BAR)).join(wanted, _BAR)
+    matches = attach_names(cheap_enough(priced, thresholds), listing)
+    return matches.select("run_date", *MATCH_COLUMNS)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 10_000
+# The prefilter's bitmap has at most this many words of 64 bits, however many keys there are.
+FILTER_WORDS = 2**20
 
 
 def join_null_safe(
@@ -19,34 +21,47 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def salted_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_key: str = "code"
-) -> DataFrame:
-    """A left join in which one value of ``hot_key`` may hold much of the right side.
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose keys are not in ``wanted``, so that they need not be shuffled.
+
+    Each wanted key sets one bit of a bitmap of fixed size, which is broadcast. No wanted row is
+    ever dropped, but the more keys there are the more others slip through, so a join must follow.
+    """
+    word = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS))
+    bit = F.pmod(F.hash(*keys), F.lit(64))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
+    )
+    is_set = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """A left join in which one key may hold much of the right side.
 
     Adaptive execution cannot split the right side of a left join. So the right rows of each
-    frequent value are dealt over several salts, and its left rows are copied to each of them.
-    Other rows are neither copied nor moved any more than in a plain join. Only the list of the
-    most frequent values is broadcast, and a value that is not on it is still joined in full.
+    frequent key are dealt over several salts, and its left rows are copied to each of them. Other
+    rows are neither copied nor moved any more than in a plain join. Only the list of the most
+    frequent keys is broadcast, and a key that is not on it is still joined in full.
     """
     hot = F.broadcast(
-        right.groupBy(hot_key)
+        right.groupBy(*keys)
         .count()
         .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), hot_key)
+        .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(hot_key, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
+        .select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
     )
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS)).cast("int")
     # The input partition is part of the salt so that exact copies are dealt out as well.
     salt = F.pmod(F.hash(*right.columns, F.spark_partition_id()), salts)
-    dealt = right.join(hot, hot_key, "left").select(
+    dealt = right.join(hot, keys, "left").select(
         *right.columns, salt.alias("_salt"), F.lit(True).alias("_found")
     )
-    copied = left.join(hot, hot_key, "left").withColumn(
+    copied = left.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    joined = copied.join(dealt, [*keys, "_salt"], "left")
-    return joined.where(F.col("_found") | F.col("_salts").isNull()).drop(
-        "_salt", "_salts", "_found"
-    )
+    # A frequent key has partners, so a copy without any only met a salt that no row was dealt to.
+    is_real = F.col("_found") | F.col("_salts").isNull()
+    joined = copied.join(dealt, [*keys, "_salt"], "left").where(is_real)
+    return joined.drop("_salt", "_salts", "_found")

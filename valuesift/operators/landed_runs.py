@@ -62,22 +62,19 @@ def run_matches(
     figures = year_on_year(
         in_periods(filing_rows(records), F.col("run_date"), periods, day="request_date"),
         RUN,
-        lambda _: F.struct("disc_date", "request_date", "page_no", "record_no"),
+        order=["disc_date", "request_date", "page_no", "record_no"],
     )
     fields = name_fields(records)
-    wanted = (
-        candidates(figures, thresholds)
-        .join(statuses.where(F.col("status") == OK), RUN)
-        .join(fields, RUN, "left")
-    )
+    runs = lookup_table(statuses.where(F.col("status") == OK).join(fields, RUN, "left"))
+    wanted = lookup_table(candidates(figures, thresholds).join(runs, RUN))
+    bar = [*RUN, "code", "session_date"]
+    prices = bar_rows(records).withColumnRenamed("bar_date", "session_date").select(*bar, "price")
+    matches = cheap_enough(prices.join(wanted, bar), thresholds)
     # A list without a name field says nothing about anybody, so it cannot multiply rows either.
     names = listing_rows(records, fields).where(F.col("name_field").isNotNull())
-    named = salted_left_join(wanted, names.select(*RUN, "code", "company_name"), [*RUN, "code"])
-    prices = bar_rows(records).select(*RUN, "code", F.col("bar_date").alias("session_date"), "price")
-    priced = salted_left_join(named, prices, [*RUN, "code", "session_date"])
     company_name = F.when(F.col("name_field").isNull(), "").otherwise(F.col("company_name"))
     return (
-        cheap_enough(priced, thresholds)
+        salted_left_join(matches, names.select(*RUN, "code", "company_name"), [*RUN, "code"])
         .withColumn("company_name", company_name)
         .select(*RUN, *MATCH_COLUMNS)
     )

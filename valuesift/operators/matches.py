@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesift.config import Thresholds
-from valuesift.functions.metrics import METRICS, PRICE_RATIOS, all_of, criteria, verdicts
+from valuesift.functions.metrics import (
+    FUNDAMENTALS,
+    METRICS,
+    PRICE_RATIOS,
+    all_of,
+    criteria,
+    is_candidate,
+    verdicts,
+)
 from valuesift.operators.checks import OK
 from valuesift.operators.listing import attach_one
 from valuesift.sources.scratch import lookup_table, materialize
@@ -32,6 +40,12 @@ def _failing_metrics(thresholds: Thresholds) -> Column:
     return F.concat_ws(",", *[F.when(~met, name) for name, met in verdicts(thresholds).items()])
 
 
+def could_miss_narrowly(thresholds: Thresholds = Thresholds()) -> Column:
+    """The rows whose price ``near_misses`` needs: they fail at most one criterion without it."""
+    met = verdicts(thresholds)
+    return sum((~met[metric]).cast("int") for metric in FUNDAMENTALS) <= 1
+
+
 def near_misses(metrics: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The rows that fail exactly one criterion, with the metric, its value and the reason."""
     failed, value = F.col("failed_metric"), F.col("metric_value")
@@ -82,6 +96,11 @@ def _successful_runs(checks: DataFrame) -> DataFrame:
     )
 
 
+def could_ever_match(thresholds: Thresholds = Thresholds()) -> Column:
+    """The rows whose price ``changes`` needs: all of a company that is a candidate at some time."""
+    return F.bool_or(is_candidate(thresholds)).over(Window.partitionBy("code"))
+
+
 def changes(
     metrics: DataFrame, checks: DataFrame, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:

@@ -1,20 +1,23 @@
-"""Positions, ranks, predecessors and medians in groups that are too large for one task.
+"""Positions, ranks, predecessors and medians in groups that may be too large for one task.
 
 A window sends each group to a single task, and a run date, a sector or a hot company can hold a
-large share of all rows. Here the rows are sorted by range instead, which cuts large groups into
-*slices* of even size. Each slice is handled on its own, and one summary row per slice carries what
-the next slices need to know. The sorted rows are materialized, because the range boundaries are
-sampled and every reader has to see the same ones.
+large share of all rows. So each function here counts the largest group first, which reads its
+input twice, and uses a plain window only if that group is small.
+
+Otherwise the rows are sorted by range, which cuts large groups into *slices* of even size. Each
+slice is handled on its own, and one summary row per slice carries what the next ones need to know.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesift.operators.joins import join_null_safe
 from valuesift.sources.scratch import lookup_table, materialize
 
+# The largest group that one task is given as a whole.
+MAX_GROUP_ROWS = 100_000
 # Resolution of the histogram that locates a median: a bin is about 6% of its values wide.
 _BINS_PER_LOG_UNIT = 16
 
@@ -25,14 +28,21 @@ def sort_evenly(rows: DataFrame, *order: str) -> DataFrame:
     return spread.orderBy(*order, "_origin").drop("_origin")
 
 
+def _has_large_group(rows: DataFrame, group: Sequence[str]) -> bool:
+    largest = rows.groupBy(*group).count().agg(F.max("count")).first()[0]
+    return (largest or 0) > MAX_GROUP_ROWS
+
+
 def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The sorted rows with their ``_slice`` and a ``_row`` number that is gapless within it."""
+    """The sorted rows with their ``_slice`` and a ``_row`` number that is gapless within it.
+
+    They are materialized because the boundaries are sampled, and all readers need the same ones.
+    """
     marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     return materialize(sort_evenly(rows, *order).withColumns(marks))
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
+def _position_by_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     sliced = _slices(rows, [*group, *order])
     whole_group = Window.partitionBy(*group)
     rows_before = F.sum("_rows").over(whole_group.orderBy("_slice")) - F.col("_rows")
@@ -51,25 +61,56 @@ def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -
     )
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Like ``with_position``, and add a ``rank`` that equal values share: 1 + the smaller ones."""
-    placed = with_position(rows, group, [value])
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
+    if _has_large_group(rows, group):
+        return _position_by_slices(rows, group, order)
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.select(
+        "*",
+        F.row_number().over(in_order).cast("long").alias("position"),
+        F.count("*").over(whole_group).alias("group_size"),
+    )
+
+
+def _rank_by_slices(rows: DataFrame, group: Sequence[str], name: str, value: Column) -> DataFrame:
+    placed = _position_by_slices(rows.withColumn("_value", value), group, ["_value"])
     ties = (
-        placed.groupBy(*group, value)
-        .agg(F.min("position").alias("rank"), F.count("*").alias("_rows"))
+        placed.groupBy(*group, "_value")
+        .agg(F.min("position").alias(name), F.count("*").alias("_rows"))
         .where(F.col("_rows") > 1)
-        .drop("_rows")
     )
-    ranked = join_null_safe(placed, lookup_table(ties), [*group, value], "left")
-    return ranked.withColumn("rank", F.coalesce("rank", "position"))
+    return (
+        join_null_safe(placed, lookup_table(ties), [*group, "_value"], "left")
+        .withColumn(name, F.coalesce(name, "position"))
+        .drop("_value", "_rows", "position")
+    )
+
+
+def with_ranks(rows: DataFrame, group: Sequence[str], values: Mapping[str, Column]) -> DataFrame:
+    """Add the ``group_size`` and, under each name, 1 plus the group's rows with a smaller value."""
+    if _has_large_group(rows, group):
+        for name, value in values.items():
+            rows = _rank_by_slices(rows.drop("group_size"), group, name, value)
+        return rows
+    whole_group = Window.partitionBy(*group)
+    ranks = {
+        name: F.rank().over(whole_group.orderBy(value)).cast("long")
+        for name, value in values.items()
+    }
+    return rows.withColumns(ranks).withColumn("group_size", F.count("*").over(whole_group))
 
 
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
     """Add ``previous``: the value of the row directly before in the group, null for the first."""
+    if not _has_large_group(rows, group):
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumn("previous", F.lag(value).over(in_order))
     sliced = _slices(rows, [*group, *order])
-    # Each slice lends its last row to the next one. This window has one row per slice.
+    # Each slice lends its last row to the next. This window and broadcast have a row per slice.
     lent = (
         sliced.groupBy("_slice")
         .agg(F.max("_row").alias("_row"))
@@ -87,14 +128,8 @@ def with_previous(
     )
 
 
-def middle_values(placed: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``median``, from rows that have a ``position`` and a ``group_size``."""
-    is_middle = (2 * F.col("position") - F.col("group_size")).between(0, 2)
-    return placed.where(is_middle).groupBy(*group).agg(F.avg(value).alias("median"))
-
-
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each group's exact ``median`` of a finite value. The rows are read twice.
+    """Each group's exact ``median`` of a finite value; of an even count, the middle two's mean.
 
     A histogram with logarithmic bins, of which doubles can fill only a fixed number, finds the
     bins that hold the middle. Only the few percent of the rows in those bins are then sorted.
@@ -102,18 +137,19 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     log_scale = F.signum(value) * F.log1p(F.abs(value))
     binned = rows.select(*group, value, F.floor(log_scale * _BINS_PER_LOG_UNIT).alias("_bin"))
     whole_group = Window.partitionBy(*group)
-    through_bin = F.sum("count").over(whole_group.orderBy("_bin"))
     middle_bins = (
         binned.groupBy(*group, "_bin")
         .count()
-        .withColumns(
-            {"_below": through_bin - F.col("count"), "_total": F.sum("count").over(whole_group)}
-        )
-        .where(F.col("_total").between(2 * F.col("_below"), 2 * (F.col("_below") + F.col("count"))))
-        .drop("count")
+        .withColumn("_through", F.sum("count").over(whole_group.orderBy("_bin")))
+        .withColumn("_total", F.sum("count").over(whole_group))
+        .withColumn("_below", F.col("_through") - F.col("count"))
+        .where(F.col("_total").between(2 * F.col("_below"), 2 * F.col("_through")))
+        .drop("count", "_through")
     )
     near_middle = materialize(join_null_safe(binned, lookup_table(middle_bins), [*group, "_bin"]))
-    placed = with_position(near_middle, [*group, "_bin"], [value]).withColumns(
-        {"position": F.col("_below") + F.col("position"), "group_size": F.col("_total")}
+    return (
+        with_position(near_middle, [*group, "_bin"], [value])
+        .where((2 * (F.col("_below") + F.col("position")) - F.col("_total")).between(0, 2))
+        .groupBy(*group)
+        .agg(F.avg(value).alias("median"))
     )
-    return middle_values(placed, group, value)

@@ -38,7 +38,7 @@ def standing_bars(bars: DataFrame) -> DataFrame:
 
 
 def _newest_first() -> WindowSpec:
-    """A company's timeline. All its windows use this order, so that it is sorted only once."""
+    """A company's timeline. Windows share this order where they can, to save sorting again."""
     return Window.partitionBy("code").orderBy(F.desc("day_no"))
 
 
@@ -62,17 +62,34 @@ def adjusted_closes(bars: DataFrame) -> DataFrame:
     return _usable_closes(bars).select("code", "bar_date", "close_price", "adj_close", "volume")
 
 
+def _with_peak(closes: DataFrame, days: int) -> DataFrame:
+    """Add the highest ``adj_close`` of the last ``days`` days as ``peak``.
+
+    Spark would rescan such a long frame for every row. With the calendar cut into blocks of that
+    length, the frame is the start of the row's own block and the end of the block before, and
+    each of the two is a running maximum.
+    """
+    block = F.floor(F.col("day_no") / days)
+    since_frame_start = _newest_first().rangeBetween(Window.unboundedPreceding, days - 1)
+    until_today = Window.partitionBy("code", "block").orderBy("day_no")
+    oldest_block_peak = F.max(F.struct((-block).alias("age"), "adj_close")).over(since_frame_start)
+    return (
+        closes.withColumns({"block": block, "oldest": oldest_block_peak})
+        .withColumn("earlier", F.when(F.col("oldest.age") > -block, F.col("oldest.adj_close")))
+        .withColumn("peak", F.greatest("earlier", F.max("adj_close").over(until_today)))
+    )
+
+
 def trend_and_liquidity(bars: DataFrame, recent_days: int = 30, peak_days: int = 365) -> DataFrame:
     """Per adjusted close: the recent mean price and traded value, and the ratio to the peak."""
     recent = _days(1 - recent_days, 0)
-    peak = F.max("adj_close").over(_days(1 - peak_days, 0))
-    return _usable_closes(bars).select(
-        "code",
-        "bar_date",
-        F.count("*").over(recent).alias("n_recent"),
-        F.avg("adj_close").over(recent).alias("mean_close"),
-        F.avg(F.col("close_price") * F.col("volume")).over(recent).alias("mean_turnover"),
-        divide(F.col("adj_close"), peak).alias("to_peak"),
+    means = {
+        "n_recent": F.count("*").over(recent),
+        "mean_close": F.avg("adj_close").over(recent),
+        "mean_turnover": F.avg(F.col("close_price") * F.col("volume")).over(recent),
+    }
+    return _with_peak(_usable_closes(bars).withColumns(means), peak_days).select(
+        "code", "bar_date", *means, divide(F.col("adj_close"), F.col("peak")).alias("to_peak")
     )
 
 
@@ -142,10 +159,15 @@ def closes_around(
     timeline = standing_bars(bars).unionByName(asking, allowMissingColumns=True)
     found = {}
     for name, (start, stop) in searches.items():
-        nearest = F.last if start <= stop else F.first
-        searched = _days(min(start, stop), max(start, stop))
-        found[f"{name}_date"] = nearest("priced_date", ignorenulls=True).over(searched)
-        found[f"{name}_close"] = nearest("adj_close", ignorenulls=True).over(searched)
+        if start <= stop:
+            # Open at the far end, since Spark extends such a frame instead of rescanning it.
+            nearest, frame = F.last, _newest_first().rangeBetween(Window.unboundedPreceding, -start)
+        else:
+            nearest, frame = F.first, _days(stop, start)
+        nearest_date = nearest("priced_date", ignorenulls=True).over(frame)
+        in_reach = F.datediff(nearest_date, day) <= max(start, stop)
+        found[f"{name}_date"] = F.when(in_reach, nearest_date)
+        found[f"{name}_close"] = F.when(in_reach, nearest("adj_close", ignorenulls=True).over(frame))
     return (
         _with_adj_close(timeline)
         .withColumn("priced_date", F.when(F.col("close_price").isNotNull(), F.col("bar_date")))

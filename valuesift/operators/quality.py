@@ -1,6 +1,7 @@
 """Reports on the inputs themselves: what is missing, unreadable or repeated."""
 
 import math
+import string
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,10 @@ from valuesift.operators.calendar import RunCalendar
 from valuesift.operators.filings import ACTUALS
 from valuesift.sources.tables import DAILY_BARS, DISCLOSURES, union_batches
 
+# Full-width letters and digits lie at a fixed distance from their ASCII forms.
+_ASCII = string.digits + string.ascii_letters
+_FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in _ASCII)
+
 
 def daily_coverage(disclosures: DataFrame, bars: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Rows, codes and dependent runs per source and date that the schedule needs, even if empty."""
@@ -95,6 +100,26 @@ def code_coverage_gaps(disclosures: DataFrame, bars: DataFrame, listing: DataFra
     )
 
 
+def respelled_codes(disclosures: DataFrame, bars: DataFrame, listing: DataFrame) -> DataFrame:
+    """The unlisted codes that differ from exactly one listed code only in their spelling.
+
+    Padding, case, full-width characters and leading zeros count as spelling.
+    """
+    narrow = F.translate("code", _FULL_WIDTH + "\N{IDEOGRAPHIC SPACE}\t", _ASCII + "  ")
+    plain = F.ltrim(F.upper(F.trim(narrow)), F.lit("0"))
+    listed = (
+        listing.groupBy(plain.alias("plain"))
+        .agg(F.min("code").alias("listed_code"), F.max("code").alias("rival"))
+        .where((F.col("plain") != "") & (F.col("listed_code") == F.col("rival")))
+    )
+    return (
+        code_counts(disclosures, bars, listing)
+        .where(F.col("n_listed") == 0)
+        .join(listed, plain == F.col("plain"))
+        .select("code", "listed_code", "n_filings", "n_bars")
+    )
+
+
 def filing_seasons(disclosures: DataFrame) -> DataFrame:
     """Weekday filings per calendar month, empty months included, with each month's busiest day."""
     filings = disclosures.where(is_weekday(F.col("disc_date"))).withColumn(

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from valuesift.config import CURRENT, PRIOR, Periods, Thresholds
 from valuesift.functions.metrics import (
-    FUNDAMENTALS,
     METRICS,
     PRICE_RATIOS,
     all_of,
+    is_candidate,
     meets,
     price_ratios,
     return_on_equity,
@@ -31,11 +31,11 @@ def with_ratios(companies: DataFrame) -> DataFrame:
 
 
 def candidates(figures: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """The companies that are profitable and growing enough, which is known without a price.
+    """The companies that are profitable and growing enough, with their ``roe``.
 
     They are a small part of all companies, so screens pick them before joining anything.
     """
-    return figures.withColumn("roe", return_on_equity()).where(meets(thresholds, FUNDAMENTALS))
+    return figures.withColumn("roe", return_on_equity()).where(is_candidate(thresholds))
 
 
 def cheap_enough(priced: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

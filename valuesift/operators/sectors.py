@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from valuesift.functions.metrics import all_of, comparable, is_comparable
 from valuesift.functions.numbers import is_finite_positive
 from valuesift.operators.joins import join_null_safe
-from valuesift.operators.ordering import exact_medians, middle_values, with_rank
+from valuesift.operators.ordering import MAX_GROUP_ROWS, exact_medians, with_ranks
 from valuesift.operators.reshape import pick, stack
 from valuesift.sources.scratch import lookup_table, materialize
 from valuesift.sources.tables import union_batches
@@ -16,9 +16,6 @@ from valuesift.sources.tables import union_batches
 _SECTOR = ["run_date", "sector_name"]
 _RATIOS = ("per", "pbr", "roe")
 
-# The most values that are gathered into one row to be clipped there.
-MAX_GATHERED = 100_000
-
 
 def sector_summary(metrics: DataFrame) -> DataFrame:
     """Counts and exact median ratios per run date, for each sector and for the whole market."""
@@ -45,25 +42,16 @@ def sector_ranks(metrics: DataFrame) -> DataFrame:
     """Each company's rank in its sector, where 1 is the cheapest or the most profitable."""
     ranked_rows = F.col("sector_name").isNotNull() & all_of(map(is_comparable, _RATIOS))
     peers = materialize(metrics.where(ranked_rows).select(*_SECTOR, "code", *_RATIOS))
-    best_first = {"per": F.col("per"), "pbr": F.col("pbr"), "roe": -F.col("roe")}
-    ranked = with_rank(
-        stack(peers, [*_SECTOR, "code"], best_first, "ratio"), ["ratio", *_SECTOR], "value"
-    )
-    medians = middle_values(ranked.where(F.col("ratio") == "per"), _SECTOR, "value")
+    best_first = {"per_rank": F.col("per"), "pbr_rank": F.col("pbr"), "roe_rank": -F.col("roe")}
     return (
-        ranked.groupBy("run_date", "code", "sector_name")
-        .agg(
-            F.max("group_size").alias("n_peers"),
-            *[pick("rank", "ratio", ratio).alias(f"{ratio}_rank") for ratio in _RATIOS],
-            pick("value", "ratio", "per").alias("per"),
-        )
-        .join(lookup_table(medians), _SECTOR)
+        with_ranks(peers, _SECTOR, best_first)
+        .join(lookup_table(exact_medians(peers, _SECTOR, "per")), _SECTOR)
         .select(
             "run_date",
             "code",
             "sector_name",
-            "n_peers",
-            *[f"{ratio}_rank" for ratio in _RATIOS],
+            F.col("group_size").alias("n_peers"),
+            *best_first,
             (F.col("per") / F.col("median")).alias("per_to_median"),
         )
     )
@@ -116,7 +104,7 @@ def _clipped_fully(values: Column, sigmas: float) -> Column:
 
 
 def clipped_per(
-    metrics: DataFrame, sigmas: float = 3.0, max_gathered: int = MAX_GATHERED
+    metrics: DataFrame, sigmas: float = 3.0, max_gathered: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Each sector's mean price/earnings after removing outliers again and again until none is left.
 

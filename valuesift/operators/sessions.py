@@ -40,14 +40,11 @@ def closing_prices(bars: DataFrame, run_date: date, periods: Periods = Periods()
 
 
 def run_sessions(bars: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """The ``session_date`` of each run date that has one."""
-    trading_days = (
-        bars.where(calendar.covers("bar_date", PRICE))
-        .select(F.col("bar_date").alias("request_date"))
-        .distinct()
-    )
+    """Each run date with its ``session_date``, which is null if it has none."""
+    trading_days = bars.where(calendar.covers("bar_date", PRICE)).select("bar_date").distinct()
     return (
-        trading_days.join(calendar.broadcast(calendar.requests(PRICE)), "request_date")
+        calendar.requests(PRICE)
+        .join(trading_days, F.col("request_date") == F.col("bar_date"), "left")
         .groupBy("run_date")
-        .agg(F.max("request_date").alias("session_date"))
+        .agg(F.max("bar_date").alias("session_date"))
     )

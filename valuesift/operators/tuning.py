@@ -22,8 +22,9 @@ SWEEP_GRID = {
     "sales_growth_min": (0, 10, 20),
     "op_growth_min": (0, 10, 20),
 }
-# What one step of relaxation adds to each threshold.
-RELAXATION_STEP = Thresholds(2.0, 0.25, -1.0, -1.0, -1.0)
+# What one step of relaxation adds to each threshold, and how many steps there are.
+RELAXATION = Thresholds(2.0, 0.25, -1.0, -1.0, -1.0)
+LAST_RELAXATION = 20
 
 _WORD_BITS = 63
 _TOP_BAND = 8
@@ -34,17 +35,35 @@ def _band(ratio: Column) -> Column:
     return F.floor(F.least(F.log2(F.greatest(ratio, F.lit(1.0))), F.lit(_TOP_BAND)))
 
 
+def _with_defaults(profiles: DataFrame) -> DataFrame:
+    return profiles.select("profile_id", *LIMITS.values()).fillna(asdict(Thresholds()))
+
+
+def loosest_profile(profiles: DataFrame) -> Thresholds:
+    """Thresholds that accept every row that any of the profiles accepts."""
+    extremes = [(F.max if m in PRICE_RATIOS else F.min)(limit) for m, limit in LIMITS.items()]
+    return Thresholds(*map(F.lit, _with_defaults(profiles).agg(*extremes).first()))
+
+
+def loosest_in_grid(grid: Mapping[str, Sequence[float]] = SWEEP_GRID) -> Thresholds:
+    """The combination of the grid that accepts every row that any other accepts."""
+    return Thresholds(*[(max if m in PRICE_RATIOS else min)(grid[LIMITS[m]]) for m in METRICS])
+
+
+def relaxed(thresholds: Thresholds, steps: int | Column = LAST_RELAXATION) -> Thresholds:
+    """The thresholds after some steps of relaxation, by default all of them."""
+    return Thresholds(
+        *[getattr(thresholds, name) + step * steps for name, step in asdict(RELAXATION).items()]
+    )
+
+
 def profile_matches(metrics: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each metric row once per ``profile_id`` that it satisfies; a null limit means the default.
 
     A profile is listed under every band of price/earnings and price/book that it can accept, which
     makes this an equi-join in which a row meets only the profiles that it has a chance with.
     """
-    limits = [
-        F.coalesce(F.nanvl(limit, F.lit(None)), F.lit(default)).alias(limit)
-        for limit, default in asdict(Thresholds()).items()
-    ]
-    listed, banded = profiles.select("profile_id", *limits), metrics
+    listed, banded = _with_defaults(profiles), metrics
     for ratio in PRICE_RATIOS:
         accepted = F.sequence(F.lit(0), _band(F.col(LIMITS[ratio])))
         listed = listed.withColumn(f"{ratio}_band", F.explode(accepted))
@@ -85,8 +104,7 @@ def sweep(metrics: DataFrame, grid: Mapping[str, Sequence[float]] = SWEEP_GRID)
             per_metric.append(F.get(F.lit(masks), metric).cast("long"))
         return reduce(Column.bitwiseAND, per_metric)
 
-    loosest = Thresholds(*[levels[metric][-1] for metric in METRICS])
-    graded = metrics.where(meets(loosest)).withColumns(
+    graded = metrics.where(meets(loosest_in_grid(grid))).withColumns(
         {metric: _tightest_level(metric, levels[metric]) for metric in METRICS}
     )
     masks = {f"word_{no}": satisfied(word) for no, word in enumerate(words)}
@@ -117,26 +135,15 @@ def sweep(metrics: DataFrame, grid: Mapping[str, Sequence[float]] = SWEEP_GRID)
     return every_combination.join(tallies, "id", "left").select(*thresholds, *counts).fillna(0)
 
 
-def relax(
-    metrics: DataFrame,
-    thresholds: Thresholds = Thresholds(),
-    step: Thresholds = RELAXATION_STEP,
-    last_step: int = 20,
-    one_in: int = 10,
-) -> DataFrame:
+def relax(metrics: DataFrame, thresholds: Thresholds = Thresholds(), one_in: int = 10) -> DataFrame:
     """Each run date's matches at the first step that lets one company in ``one_in`` match.
 
     Looser thresholds only add rows. So every row works out the step at which it enters, and a
     histogram of those steps tells each date where to stop; the screen is not repeated.
     """
-
-    def after(steps: int | Column) -> Thresholds:
-        return Thresholds(
-            *[getattr(thresholds, name) + getattr(step, name) * steps for name in LIMITS.values()]
-        )
-
-    matching_steps = F.filter(F.sequence(F.lit(0), F.lit(last_step)), lambda k: meets(after(k)))
-    entry_step = F.when(meets(after(last_step)), F.array_min(matching_steps))
+    steps = F.sequence(F.lit(0), F.lit(LAST_RELAXATION))
+    matching_steps = F.filter(steps, lambda step: meets(relaxed(thresholds, step)))
+    entry_step = F.when(meets(relaxed(thresholds)), F.array_min(matching_steps))
     entries = materialize(metrics.select("run_date", "code", entry_step.alias("entry_step")))
     whole_date = Window.partitionBy("run_date")
     matches = F.sum("count").over(whole_date.orderBy(F.asc_nulls_last("entry_step")))
@@ -147,7 +154,7 @@ def relax(
         .withColumn("enough", matches * one_in >= F.sum("count").over(whole_date))
         .groupBy("run_date")
         .agg(
-            F.coalesce(first_enough, F.lit(last_step)).alias("final_step"),
+            F.coalesce(first_enough, F.lit(LAST_RELAXATION)).alias("final_step"),
             first_enough.isNotNull().alias("reached"),
         )
     )

@@ -78,7 +78,7 @@ def refresh_screen_history(
     market, store = Market(spark, data_dir), Store(spark, output)
     calendar = RunCalendar(market.schedule, periods)
     is_new = F.col("received_at") > built_at
-    if not store.snapshot().folders(match_history.HISTORY):
+    if not store.snapshot().folders(match_history.COVERED_RUNS):
         known = market.disclosures.where(~is_new), market.bars.where(~is_new)
         match_history.build(store, *known, calendar, thresholds)
     return match_history.refresh(

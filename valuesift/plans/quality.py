@@ -1,9 +1,11 @@
 """Jobs that report on the completeness and plausibility of the input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from valuesift.config import Periods
-from valuesift.operators import quality, sketches
+from valuesift.config import DEFAULT_RUN_DATE, Periods, Thresholds
+from valuesift.operators import quality, sketches, splits
 from valuesift.operators.calendar import RunCalendar
 from valuesift.sources.tables import Market
 
@@ -27,6 +29,24 @@ def code_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.code_coverage_gaps(market.disclosures, market.bars, market.listing)
 
 
+def respelled_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled codes under which a listed company loses filings or bars, with the counts."""
+    market = Market(spark, data_dir)
+    return quality.respelled_codes(market.disclosures, market.bars, market.listing)
+
+
+def split_distortions(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = DEFAULT_RUN_DATE,
+    thresholds: Thresholds = Thresholds(),
+    periods: Periods = Periods(),
+) -> DataFrame:
+    """The companies whose price reflects a split that their figures do not, and the true verdict."""
+    market = Market(spark, data_dir)
+    return splits.split_distortions(market.disclosures, market.bars, run_date, thresholds, periods)
+
+
 def filing_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which months have few filings, and so few candidates, and which days carry the load."""
     return quality.filing_seasons(Market(spark, data_dir).disclosures)

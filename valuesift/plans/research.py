@@ -7,7 +7,7 @@ of that shape, so a team that stores the history once can run them on the stored
 from pyspark.sql import DataFrame, SparkSession
 
 from valuesift.config import Periods, Thresholds
-from valuesift.functions.metrics import METRICS
+from valuesift.functions.metrics import METRICS, is_candidate
 from valuesift.operators import backtest, matches, sectors, tuning
 from valuesift.plans.study import Study
 
@@ -30,7 +30,8 @@ def near_misses(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """A watch list for each run date: the companies that fail just one criterion."""
-    return matches.near_misses(Study(spark, data_dir, thresholds, periods).metrics(), thresholds)
+    study = Study(spark, data_dir, thresholds, periods)
+    return matches.near_misses(study.metrics(matches.could_miss_narrowly(thresholds)), thresholds)
 
 
 def top_matches(
@@ -42,7 +43,7 @@ def top_matches(
 ) -> DataFrame:
     """Each run date's cheapest matches, few enough for a message that fits a phone."""
     study = Study(spark, data_dir, thresholds, periods)
-    return matches.top_matches(study.metrics(), study.market.listing, places)
+    return matches.top_matches(study.passing(), study.market.listing, places)
 
 
 def screen_changes(
@@ -53,7 +54,8 @@ def screen_changes(
 ) -> DataFrame:
     """Which companies entered or left the matches since the previous successful run, and why."""
     study = Study(spark, data_dir, thresholds, periods)
-    return matches.changes(study.metrics(), study.checks(), thresholds)
+    metrics = study.metrics(matches.could_ever_match(thresholds))
+    return matches.changes(metrics, study.checks(), thresholds)
 
 
 def match_streaks(
@@ -64,19 +66,21 @@ def match_streaks(
 ) -> DataFrame:
     """How long each company stays among the matches."""
     study = Study(spark, data_dir, thresholds, periods)
-    return matches.streaks(study.metrics(), study.checks())
+    return matches.streaks(study.passing(), study.checks())
 
 
 def profile_screens(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """The matches of every saved set of thresholds on every run date."""
     study = Study(spark, data_dir, periods=periods)
-    metrics = study.metrics().select("run_date", "code", *METRICS)
+    could_match = is_candidate(tuning.loosest_profile(study.market.profiles))
+    metrics = study.metrics(could_match).where(could_match).select("run_date", "code", *METRICS)
     return tuning.profile_matches(metrics, study.market.profiles)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """How the number of matches responds to a grid of 675 combinations of thresholds."""
-    return tuning.sweep(Study(spark, data_dir, periods=periods).metrics())
+    study = Study(spark, data_dir, tuning.loosest_in_grid(), periods)
+    return tuning.sweep(study.passing())
 
 
 def relax_thresholds(
@@ -86,7 +90,8 @@ def relax_thresholds(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """Each run date's matches once the thresholds are loose enough for a tenth of its companies."""
-    return tuning.relax(Study(spark, data_dir, thresholds, periods).metrics(), thresholds)
+    study = Study(spark, data_dir, thresholds, periods)
+    return tuning.relax(study.metrics(is_candidate(tuning.relaxed(thresholds))), thresholds)
 
 
 def sector_summary(
@@ -120,7 +125,8 @@ def forward_returns(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """Every screened company's split-adjusted return over the four weeks after each run date."""
-    returns = Study(spark, data_dir, thresholds, periods).returns()
+    study = Study(spark, data_dir, thresholds, periods)
+    returns = study.returns(study.metrics(is_candidate(thresholds)))
     return returns.select("run_date", "code", "passes", "entry_date", "exit_date", "gross_return")
 
 
@@ -131,14 +137,16 @@ def screen_backtest(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """The matches' later returns against those of all screened companies, compounded monthly."""
-    return backtest.backtest(Study(spark, data_dir, thresholds, periods).returns())
+    study = Study(spark, data_dir, thresholds, periods)
+    return backtest.backtest(study.returns(study.metrics(is_candidate(thresholds))))
 
 
 def metric_quintile_returns(
     spark: SparkSession, data_dir: str, periods: Periods = Periods()
 ) -> DataFrame:
     """Whether low or high values of each metric, taken on its own, precede better returns."""
-    return backtest.quintile_returns(Study(spark, data_dir, periods=periods).returns())
+    study = Study(spark, data_dir, periods=periods)
+    return backtest.quintile_returns(study.returns(study.metrics()))
 
 
 def walk_forward_profiles(
@@ -146,4 +154,6 @@ def walk_forward_profiles(
 ) -> DataFrame:
     """Each month's best saved thresholds so far, tested on the month itself."""
     study = Study(spark, data_dir, periods=periods)
-    return backtest.walk_forward(study.returns(), study.market.profiles, study.calendar.run_dates)
+    could_match = is_candidate(tuning.loosest_profile(study.market.profiles))
+    returns = study.returns(study.metrics(could_match).where(could_match))
+    return backtest.walk_forward(returns, study.market.profiles, study.calendar.run_dates)

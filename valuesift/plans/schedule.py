@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesift.config import DigestLabels, Periods, Thresholds
-from valuesift.operators import checks, digest, history
+from valuesift.operators import as_known, checks, digest, history
 from valuesift.operators.calendar import RunCalendar
 from valuesift.sources.store import Store, Table
 from valuesift.sources.tables import Market
@@ -109,8 +109,10 @@ def resume_scheduled_runs(
     Each of ``starts`` is a separate pass that stops before the given date, or at the end for None.
     """
     market, store = Market(spark, data_dir), Store(spark, output)
-    for before in starts:
-        publishing.work_through_schedule(store, market, before, thresholds, periods, labels)
+    for start_no, before in enumerate(starts, publishing.next_start_no(store)):
+        publishing.work_through_schedule(
+            store, market, start_no, before, thresholds, periods, labels
+        )
     return publishing.run_record(store)
 
 
@@ -123,4 +125,4 @@ def screen_as_known(
     """The matches that each run could really see, without rows that arrived after its start."""
     market = Market(spark, data_dir)
     calendar = RunCalendar(market.schedule, periods)
-    return history.screen_as_known(market.disclosures, market.bars, calendar, thresholds)
+    return as_known.screen_as_known(market.disclosures, market.bars, calendar, thresholds)

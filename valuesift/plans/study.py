@@ -1,17 +1,17 @@
 """The tables that research jobs start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from valuesift.config import Periods, Thresholds
 from valuesift.operators.calendar import RunCalendar
 from valuesift.operators.checks import run_input_checks
-from valuesift.operators.history import metric_history
+from valuesift.operators.history import metric_history, passing_history
 from valuesift.operators.prices import forward_returns
 from valuesift.sources.tables import Market
 
 
 class Study:
-    """A market as screened on every date of its run schedule. All tables are lazy."""
+    """A market as screened on every date of its run schedule."""
 
     def __init__(
         self,
@@ -29,14 +29,18 @@ class Study:
         """One row per run date with the ``status`` of its inputs."""
         return run_input_checks(*self._inputs)
 
-    def metrics(self) -> DataFrame:
-        """One row per run date and filing company with its metrics."""
-        return metric_history(*self._inputs, thresholds=self.thresholds)
+    def metrics(self, price_if: Column | None = None) -> DataFrame:
+        """One row per run date and filing company with its metrics; see ``metric_history``."""
+        return metric_history(*self._inputs, thresholds=self.thresholds, price_if=price_if)
+
+    def passing(self) -> DataFrame:
+        """The ``metrics`` rows that meet the thresholds."""
+        return passing_history(*self._inputs, self.thresholds)
 
     def sector_metrics(self) -> DataFrame:
         """``metrics`` with each company's ``sector_name``."""
         return metric_history(*self._inputs, self.market.listing, self.thresholds)
 
-    def returns(self) -> DataFrame:
+    def returns(self, metrics: DataFrame) -> DataFrame:
         """The ``metrics`` rows that have a four-week forward return, with that return."""
-        return forward_returns(self.metrics(), self.market.bars)
+        return forward_returns(metrics, self.market.bars)

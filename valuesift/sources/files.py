@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Location:
     """A file or folder, addressed as Spark addresses it."""
 
     def __init__(self, spark: SparkSession, uri: str):
+        self.uri = uri
         self._jvm = spark._jvm
         self._path = self._to_path(uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -53,9 +56,16 @@ class Location:
         target = self._to_path(uri)
         return not self._files.exists(target) and self._files.rename(self._path, target)
 
-    def create_temporary_folder(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Location):
+    """A new folder inside ``parent`` that is removed when the application ends, if not earlier."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/valuesift-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove this folder and all that was written to it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

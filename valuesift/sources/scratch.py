@@ -1,14 +1,18 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuesift.sources.files import Location
+from valuesift.sources.files import Location, TemporaryFolder
 
-BROADCAST_BYTES = 8 * 1024 * 1024
+MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -24,9 +28,22 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts as long as the Spark application."""
-    folder = f"{_checkpoint_folder(spark).rstrip('/')}/valuesift-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    folder = TemporaryFolder(spark, _checkpoint_folder(spark))
+    _made_in_block.get([]).append(folder)
+    return folder.uri
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes at its end, so that loops do not pile them up."""
+    made = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def _write_and_read(rows: DataFrame) -> tuple[DataFrame, str]:
@@ -52,5 +69,5 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     execution can split a hot key of the other side.
     """
     stored, folder = _write_and_read(rows)
-    is_small = Location(rows.sparkSession, folder).size() <= BROADCAST_BYTES
+    is_small = Location(rows.sparkSession, folder).size() <= MAX_BROADCAST_BYTES
     return F.broadcast(stored) if is_small else stored

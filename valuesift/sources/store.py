@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from valuesift.errors import ConcurrentCommitError
 from valuesift.session import scoped_settings
 from valuesift.sources.files import Location
-from valuesift.sources.scratch import scratch_folder
+from valuesift.sources.scratch import scratch_folder, short_lived_scratch
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -156,7 +156,11 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's changes at its end. If it fails or is stopped, nothing changes."""
+        """Commit the block's changes at its end. If it fails or is stopped, nothing changes.
+
+        Tables that are materialized inside the block last only as long as the block.
+        """
         changes = Transaction(self.spark, self.root)
-        yield changes
+        with short_lived_scratch():
+            yield changes
         changes.commit()

@@ -58,6 +58,10 @@ SCREEN_PROFILES = Input(
     "op_growth_min double",
     required=("profile_id", "per_max", "pbr_max", "roe_min", "sales_growth_min", "op_growth_min"),
 )
+INPUTS = {
+    table.name: table
+    for table in (DISCLOSURES, DAILY_BARS, LISTING, LANDED_PAGES, RUN_SCHEDULE, SCREEN_PROFILES)
+}
 
 
 class Market:

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from valuesift.config import CURRENT, PRIOR, Thresholds
 from valuesift.functions.metrics import METRICS
 from valuesift.operators.calendar import RunCalendar
-from valuesift.operators.history import metric_history
+from valuesift.operators.history import passing_history
 from valuesift.operators.sessions import run_sessions
 from valuesift.sources.scratch import materialize
 from valuesift.sources.store import Store, Table
-from valuesift.warehouse.merging import distinct_values
+from valuesift.warehouse.merging import append_new, distinct_values
 from valuesift.warehouse.publishing import METRICS_SCHEMA
 
 HISTORY = Table(
     "match_history", f"run_date date, code string, {METRICS_SCHEMA}", partition="run_date"
 )
+# The run dates that the history covers, including those without matches.
+COVERED_RUNS = Table("covered_runs", "run_date date")
 
 
 def build(
@@ -26,9 +28,10 @@ def build(
     thresholds: Thresholds = Thresholds(),
 ) -> None:
     """Store the passing companies of the calendar's run dates in place of what those dates had."""
-    passing = metric_history(disclosures, bars, calendar, thresholds=thresholds).where("passes")
+    passing = passing_history(disclosures, bars, calendar, thresholds)
     with store.transaction() as changes:
         changes.replace(HISTORY, passing, distinct_values(calendar.schedule, "run_date"))
+        append_new(changes, COVERED_RUNS, calendar.run_dates, ["run_date"])
 
 
 def affected_runs(
@@ -55,10 +58,12 @@ def refresh(
 ) -> DataFrame:
     """Recompute the run dates that new rows can affect, and tell how each match changed.
 
-    ``is_new`` selects the filings and bars that the stored history has not seen.
+    ``is_new`` selects the filings and bars that the stored history has not seen. Run dates that
+    have joined the schedule since are computed as well.
     """
     old = store.read(HISTORY)
-    affected = materialize(affected_runs(disclosures, bars, calendar, is_new))
+    uncovered = calendar.run_dates.join(store.read(COVERED_RUNS), "run_date", "left_anti")
+    affected = materialize(affected_runs(disclosures, bars, calendar, is_new).union(uncovered))
     build(store, disclosures, bars, RunCalendar(affected, calendar.periods), thresholds)
     return differences(old, store.read(HISTORY))
 

@@ -59,9 +59,15 @@ def published(store: Store, run_dates: Sequence[date] | None = None) -> DataFram
     return counts.join(_messages(tables, run_dates), "run_date", "right").fillna(0)
 
 
+def next_start_no(store: Store) -> int:
+    """The number after that of the last start which recorded anything."""
+    return (store.read(RUNS).agg(F.max("start_no")).first()[0] or 0) + 1
+
+
 def work_through_schedule(
     store: Store,
     market: Market,
+    start_no: int,
     before: date | None = None,
     thresholds: Thresholds = Thresholds(),
     periods: Periods = Periods(),
@@ -74,12 +80,10 @@ def work_through_schedule(
     commit, so a stop loses only unfinished work and a restart repeats no message. A date that
     fails its input checks is recorded with its status and gets no message.
     """
-    record = store.read(RUNS)
-    due = market.schedule.join(record, "run_date", "left_anti")
+    due = market.schedule.join(store.read(RUNS), "run_date", "left_anti")
     if before:
         due = due.where(F.col("run_date") < before)
     remaining = sorted(distinct_values(due, "run_date"))
-    start_no = F.zeroifnull(record.agg(F.max("start_no")).scalar()) + 1
     for first in range(0, len(remaining), dates_per_commit):
         run_dates = remaining[first : first + dates_per_commit]
         in_commit = F.col("run_date").between(run_dates[0], run_dates[-1])
@@ -93,7 +97,7 @@ def work_through_schedule(
             stored = changes.read(MATCHES, run_dates)
             runs = materialize(run_digests(checks, stored, ["run_date"], labels))
             changes.replace(DIGESTS, runs.where(F.col("status") == OK), run_dates)
-            changes.append(RUNS, runs.withColumn("start_no", start_no))
+            changes.append(RUNS, runs.withColumn("start_no", F.lit(start_no)))
         logger.info("finished the run dates from %s to %s", run_dates[0], run_dates[-1])
 
 
