@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from valuesift.definitions import definition
+from valuesift.sources.tables import INPUTS
 
-TABLES = ("disclosures", "daily_bars", "listing", "landed_pages", "run_schedule", "screen_profiles")
 # Sums and products, whose last bits depend on the order of their terms. All else must be equal.
 ACCUMULATED = (
     "adj_close",
@@ -31,7 +31,7 @@ ACCUMULATED = (
 def defined_rows(name: str, data_dir: str | Path) -> pa.Table:
     """The result of a SQL definition over the tables in a folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in INPUTS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
@@ -70,8 +70,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert left.is_null().equals(right.is_null()), name
         if pa.types.is_floating(left.type):
             tolerance = 1e-9 if _is_accumulated(name) else 0
-            np.testing.assert_allclose(
-                left.drop_null(), right.drop_null(), rtol=tolerance, equal_nan=False, err_msg=name
-            )
+            np.testing.assert_allclose(left.drop_null(), right.drop_null(), tolerance, err_msg=name)
         else:
             assert left.to_pylist() == right.to_pylist(), name
