@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from random import Random
 
 from tests.tables import page, utc
+from valuesift.operators.pages import BARS_ENDPOINT, LISTING_ENDPOINT
 
 # The last two sort differently by code point than by UTF-16 unit.
 CODES = [f"0{number}" for number in range(10, 26)] + ["010 ", "10", "", "０１１", "ａ", "\U00020000"]
@@ -70,7 +71,8 @@ def _filings(draw: _Draw) -> list[dict]:
 
 
 def _bars(draw: _Draw) -> list[dict]:
-    days = _days(date(2023, 4, 1), date(2024, 4, 1))[::9] + _days(date(2024, 4, 20), date(2024, 10, 9))
+    days = _days(date(2023, 4, 1), date(2024, 4, 1))[::9]
+    days += _days(date(2024, 4, 20), date(2024, 10, 9))
     bars = [
         {
             "code": draw.maybe(code),
@@ -116,6 +118,9 @@ def _pages(draw: _Draw) -> list[dict]:
         own_date = draw.choice([str(day), str(day - timedelta(9)), "2024-02-30", "20240510", None])
         return {"Code": draw.maybe(code), "DiscDate": own_date, "sales": True, **fields}
 
+    def bar(code: str) -> dict:
+        return {"Code": code, "C": draw.choice([1500, 900.5, draw.text(PRICES)])}
+
     pages = []
     for feed_id in range(4):
         for run_date in _days(date(2024, 8, 12), date(2024, 8, 15)):
@@ -123,14 +128,14 @@ def _pages(draw: _Draw) -> list[dict]:
             for day in [date(2023, 5, 10), *_days(date(2024, 5, 12), date(2024, 5, 15))]:
                 codes = draw.choices(CODES[:8], k=10)
                 pages += _request(draw, [filing(day, c) for c in codes], request_date=day, **run)
-                bars = [{"Code": c, "C": draw.choice([1500, 900.5, draw.text(PRICES)])} for c in codes]
-                pages += _request(draw, bars, request_date=day, endpoint="/equities/bars/daily", **run)
+                bars = [bar(code) for code in codes]
+                pages += _request(draw, bars, request_date=day, endpoint=BARS_ENDPOINT, **run)
             field = draw.choice(["CoName", "CoName", "SectorName", "nickname"])
             listed = [
                 {"NameEnglish": "x", "Code": draw.maybe(code), field: draw.choice(NAMES[:4])}
                 for code in draw.choices(CODES[:8], k=draw.choice([0, 8, 8, 8, 8]))
             ]
-            pages += _request(draw, listed, request_date=None, endpoint="/listed/info", **run)
+            pages += _request(draw, listed, request_date=None, endpoint=LISTING_ENDPOINT, **run)
     draw.shuffle(pages)
     return pages
 
@@ -139,7 +144,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All six input tables as lists of rows."""
     draw = _Draw(seed)
     run_dates = draw.choices(_days(date(2024, 6, 10), date(2024, 10, 20)), k=70)
-    limits = {"per_max": 15, "pbr_max": 2, "roe_min": 20, "sales_growth_min": 20, "op_growth_min": 50}
+    limits = dict(per_max=15, pbr_max=2, roe_min=20, sales_growth_min=20, op_growth_min=50)
     odd_limits = [None, float("nan"), float("inf"), 0.0, -1.0]
     return {
         "disclosures": _filings(draw),

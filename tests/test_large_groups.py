@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined_rows
 from valuesift.catalog import JOBS
-from valuesift.operators import calendar, joins, ordering, sectors
+from valuesift.operators import calendar, clipping, joins, ordering
 from valuesift.session import scoped_settings
 from valuesift.sources import scratch
 
@@ -103,10 +103,10 @@ def test_clipping_in_passes_equals_clipping_within_a_row(spark):
         [(None, sector, per) for sector, values in groups.items() for per in values],
         "run_date date, sector_name string, per double",
     )
-    gathered = sectors.clipped_per(metrics).toArrow()
+    gathered = clipping.clipped_per(metrics).toArrow()
     assert sorted(gathered["n_rounds"].to_pylist())[:2] == [0, 0]
     assert max(gathered["n_rounds"].to_pylist()) >= 3
-    assert_same_rows(sectors.clipped_per(metrics, max_gathered=0), gathered)
+    assert_same_rows(clipping.clipped_per(metrics, max_gathered=0), gathered)
 
 
 @pytest.mark.parametrize(

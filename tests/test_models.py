@@ -28,7 +28,8 @@ def odd_companies(count: int) -> list[tuple]:
     def point(number):
         if number % 3 == 0:
             return [15.0, 1.5, 10.0, 20.0, 20.0]
-        return [random.choice([1.0, random.gauss(0, 9), random.paretovariate(0.5)]) for _ in METRICS]
+        pools = ([1.0, random.gauss(0, 9), random.paretovariate(0.5)] for _ in METRICS)
+        return [random.choice(pool) for pool in pools]
 
     usable = [(f"{number:04d}", number % 5 < 2, *point(number)) for number in range(count)]
     return usable + [("null", True, None, 1.0, 1.0, 1.0, 1.0), ("inf", True, *[float("inf")] * 5)]

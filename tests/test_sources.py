@@ -36,7 +36,7 @@ def test_an_absent_table_or_required_column_is_named(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("columns", "name"),
-    [({"CoNameEnglish": ["ALPHA"], "CoName": ["Alpha"], "SectorName": ["Tools"]}, "Alpha"), ({}, "")],
+    [({"NameEnglish": ["ALPHA"], "CoName": ["Alpha"], "SectorName": ["Tools"]}, "Alpha"), ({}, "")],
 )
 def test_a_list_in_the_feeds_own_columns(spark, market, columns, name):
     data_dir = market(disclosures=two_years("A"), daily_bars=[bar("A")])

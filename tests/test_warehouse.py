@@ -160,7 +160,7 @@ def test_a_refresh_rewrites_only_the_dates_that_new_rows_affect(spark, market):
         ["same"] * 4 + ["updated", "removed", "added"]
     )
     versions = [Path(path).parent.name for path in store.snapshot().folders(match_history.HISTORY)]
-    assert [version.split("-")[0] for version in versions] == ["version=00000001", "version=00000002"]
+    assert [name.split("-")[0] for name in versions] == ["version=00000001", "version=00000002"]
 
 
 def test_a_refresh_takes_in_run_dates_that_joined_the_schedule(spark, market):

@@ -66,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
-        command.add_argument("--show", type=int, default=20, help="otherwise, how many rows to print")
+        command.add_argument("--show", type=int, default=20, help="or print this many rows")
         for setting in _settings(job):
             if dataclasses.is_dataclass(setting.annotation):
                 for field in dataclasses.fields(setting.annotation):

@@ -8,6 +8,8 @@ but the letter ``s`` in place of every string.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from valuesift.functions.arrays import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -30,11 +32,12 @@ def strict_members(text: Column) -> Column:
     """
     mark = F.xxhash64(text).cast("string")
     framed = F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":0}]'))
-    parsed = F.array(F.from_json(framed, "array<map<string,string>>", _STRICT))
-    intact = F.filter(
-        parsed, lambda pair: (F.array_size(pair) == 2) & F.map_contains_key(F.get(pair, 1), mark)
-    )
-    return F.get(F.get(intact, 0), 0)
+
+    def first_if_intact(pair: Column) -> Column:
+        is_intact = (F.array_size(pair) == 2) & F.map_contains_key(F.get(pair, 1), mark)
+        return F.when(is_intact, F.get(pair, 0))
+
+    return let(F.from_json(framed, "array<map<string,string>>", _STRICT), first_if_intact)
 
 
 def outline(json_text: Column) -> Column:

@@ -87,15 +87,20 @@ def forecast_misses(disclosures: DataFrame, cutoff: date) -> DataFrame:
 def outperformance(followed: DataFrame, cutoff: date) -> DataFrame:
     """For each company and run date from the cut-off on, the chance of an above-average return.
 
-    ``followed`` is a metric history with forward returns where they exist. A run date's cases are
-    learned from only if they were sold before the cut-off.
+    ``followed`` is a metric history with forward returns where they exist. Only positions sold
+    before the cut-off are learned from, and the market that they are held against is theirs too.
     """
     rows = materialize(followed.select("run_date", "code", *METRICS, "exit_date", "gross_return"))
-    market = rows.groupBy("run_date").agg(F.avg("gross_return").alias("market_return"))
+    gross_return, was_sold = F.col("gross_return"), F.col("exit_date") < cutoff
+    market = rows.groupBy("run_date").agg(
+        F.avg(gross_return).alias("market_return"),
+        F.avg(F.when(was_sold, gross_return)).alias("known_market_return"),
+    )
     cases = (
         rows.where(all_metrics_finite())
         .join(lookup_table(market), "run_date")
-        .withColumn("beat_market", F.col("gross_return") > F.col("market_return"))
+        .withColumn("beat_market", gross_return > F.col("market_return"))
+        .withColumn("known_to_beat", F.when(was_sold, gross_return > F.col("known_market_return")))
     )
     # Price ratios are inverted: as yields they run smoothly from losses to bargains.
     features = {
@@ -105,7 +110,7 @@ def outperformance(followed: DataFrame, cutoff: date) -> DataFrame:
         "sales_trend": _squashed(F.col("sales_growth"), 20),
         "profit_trend": _squashed(F.col("op_growth"), 50),
     }
-    probability = fit_probability(cases.where(F.col("exit_date") < cutoff), "beat_market", features)
+    probability = fit_probability(cases, "known_to_beat", features)
     return cases.where(F.col("run_date") >= cutoff).select(
         "run_date", "code", "beat_market", probability.alias("probability")
     )

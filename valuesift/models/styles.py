@@ -15,9 +15,9 @@ from valuesift.operators.ordering import with_ranks
 from valuesift.operators.reshape import pick, stack
 from valuesift.sources.scratch import materialize
 
-# Five steps along five metrics: the summary has at most 3125 cells.
-_GRID_STEPS = 5
-_RESTARTS = 8
+# Three steps along five metrics: the summary has at most 243 cells.
+_GRID_STEPS = 3
+_RESTARTS = 24
 _STEPS_PER_RESTART = 25
 # Refining stops once a pass lowers the squared distances by less than this share.
 _MIN_GAIN = 0.002
@@ -80,12 +80,12 @@ def _farthest_point(points: DataFrame, centres: np.ndarray) -> list[int] | None:
 
 
 def style_clusters(companies: DataFrame, n_styles: int = 5) -> DataFrame:
-    """Each company's ``cluster`` and its ``distance`` from that cluster's centre, in rank shares."""
+    """Each company's ``cluster`` and its ``distance`` from the centre, in rank shares."""
     points = _rank_points(companies)
     cell = F.array(*[F.floor(F.col(name) * _GRID_STEPS / F.col("n_companies")) for name in METRICS])
     _, weights, cells = _means(points, cell)
     if not len(cells):
-        return points.select("code", "passes", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        return points.selectExpr("code", "passes", "0 as cluster", "0d as distance")
     # The squared distances of evenly spread ranks from their mean, as a yardstick for gains.
     spread = len(METRICS) * weights.sum() ** 3 / 12
     centres = _starting_centres(cells, weights, n_styles)

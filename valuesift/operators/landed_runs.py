@@ -70,11 +70,10 @@ def run_matches(
     bar = [*RUN, "code", "session_date"]
     prices = bar_rows(records).withColumnRenamed("bar_date", "session_date").select(*bar, "price")
     matches = cheap_enough(prices.join(wanted, bar), thresholds)
-    # A list without a name field says nothing about anybody, so it cannot multiply rows either.
-    names = listing_rows(records, fields).where(F.col("name_field").isNotNull())
+    names = listing_rows(records, fields).select(*RUN, "code", "company_name")
     company_name = F.when(F.col("name_field").isNull(), "").otherwise(F.col("company_name"))
     return (
-        salted_left_join(matches, names.select(*RUN, "code", "company_name"), [*RUN, "code"])
+        salted_left_join(matches, names, [*RUN, "code"])
         .withColumn("company_name", company_name)
         .select(*RUN, *MATCH_COLUMNS)
     )

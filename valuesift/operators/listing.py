@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from valuesift.operators.joins import salted_left_join
 
-# Lists differ in what they call the local name: it is the first field with one word and not the other.
+# A feed's field for the local name is the first that contains the one word but not the other.
 NAME_WORD, FOREIGN_WORD = "Name", "English"
 
 

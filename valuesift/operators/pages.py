@@ -123,10 +123,9 @@ def accepted_payloads(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """One row per JSON object in the payloads of the complete requests among ``outcomes``."""
     payload, elements = F.col("payload"), F.col("elements")
-    shapes = F.when(json.may_quote_containers(payload), json.elements(json.outline(payload)))
-    objects = F.zip_with(
-        elements, shapes.otherwise(elements), lambda text, shape: F.when(shape.startswith("{"), text)
-    )
+    outlined = json.elements(json.outline(payload))
+    shapes = F.when(json.may_quote_containers(payload), outlined).otherwise(elements)
+    objects = F.zip_with(elements, shapes, lambda text, shape: F.when(shape.startswith("{"), text))
     return (
         accepted_payloads(pages, outcomes)
         .withColumn("elements", json.elements(payload))

@@ -5,7 +5,7 @@ however often its bars were sent. The windows by company that follow are therefo
 calendar. As-of lookups put the asking rows on that same timeline instead of joining date ranges.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from valuesift.functions.dates import is_weekday
@@ -165,9 +165,10 @@ def closes_around(
         else:
             nearest, frame = F.first, _days(stop, start)
         nearest_date = nearest("priced_date", ignorenulls=True).over(frame)
+        nearest_close = nearest("adj_close", ignorenulls=True).over(frame)
         in_reach = F.datediff(nearest_date, day) <= max(start, stop)
         found[f"{name}_date"] = F.when(in_reach, nearest_date)
-        found[f"{name}_close"] = F.when(in_reach, nearest("adj_close", ignorenulls=True).over(frame))
+        found[f"{name}_close"] = F.when(in_reach, nearest_close)
     return (
         _with_adj_close(timeline)
         .withColumn("priced_date", F.when(F.col("close_price").isNotNull(), F.col("bar_date")))

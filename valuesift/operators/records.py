@@ -19,7 +19,7 @@ from valuesift.sources.scratch import lookup_table
 
 
 def asks(endpoint: str) -> Column:
-    """A filter for the endpoint's usable requests: the company list is undated, the others dated."""
+    """A filter for the endpoint's usable requests: only the company list is undated."""
     day = F.col("request_date")
     return (F.col("endpoint") == endpoint) & (
         day.isNull() if endpoint == LISTING_ENDPOINT else day.isNotNull()
@@ -62,7 +62,7 @@ def name_fields(records: DataFrame) -> DataFrame:
 
 
 def listing_rows(records: DataFrame, fields: DataFrame) -> DataFrame:
-    """Listed companies with the ``company_name`` in their run's field; empty text if it has none."""
+    """Listed companies with the ``company_name`` from their run's field, or else empty text."""
     members = F.col("members")
     name = json.value_of(F.map_keys(members), F.map_values(members), F.col("name_field"))
     return (

@@ -1,19 +1,15 @@
 """Comparing companies with their sector. No step puts a large sector into one task."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuesift.functions.metrics import all_of, comparable, is_comparable
-from valuesift.functions.numbers import is_finite_positive
 from valuesift.operators.joins import join_null_safe
-from valuesift.operators.ordering import MAX_GROUP_ROWS, exact_medians, with_ranks
+from valuesift.operators.ordering import exact_medians, with_ranks
 from valuesift.operators.reshape import pick, stack
 from valuesift.sources.scratch import lookup_table, materialize
-from valuesift.sources.tables import union_batches
 
-_SECTOR = ["run_date", "sector_name"]
+SECTOR = ["run_date", "sector_name"]
 _RATIOS = ("per", "pbr", "roe")
 
 
@@ -22,7 +18,7 @@ def sector_summary(metrics: DataFrame) -> DataFrame:
     group = ["run_date", "is_total", "sector_name"]
     ratios = [comparable(ratio).alias(ratio) for ratio in _RATIOS]
     rows = (
-        materialize(metrics.select(*_SECTOR, "passes", *ratios))
+        materialize(metrics.select(*SECTOR, "passes", *ratios))
         .withColumn("is_total", F.explode(F.lit([False, True])))
         .withColumn("sector_name", F.when(~F.col("is_total"), F.col("sector_name")))
     )
@@ -41,11 +37,11 @@ def sector_summary(metrics: DataFrame) -> DataFrame:
 def sector_ranks(metrics: DataFrame) -> DataFrame:
     """Each company's rank in its sector, where 1 is the cheapest or the most profitable."""
     ranked_rows = F.col("sector_name").isNotNull() & all_of(map(is_comparable, _RATIOS))
-    peers = materialize(metrics.where(ranked_rows).select(*_SECTOR, "code", *_RATIOS))
+    peers = materialize(metrics.where(ranked_rows).select(*SECTOR, "code", *_RATIOS))
     best_first = {"per_rank": F.col("per"), "pbr_rank": F.col("pbr"), "roe_rank": -F.col("roe")}
     return (
-        with_ranks(peers, _SECTOR, best_first)
-        .join(lookup_table(exact_medians(peers, _SECTOR, "per")), _SECTOR)
+        with_ranks(peers, SECTOR, best_first)
+        .join(lookup_table(exact_medians(peers, SECTOR, "per")), SECTOR)
         .select(
             "run_date",
             "code",
@@ -55,116 +51,3 @@ def sector_ranks(metrics: DataFrame) -> DataFrame:
             (F.col("per") / F.col("median")).alias("per_to_median"),
         )
     )
-
-
-def _is_outlier(value: Column, mean: Column, deviation: Column, sigmas: float) -> Column:
-    return (F.abs(value - mean) > sigmas * deviation) & (deviation > 0)
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _clipped_once(values: Column, mean: Column, sigmas: float) -> Column:
-    """The array without its outliers."""
-    return F.aggregate(
-        values,
-        F.lit(0.0),
-        lambda squares, value: squares + (value - mean) * (value - mean),
-        lambda squares: F.filter(
-            values,
-            lambda value: ~_is_outlier(
-                value, mean, F.sqrt(squares / F.greatest(F.size(values) - 1, F.lit(1))), sigmas
-            ),
-        ),
-    )
-
-
-def _clipped_fully(values: Column, sigmas: float) -> Column:
-    """A struct of the values ``kept``, their ``mean``, and the ``n_rounds`` that removed any.
-
-    Every round but the last removes a value, so one step per value is enough, and the steps after
-    the last round do nothing.
-    """
-
-    def state(kept: Column, n_rounds: Column) -> Column:
-        mean = _total(kept) / F.size(kept)
-        return F.struct(kept.alias("kept"), mean.alias("mean"), n_rounds.alias("n_rounds"))
-
-    def clip(before: Column, steps_done: Column) -> Column:
-        after = F.transform(
-            F.array(_clipped_once(before["kept"], before["mean"], sigmas)),
-            lambda kept: state(
-                kept, steps_done + (F.size(kept) < F.size(before["kept"])).cast("int")
-            ),
-        )
-        return F.when(before["n_rounds"] == steps_done, after[0]).otherwise(before)
-
-    return F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), state(values, F.lit(0)), clip)
-
-
-def clipped_per(
-    metrics: DataFrame, sigmas: float = 3.0, max_gathered: int = MAX_GROUP_ROWS
-) -> DataFrame:
-    """Each sector's mean price/earnings after removing outliers again and again until none is left.
-
-    A sector of at most ``max_gathered`` values is gathered into an array and finished within its
-    row. Larger ones stay distributed and take one aggregate and one filter per round.
-    """
-    if not 1 <= sigmas < math.inf:
-        raise ValueError("sigmas must be at least 1, or a round could remove every value")
-    values = materialize(metrics.where(is_comparable("per")).select(*_SECTOR, "per"))
-    sizes = lookup_table(values.groupBy(*_SECTOR).agg(F.count("*").alias("n_start")))
-    is_small = F.col("n_start") <= max_gathered
-    finished = [
-        join_null_safe(values, sizes.where(is_small), _SECTOR)
-        .groupBy(*_SECTOR, "n_start")
-        .agg(F.sort_array(F.collect_list("per")).alias("values"))
-        .select(*_SECTOR, "n_start", F.inline(F.array(_clipped_fully(F.col("values"), sigmas))))
-        .select(
-            *_SECTOR,
-            "n_start",
-            "n_rounds",
-            F.size("kept").cast("long").alias("n_kept"),
-            F.col("mean").alias("mean_per"),
-            F.array_max("kept").alias("max_per"),
-        )
-    ]
-    unfinished = sizes.where(~is_small).withColumns({"low": F.lit(0.0), "high": F.lit(math.inf)})
-    while not unfinished.isEmpty():
-        done, unfinished = _clip_distributed(values, unfinished, sigmas)
-        finished.append(done.withColumn("n_rounds", F.lit(len(finished) - 1)))
-    return union_batches(finished)
-
-
-def _clip_distributed(
-    values: DataFrame, sectors: DataFrame, sigmas: float
-) -> tuple[DataFrame, DataFrame]:
-    """One round for large sectors: those that lost nothing, and the new bounds of the others.
-
-    What remains of a sector is always its values from ``low`` to ``high``, so a round rewrites
-    one row per sector and never the values.
-    """
-    reach = sigmas * F.stddev_samp("per")
-    summary = lookup_table(
-        join_null_safe(values, sectors, _SECTOR)
-        .where(F.col("per").between(F.col("low"), F.col("high")))
-        .groupBy(*_SECTOR, "n_start")
-        .agg(
-            F.count("*").alias("n_kept"),
-            F.avg("per").alias("mean_per"),
-            F.min("per").alias("min_per"),
-            F.max("per").alias("max_per"),
-            F.when(is_finite_positive(reach), reach).alias("reach"),
-        )
-    ).withColumns(
-        {
-            "low": F.greatest("min_per", F.col("mean_per") - F.col("reach")),
-            "high": F.least("max_per", F.col("mean_per") + F.col("reach")),
-        }
-    )
-    shrinks = (F.col("low") > F.col("min_per")) | (F.col("high") < F.col("max_per"))
-    return (
-        summary.where(~shrinks).select(*_SECTOR, "n_start", "n_kept", "mean_per", "max_per"),
-        summary.where(shrinks).select(*_SECTOR, "n_start", "low", "high"),
-    )

@@ -42,7 +42,7 @@ def split_distortions(
     thresholds: Thresholds = Thresholds(),
     periods: Periods = Periods(),
 ) -> DataFrame:
-    """The companies whose price reflects a split that their figures do not, and the true verdict."""
+    """Companies whose price reflects a split that their figures do not, and their true verdict."""
     market = Market(spark, data_dir)
     return splits.split_distortions(market.disclosures, market.bars, run_date, thresholds, periods)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from valuesift.config import Periods, Thresholds
 from valuesift.functions.metrics import METRICS, is_candidate
-from valuesift.operators import backtest, matches, sectors, tuning
+from valuesift.operators import backtest, clipping, matches, sectors, tuning
 from valuesift.plans.study import Study
 
 
@@ -115,7 +115,7 @@ def clipped_sector_per(
     spark: SparkSession, data_dir: str, periods: Periods = Periods(), sigmas: float = 3.0
 ) -> DataFrame:
     """Each sector's typical price/earnings, free of the extremes that tiny earnings cause."""
-    return sectors.clipped_per(Study(spark, data_dir, periods=periods).sector_metrics(), sigmas)
+    return clipping.clipped_per(Study(spark, data_dir, periods=periods).sector_metrics(), sigmas)
 
 
 def forward_returns(

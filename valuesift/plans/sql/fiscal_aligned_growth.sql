@@ -14,6 +14,7 @@ SELECT code, fiscal_year, fiscal_quarter, sales_growth, op_growth,
        if(good, row_number() OVER (PARTITION BY code, good, stretch ORDER BY quarter_no), 0)::INT
            AS streak
 FROM (
-    SELECT *, quarter_no - row_number() OVER (PARTITION BY code, good ORDER BY quarter_no) AS stretch
+    SELECT *,
+           quarter_no - row_number() OVER (PARTITION BY code, good ORDER BY quarter_no) AS stretch
     FROM growths
 )

@@ -2,6 +2,7 @@
 SELECT *,
        try_cast(regexp_extract(
            c,
-           '^[[:space:]]*([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)))[[:space:]]*$', 1
+           '^[[:space:]]*([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)))[[:space:]]*$',
+           1
        ) AS DOUBLE) AS price
 FROM daily_bars

@@ -6,7 +6,8 @@ WITH needed AS (
           FROM (SELECT DISTINCT feed_id FROM landed_pages))
 )
 SELECT feed_id, request_date, period, strftime(request_date, '%Y%m%d') AS date_key,
-       count(outcome) AS n_attempts, coalesce(arg_max(outcome, run_date), 'never_requested') AS reason
+       count(outcome) AS n_attempts,
+       coalesce(arg_max(outcome, run_date), 'never_requested') AS reason
 FROM needed
 LEFT JOIN (FROM request_outcomes WHERE endpoint = '/fins/summary') USING (feed_id, request_date)
 WHERE isodow(request_date) <= 5

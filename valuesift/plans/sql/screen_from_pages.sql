@@ -19,6 +19,6 @@ FROM (FROM latest WHERE purpose = 'current') now
 JOIN (FROM latest WHERE purpose = 'prior') prev USING (feed_id, run_date, code)
 JOIN prices USING (feed_id, run_date, code)
 LEFT JOIN list_name_fields f USING (feed_id, run_date)
-LEFT JOIN (FROM ingest_listing_pages WHERE name_field IS NOT NULL) l USING (feed_id, run_date, code)
+LEFT JOIN ingest_listing_pages l USING (feed_id, run_date, code)
 WHERE per > 0 AND per <= 20 AND pbr > 0 AND pbr <= 3
   AND roe >= 10 AND sales_growth >= 10 AND op_growth >= 10

@@ -3,7 +3,8 @@
 SELECT * EXCLUDE (sales, op, eps, bps, price),
        try_cast(regexp_extract(
            COLUMNS(['sales', 'op', 'eps', 'bps', 'price']),
-           '^[[:space:]]*([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)))[[:space:]]*$', 1
+           '^[[:space:]]*([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity)))[[:space:]]*$',
+           1
        ) AS DOUBLE),
        coalesce(try_cast(regexp_extract(record ->> 'DiscDate', '^\d{4}-\d\d-\d\d$') AS DATE),
                 request_date) AS disc_date

@@ -10,13 +10,9 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri
-        self._jvm = spark._jvm
-        self._path = self._to_path(uri)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _to_path(self, uri: str):
-        return getattr(self._jvm, "org.apache.hadoop.fs.Path")(uri)
-
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._files.exists(self._path)
@@ -51,10 +47,9 @@ class Location:
         finally:
             stream.close()
 
-    def rename(self, uri: str) -> bool:
+    def rename(self, target: "Location") -> bool:
         """Give this file a new name, unless that name is taken."""
-        target = self._to_path(uri)
-        return not self._files.exists(target) and self._files.rename(self._path, target)
+        return not target.exists() and self._files.rename(self._path, target._path)
 
 
 class TemporaryFolder(Location):

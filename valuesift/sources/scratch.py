@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders that a block makes at its end, so that loops do not pile them up."""
+    """Remove the scratch folders that a block makes at its end, so that they do not pile up."""
     made = []
     outer = _made_in_block.set(made)
     try:

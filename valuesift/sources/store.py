@@ -13,6 +13,7 @@ Nothing is ever overwritten or deleted. A store has one writer at a time and any
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -56,15 +57,27 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        names = Location(spark, f"{root}/_commits").children()
-        newest = max((name for name in names if name.endswith(".json")), default=None)
-        state = {"commit_no": 0, "batch_id": -1, "tables": {}}
-        if newest:
-            state = json.loads(Location(spark, f"{root}/_commits/{newest}").read_text())
-        self.commit_no: int = state["commit_no"]
+        self.commit_no = self._count_commits()
+        state = {"batch_id": -1, "tables": {}}
+        if self.commit_no:
+            state = json.loads(self._commit_file(self.commit_no).read_text())
         self.batch_id: int = state["batch_id"]
         self._versions: dict[str, dict[str, list[str]]] = state["tables"]
 
+    def _commit_file(self, commit_no: int) -> Location:
+        return Location(self.spark, f"{self.root}/_commits/{commit_no:08d}.json")
+
+    def _count_commits(self) -> int:
+        """Search the gapless commit numbers, of which a stream leaves too many to list."""
+
+        def is_free(commit_no: int) -> bool:
+            return not self._commit_file(commit_no).exists()
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(1, free), True, key=is_free)
+
     def folders(self, table: Table, partitions: Iterable | None = None) -> list[str]:
         """The folders that hold the table's current rows, or those of some partitions."""
         versions = self._versions.get(table.name, {})
@@ -131,12 +144,10 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         """Show all changes to readers at once, by renaming one file."""
-        commit_no = self.commit_no + 1
-        state = {"commit_no": commit_no, "batch_id": self.batch_id, "tables": self._versions}
         draft = Location(self.spark, f"{self.root}/_commits/{uuid.uuid4().hex}.draft")
-        draft.create(json.dumps(state))
-        if not draft.rename(f"{self.root}/_commits/{commit_no:08d}.json"):
-            raise ConcurrentCommitError(f"{self.root} already has commit {commit_no}")
+        draft.create(json.dumps({"batch_id": self.batch_id, "tables": self._versions}))
+        if not draft.rename(self._commit_file(self.commit_no + 1)):
+            raise ConcurrentCommitError(f"{self.root} changed after commit {self.commit_no}")
 
 
 class Store:

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -81,12 +82,17 @@ class Market:
     def _schema(self, table: Input, path: str, file_format: str) -> StructType:
         """The stored columns with their declared types; unknown columns pass through.
 
-        JSON has no stored schema and leaves null fields out, so it is read as declared.
+        JSON files and a folder without files have no stored schema and are read as declared.
         """
         declared = StructType.fromDDL(table.schema)
-        if file_format == "json" or not Location(self.spark, path).children():
+        if file_format == "json":
             return declared
-        stored = self.spark.read.format(file_format).load(path).schema
+        try:
+            stored = self.spark.read.load(path, file_format).schema
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return declared
+            raise
         fields = {field.name.lower(): field for field in stored}
         missing = [name for name in table.required if name not in fields]
         if missing:

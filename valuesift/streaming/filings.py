@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from valuesift.functions.dates import is_weekday, month_start
 from valuesift.functions.metrics import price_ratios
 from valuesift.operators.filings import ACTUALS, last_known, parse_measures
-from valuesift.operators.joins import join_null_safe
+from valuesift.operators.joins import join_null_safe, prefilter
 from valuesift.operators.sessions import with_price
 from valuesift.sources.scratch import materialize
 from valuesift.sources.store import Store, Table, Transaction
@@ -82,7 +82,8 @@ def _pairs(filing_side: DataFrame, bar_side: DataFrame) -> DataFrame:
     bars = bar_side.where(F.col("price").isNotNull()).select(
         F.col("seq").alias("bar_seq"), "code", "day", "price"
     )
-    return filings.join(bars, ["code", "day"]).withColumnRenamed("day", "disc_date")
+    keys = ["code", "day"]
+    return filings.join(prefilter(bars, filings, keys), keys).withColumnRenamed("day", "disc_date")
 
 
 def _append_valuations(changes: Transaction, batch: DataFrame) -> None:

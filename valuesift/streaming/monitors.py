@@ -23,7 +23,9 @@ ARRIVALS = Table(
     "max_delay_days int",
 )
 CALLS = Table(
-    "calls", f"{REQUEST_SCHEMA}, page_no int, status int, fetched_at timestamp", partition="run_date"
+    "calls",
+    f"{REQUEST_SCHEMA}, page_no int, status int, fetched_at timestamp",
+    partition="run_date",
 )
 CALL_RATES = Table(
     "call_rates",

@@ -35,7 +35,8 @@ SETTLED_REQUESTS = Table(
 def _settle_requests(changes: Transaction, batch: DataFrame) -> None:
     """Judge the waiting and the new pages together; only a missing page leaves a request open."""
     run_dates = distinct_values(batch, "run_date")
-    relevant = join_null_safe(batch, changes.read(SETTLED_REQUESTS, run_dates), REQUEST, "left_anti")
+    settled_earlier = changes.read(SETTLED_REQUESTS, run_dates)
+    relevant = join_null_safe(batch, settled_earlier, REQUEST, "left_anti")
     pages = materialize(
         relevant.unionByName(changes.read(WAITING_PAGES, run_dates)).dropDuplicates(PAGE)
     )
