@@ -1,6 +1,8 @@
 """Number parsing, division and formatting."""
 
 import math
+import re
+from itertools import product
 from random import Random
 
 import pytest
@@ -46,6 +48,13 @@ def test_everything_else_is_null(spark):
     assert set(evaluate(spark, parse_number(F.col("text")), "text string", texts)) == {None}
 
 
+def test_every_short_text_is_read_as_a_plain_decimal_or_not_at_all(spark):
+    decimal = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *")
+    texts = ["".join(text) for size in range(6) for text in product("09.-edxp \0", repeat=size)]
+    parsed = evaluate(spark, parse_number(F.col("text")), "text string", texts)
+    assert parsed == [float(text) if decimal.fullmatch(text) else None for text in texts]
+
+
 def test_division_takes_the_numerators_sign_and_is_never_nan(spark):
     cases = [
         ((6.0, 3.0), 2.0),

@@ -13,6 +13,8 @@ from valuesift.functions.numbers import divide, is_finite, is_finite_positive
 PRICE_RATIOS = ("per", "pbr")
 FUNDAMENTALS = ("roe", "sales_growth", "op_growth")
 METRICS = PRICE_RATIOS + FUNDAMENTALS
+# The name of each metric's threshold.
+LIMITS = {metric: f"{metric}_{'max' if metric in PRICE_RATIOS else 'min'}" for metric in METRICS}
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

@@ -19,7 +19,10 @@ _NUMBER = (
 
 def parse_number(text: Column) -> Column:
     """The double that the text spells, ignoring white space around it; otherwise null."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # Most texts start with 1 to 9 and end in a digit. None of the cast's extra spellings does, so
+    # they can skip the pattern, which costs more than the cast itself.
+    is_plain = text.between("1", ":") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(is_plain | text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def is_blank(text: Column) -> Column:
@@ -57,3 +60,8 @@ def growth_pct(now: Column, before: Column) -> Column:
     gives exactly 10 from 100 to 110, and ``(now / before - 1) * 100`` does not.
     """
     return divide(now - before, F.abs(before)) * 100
+
+
+def single_bit(position: Column) -> Column:
+    """The 64-bit word in which only the bit at the position is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)

@@ -20,7 +20,7 @@ from valuesift.sources.scratch import lookup_table, materialize
 
 # A small ridge penalty makes the optimum unique, so that row order cannot change the model.
 _PENALTY = 1e-3
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-7
 
 
 def _squashed(value: Column, scale: float) -> Column:

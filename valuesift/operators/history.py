@@ -98,7 +98,8 @@ def metric_history(
         rows = _on_run_dates(materialize(spells.withColumn("wanted", price_if)), bars, calendar)
         searched = prefilter(searched, rows.where("wanted"), _BAR)
     prices = with_price(searched).groupBy(*_BAR).agg(F.max_by("price", "seq").alias("price"))
-    priced = rows.join(prices, _BAR, "left").withColumn(
+    # Bars compress so well that Spark would take a million prices for a table worth broadcasting.
+    priced = rows.join(prices.hint("merge"), _BAR, "left").withColumn(
         "price", F.when(F.col("wanted"), F.col("price"))
     )
     return with_verdicts(with_ratios(priced), thresholds).select(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuesift.functions.numbers import single_bit
+
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 10_000
@@ -29,9 +31,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     """
     word = F.pmod(F.xxhash64(*keys), F.lit(FILTER_WORDS))
     bit = F.pmod(F.hash(*keys), F.lit(64))
-    bitmap = wanted.groupBy(word.alias("_word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
-    )
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(single_bit(bit)).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 

@@ -12,8 +12,9 @@ from valuesift.functions.dates import is_weekday
 from valuesift.functions.metrics import price_ratios
 from valuesift.functions.numbers import divide, is_finite_positive
 from valuesift.operators.filings import daily_values
+from valuesift.operators.joins import prefilter
 from valuesift.operators.sessions import with_price
-from valuesift.sources.scratch import lookup_table
+from valuesift.sources.scratch import materialize
 
 # A price is looked for on the wanted day and the six days beyond it, which bridges most holidays.
 GRACE_DAYS = 6
@@ -115,37 +116,6 @@ def daily_valuations(bars: DataFrame, disclosures: DataFrame) -> DataFrame:
     )
 
 
-def missing_bar_spans(bars: DataFrame) -> DataFrame:
-    """Each stretch of market sessions that a code skipped between two of its own bars."""
-    weekday_bars = bars.where(is_weekday(F.col("bar_date")))
-    # This window has one row per trading day.
-    in_order = Window.orderBy("bar_date")
-    sessions = lookup_table(
-        weekday_bars.select("bar_date")
-        .distinct()
-        .select(
-            "bar_date",
-            F.row_number().over(in_order).cast("long").alias("session_no"),
-            F.lag("bar_date").over(in_order).alias("session_before"),
-            F.lead("bar_date").over(in_order).alias("session_after"),
-        )
-    )
-    own_sessions = Window.partitionBy("code").orderBy("session_no")
-    return (
-        weekday_bars.where(F.col("code").isNotNull())
-        .select("code", "bar_date")
-        .distinct()
-        .join(sessions, "bar_date")
-        .select(
-            "code",
-            F.col("session_after").alias("first_missing"),
-            F.lead("session_before").over(own_sessions).alias("last_missing"),
-            (F.lead("session_no").over(own_sessions) - F.col("session_no") - 1).alias("n_sessions"),
-        )
-        .where(F.col("n_sessions") > 0)
-    )
-
-
 def closes_around(
     events: DataFrame, day: str, bars: DataFrame, **searches: tuple[int, int]
 ) -> DataFrame:
@@ -202,6 +172,12 @@ def forward_returns(metrics: DataFrame, bars: DataFrame, holding_days: int = 28)
     return followed.dropna(subset=["entry_date", "exit_date"])
 
 
+def forward_returns_of_few(metrics: DataFrame, bars: DataFrame) -> DataFrame:
+    """``forward_returns`` for rows of a small part of the market; the others' bars are skipped."""
+    followed = materialize(metrics)
+    return forward_returns(followed, prefilter(bars, followed, ["code"]))
+
+
 def filing_reactions(disclosures: DataFrame, bars: DataFrame, delay_days: int = 90) -> DataFrame:
     """The price move across each results filing, and from there until the feed releases it."""
     results = disclosures.where(F.col("doc_type") == "results").select("code", "disc_date")

@@ -1,32 +1,18 @@
 """Trying many sets of thresholds on a metric history without pairing every row with every set."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesift.config import Thresholds
-from valuesift.functions.metrics import METRICS, PRICE_RATIOS, meets
+from valuesift.functions.metrics import LIMITS, PRICE_RATIOS, meets
 from valuesift.sources.scratch import lookup_table, materialize
 
-# The name of each metric's threshold.
-LIMITS = dict(zip(METRICS, asdict(Thresholds())))
-
-SWEEP_GRID = {
-    "per_max": (10, 15, 20, 25, 30),
-    "pbr_max": (1, 2, 3, 4, 5),
-    "roe_min": (5, 10, 15),
-    "sales_growth_min": (0, 10, 20),
-    "op_growth_min": (0, 10, 20),
-}
 # What one step of relaxation adds to each threshold, and how many steps there are.
 RELAXATION = Thresholds(2.0, 0.25, -1.0, -1.0, -1.0)
 LAST_RELAXATION = 20
 
-_WORD_BITS = 63
 _TOP_BAND = 8
 
 
@@ -45,18 +31,6 @@ def loosest_profile(profiles: DataFrame) -> Thresholds:
     return Thresholds(*map(F.lit, _with_defaults(profiles).agg(*extremes).first()))
 
 
-def loosest_in_grid(grid: Mapping[str, Sequence[float]] = SWEEP_GRID) -> Thresholds:
-    """The combination of the grid that accepts every row that any other accepts."""
-    return Thresholds(*[(max if m in PRICE_RATIOS else min)(grid[LIMITS[m]]) for m in METRICS])
-
-
-def relaxed(thresholds: Thresholds, steps: int | Column = LAST_RELAXATION) -> Thresholds:
-    """The thresholds after some steps of relaxation, by default all of them."""
-    return Thresholds(
-        *[getattr(thresholds, name) + step * steps for name, step in asdict(RELAXATION).items()]
-    )
-
-
 def profile_matches(metrics: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each metric row once per ``profile_id`` that it satisfies; a null limit means the default.
 
@@ -75,64 +49,11 @@ def profile_matches(metrics: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _tightest_level(metric: str, levels: Sequence[float]) -> Column:
-    """The position of the first of the levels, ordered tightest first, that the metric meets."""
-    value = F.col(metric)
-    met = [value <= level if metric in PRICE_RATIOS else value >= level for level in levels]
-    return F.coalesce(*[F.when(condition, position) for position, condition in enumerate(met)])
-
-
-def sweep(metrics: DataFrame, grid: Mapping[str, Sequence[float]] = SWEEP_GRID) -> DataFrame:
-    """Matching rows, distinct codes and distinct run dates for every combination in the grid.
-
-    Combinations are numbered, and the set that a row satisfies is a bit mask. The masks of a code
-    or a run date are ORed together, so exact distinct counts take one row per code instead of one
-    per code and combination.
-    """
-    levels = {m: sorted(grid[LIMITS[m]], reverse=m not in PRICE_RATIOS) for m in METRICS}
-    combinations = list(product(*[range(len(levels[metric])) for metric in METRICS]))
-    words = [combinations[at : at + _WORD_BITS] for at in range(0, len(combinations), _WORD_BITS)]
-
-    def satisfied(word: list[tuple[int, ...]]) -> Column:
-        """The bits of one word that are set for a row with the given tightest levels."""
-        per_metric = []
-        for axis, metric in enumerate(METRICS):
-            masks = [
-                sum(1 << bit for bit, combination in enumerate(word) if combination[axis] >= level)
-                for level in range(len(levels[metric]))
-            ]
-            per_metric.append(F.get(F.lit(masks), metric).cast("long"))
-        return reduce(Column.bitwiseAND, per_metric)
-
-    graded = metrics.where(meets(loosest_in_grid(grid))).withColumns(
-        {metric: _tightest_level(metric, levels[metric]) for metric in METRICS}
-    )
-    masks = {f"word_{no}": satisfied(word) for no, word in enumerate(words)}
-    counts = ["n_matches", "n_codes", "n_run_dates"]
-    tallies = (
-        graded.withColumns(masks)
-        .groupingSets([METRICS, ["code"], ["run_date"]], *METRICS, "code", "run_date")
-        .agg(
-            F.array(*map(F.bit_or, masks)).alias("words"),
-            ((1 - F.grouping("per")) * F.count("*")).alias("n_matches"),
-            (1 - F.grouping("code")).alias("n_codes"),
-            (1 - F.grouping("run_date")).alias("n_run_dates"),
-        )
-        .select(*counts, F.posexplode("words").alias("word_no", "word"))
-        .groupBy("word_no", "word")
-        .agg(*[F.sum(count).alias(count) for count in counts])
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
-        .where(F.bit_get("word", "bit") == 1)
-        .groupBy((F.col("word_no") * _WORD_BITS + F.col("bit")).alias("id"))
-        .agg(*[F.sum(count).alias(count) for count in counts])
+def relaxed(thresholds: Thresholds, steps: int | Column = LAST_RELAXATION) -> Thresholds:
+    """The thresholds after some steps of relaxation, by default all of them."""
+    return Thresholds(
+        *[getattr(thresholds, name) + step * steps for name, step in asdict(RELAXATION).items()]
     )
-    thresholds, stride = [], len(combinations)
-    for metric in METRICS:
-        stride //= len(levels[metric])
-        position = (F.floor(F.col("id") / stride) % len(levels[metric])).cast("int")
-        thresholds.append(F.get(F.lit(levels[metric]), position).alias(LIMITS[metric]))
-    every_combination = metrics.sparkSession.range(len(combinations))
-    return every_combination.join(tallies, "id", "left").select(*thresholds, *counts).fillna(0)
 
 
 def relax(metrics: DataFrame, thresholds: Thresholds = Thresholds(), one_in: int = 10) -> DataFrame:

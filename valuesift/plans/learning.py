@@ -67,7 +67,7 @@ def outperformance_model(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """How likely each company is to beat the market, as learned before the cut-off."""
-    study = Study(spark, data_dir, periods=periods)
+    study = Study(Market(spark, data_dir), periods=periods)
     return odds.outperformance(with_forward_returns(study.metrics(), study.market.bars), cutoff)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from valuesift.config import Periods
-from valuesift.operators import prices, sketches
+from valuesift.operators import prices, sketches, suspensions
 from valuesift.sources.tables import Market
 
 
@@ -25,7 +25,7 @@ def approx_valuation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_bar_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspensions and feed gaps, during which a company drops out of the screen."""
-    return prices.missing_bar_spans(Market(spark, data_dir).bars)
+    return suspensions.missing_bar_spans(Market(spark, data_dir).bars)
 
 
 def price_trend_and_liquidity(

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from valuesift.config import Periods, Thresholds
 from valuesift.functions.metrics import METRICS, is_candidate
-from valuesift.operators import backtest, clipping, matches, sectors, tuning
+from valuesift.operators import backtest, clipping, matches, prices, sectors, sweep, tuning
 from valuesift.plans.study import Study
+from valuesift.sources.tables import Market
 
 
 def screen_funnel(
@@ -19,7 +20,7 @@ def screen_funnel(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """How many companies survive each criterion in turn, which explains thin days."""
-    study = Study(spark, data_dir, thresholds, periods)
+    study = Study(Market(spark, data_dir), thresholds, periods)
     return matches.funnel(study.metrics(), study.calendar.run_dates, thresholds)
 
 
@@ -30,7 +31,7 @@ def near_misses(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """A watch list for each run date: the companies that fail just one criterion."""
-    study = Study(spark, data_dir, thresholds, periods)
+    study = Study(Market(spark, data_dir), thresholds, periods)
     return matches.near_misses(study.metrics(matches.could_miss_narrowly(thresholds)), thresholds)
 
 
@@ -42,7 +43,7 @@ def top_matches(
     places: int = 20,
 ) -> DataFrame:
     """Each run date's cheapest matches, few enough for a message that fits a phone."""
-    study = Study(spark, data_dir, thresholds, periods)
+    study = Study(Market(spark, data_dir), thresholds, periods)
     return matches.top_matches(study.passing(), study.market.listing, places)
 
 
@@ -53,7 +54,7 @@ def screen_changes(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """Which companies entered or left the matches since the previous successful run, and why."""
-    study = Study(spark, data_dir, thresholds, periods)
+    study = Study(Market(spark, data_dir), thresholds, periods)
     metrics = study.metrics(matches.could_ever_match(thresholds))
     return matches.changes(metrics, study.checks(), thresholds)
 
@@ -65,22 +66,21 @@ def match_streaks(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """How long each company stays among the matches."""
-    study = Study(spark, data_dir, thresholds, periods)
+    study = Study(Market(spark, data_dir), thresholds, periods)
     return matches.streaks(study.passing(), study.checks())
 
 
 def profile_screens(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """The matches of every saved set of thresholds on every run date."""
-    study = Study(spark, data_dir, periods=periods)
-    could_match = is_candidate(tuning.loosest_profile(study.market.profiles))
-    metrics = study.metrics(could_match).where(could_match).select("run_date", "code", *METRICS)
-    return tuning.profile_matches(metrics, study.market.profiles)
+    market = Market(spark, data_dir)
+    passing = Study(market, tuning.loosest_profile(market.profiles), periods).passing()
+    return tuning.profile_matches(passing.select("run_date", "code", *METRICS), market.profiles)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, periods: Periods = Periods()) -> DataFrame:
     """How the number of matches responds to a grid of 675 combinations of thresholds."""
-    study = Study(spark, data_dir, tuning.loosest_in_grid(), periods)
-    return tuning.sweep(study.passing())
+    grid = sweep.Grid()
+    return sweep.sweep(Study(Market(spark, data_dir), grid.loosest, periods).passing(), grid)
 
 
 def relax_thresholds(
@@ -90,7 +90,7 @@ def relax_thresholds(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """Each run date's matches once the thresholds are loose enough for a tenth of its companies."""
-    study = Study(spark, data_dir, thresholds, periods)
+    study = Study(Market(spark, data_dir), thresholds, periods)
     return tuning.relax(study.metrics(is_candidate(tuning.relaxed(thresholds))), thresholds)
 
 
@@ -101,21 +101,23 @@ def sector_summary(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """Matches and median valuation by sector and for the whole market on every run date."""
-    return sectors.sector_summary(Study(spark, data_dir, thresholds, periods).sector_metrics())
+    study = Study(Market(spark, data_dir), thresholds, periods)
+    return sectors.sector_summary(study.sector_metrics())
 
 
 def sector_relative_ranks(
     spark: SparkSession, data_dir: str, periods: Periods = Periods()
 ) -> DataFrame:
     """Each company's valuation and profitability ranked within its own sector."""
-    return sectors.sector_ranks(Study(spark, data_dir, periods=periods).sector_metrics())
+    return sectors.sector_ranks(Study(Market(spark, data_dir), periods=periods).sector_metrics())
 
 
 def clipped_sector_per(
     spark: SparkSession, data_dir: str, periods: Periods = Periods(), sigmas: float = 3.0
 ) -> DataFrame:
     """Each sector's typical price/earnings, free of the extremes that tiny earnings cause."""
-    return clipping.clipped_per(Study(spark, data_dir, periods=periods).sector_metrics(), sigmas)
+    study = Study(Market(spark, data_dir), periods=periods)
+    return clipping.clipped_per(study.sector_metrics(), sigmas)
 
 
 def forward_returns(
@@ -125,7 +127,7 @@ def forward_returns(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """Every screened company's split-adjusted return over the four weeks after each run date."""
-    study = Study(spark, data_dir, thresholds, periods)
+    study = Study(Market(spark, data_dir), thresholds, periods)
     returns = study.returns(study.metrics(is_candidate(thresholds)))
     return returns.select("run_date", "code", "passes", "entry_date", "exit_date", "gross_return")
 
@@ -137,7 +139,7 @@ def screen_backtest(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """The matches' later returns against those of all screened companies, compounded monthly."""
-    study = Study(spark, data_dir, thresholds, periods)
+    study = Study(Market(spark, data_dir), thresholds, periods)
     return backtest.backtest(study.returns(study.metrics(is_candidate(thresholds))))
 
 
@@ -145,7 +147,7 @@ def metric_quintile_returns(
     spark: SparkSession, data_dir: str, periods: Periods = Periods()
 ) -> DataFrame:
     """Whether low or high values of each metric, taken on its own, precede better returns."""
-    study = Study(spark, data_dir, periods=periods)
+    study = Study(Market(spark, data_dir), periods=periods)
     return backtest.quintile_returns(study.returns(study.metrics()))
 
 
@@ -153,7 +155,7 @@ def walk_forward_profiles(
     spark: SparkSession, data_dir: str, periods: Periods = Periods()
 ) -> DataFrame:
     """Each month's best saved thresholds so far, tested on the month itself."""
-    study = Study(spark, data_dir, periods=periods)
-    could_match = is_candidate(tuning.loosest_profile(study.market.profiles))
-    returns = study.returns(study.metrics(could_match).where(could_match))
-    return backtest.walk_forward(returns, study.market.profiles, study.calendar.run_dates)
+    market = Market(spark, data_dir)
+    study = Study(market, tuning.loosest_profile(market.profiles), periods)
+    returns = prices.forward_returns_of_few(study.passing(), market.bars)
+    return backtest.walk_forward(returns, market.profiles, study.calendar.run_dates)

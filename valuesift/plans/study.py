@@ -1,6 +1,6 @@
 """The tables that research jobs start from."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from valuesift.config import Periods, Thresholds
 from valuesift.operators.calendar import RunCalendar
@@ -14,13 +14,9 @@ class Study:
     """A market as screened on every date of its run schedule."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        thresholds: Thresholds = Thresholds(),
-        periods: Periods = Periods(),
+        self, market: Market, thresholds: Thresholds = Thresholds(), periods: Periods = Periods()
     ):
-        self.market = Market(spark, data_dir)
+        self.market = market
         self.calendar = RunCalendar(self.market.schedule, periods)
         self.thresholds = thresholds
         self._inputs = self.market.disclosures, self.market.bars, self.calendar

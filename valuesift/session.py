@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Adaptive execution merges partitions by their bytes, but unpacking pages or opening a file per
+# date is slow even for few bytes. While a table is written, small stages also use every core.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

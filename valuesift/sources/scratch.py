@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valuesift.session import WRITE_SETTINGS, scoped_settings
 from valuesift.sources.files import Location, TemporaryFolder
 
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -49,7 +50,8 @@ def short_lived_scratch() -> Iterator[None]:
 def _write_and_read(rows: DataFrame) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
+    with scoped_settings(spark, WRITE_SETTINGS):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder), folder
 
 

@@ -23,15 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from valuesift.errors import ConcurrentCommitError
-from valuesift.session import scoped_settings
+from valuesift.session import WRITE_SETTINGS, scoped_settings
 from valuesift.sources.files import Location
 from valuesift.sources.scratch import scratch_folder, short_lived_scratch
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Each partition costs a file however few rows it has, so small writes also use every core.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
-
 
 @dataclass(frozen=True)
 class Table:
@@ -122,7 +119,7 @@ class Transaction(Snapshot):
         folder = f"{self.root}/{table.name}/{version}"
         rows = rows.select(table.columns)
         if table.partition:
-            with scoped_settings(rows.sparkSession, _WRITE_SETTINGS):
+            with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
                 balanced = rows.hint("rebalance", table.partition)
                 balanced.write.save(folder, table.file_format, partitionBy=table.partition)
             written = [name for name in Location(self.spark, folder).children() if "=" in name]

@@ -32,7 +32,8 @@ PARTNERS = Table(
 VALUATIONS = Table(
     "filing_valuations",
     "filing_seq bigint, bar_seq bigint, code string, disc_date date, price double, per double, "
-    "pbr double",
+    "pbr double, month date",
+    partition="month",
 )
 
 
@@ -76,24 +77,30 @@ def stream_latest_values(
 
 
 def _pairs(filing_side: DataFrame, bar_side: DataFrame) -> DataFrame:
+    """Pair the filings of one side with the bars of the other, few of which have a filing."""
+    keys = ["code", "day"]
     filings = filing_side.where(F.col("price").isNull()).select(
-        F.col("seq").alias("filing_seq"), "code", "day", "eps", "bps"
+        *keys, F.col("seq").alias("filing_seq"), "eps", "bps", "month"
     )
     bars = bar_side.where(F.col("price").isNotNull()).select(
-        F.col("seq").alias("bar_seq"), "code", "day", "price"
+        *keys, F.col("seq").alias("bar_seq"), "price"
     )
-    keys = ["code", "day"]
-    return filings.join(prefilter(bars, filings, keys), keys).withColumnRenamed("day", "disc_date")
+    return filings.join(prefilter(bars, filings, keys).distinct(), keys)
 
 
 def _append_valuations(changes: Transaction, batch: DataFrame) -> None:
-    """Emit each pair in the batch in which the later of its two rows arrives."""
-    earlier = stored_on_days_of(changes, PARTNERS, batch, "day")
-    unseen = join_null_safe(batch.distinct(), earlier, batch.columns, "left_anti")
-    changes.append(PARTNERS, unseen.withColumn("month", month_start(F.col("day"))))
+    """Emit each pair in the batch in which the later of its two rows first arrives."""
+    days = batch.withColumn("disc_date", F.col("day"))
+    earlier = stored_on_days_of(changes, PARTNERS, days, "day")
+    emitted = stored_on_days_of(changes, VALUATIONS, days, "disc_date")
+    changes.append(PARTNERS, batch.withColumn("month", month_start(F.col("day"))))
     arrived = changes.read_written(PARTNERS)
-    pairs = _pairs(arrived, earlier.unionByName(arrived)).unionByName(_pairs(earlier, arrived))
-    changes.append(VALUATIONS, pairs.withColumns(price_ratios()))
+    pairs = (
+        _pairs(arrived, earlier.unionByName(arrived))
+        .unionByName(_pairs(earlier, arrived))
+        .join(emitted, ["filing_seq", "bar_seq"], "left_anti")
+    )
+    changes.append(VALUATIONS, pairs.withColumns({"disc_date": F.col("day"), **price_ratios()}))
 
 
 def stream_filing_valuation(
@@ -114,4 +121,4 @@ def stream_filing_valuation(
     arrivals = union_batches([filings, bars]).dropna(subset=["code", "day"])
     store = Store(spark, output)
     run_into(store, arrivals, _append_valuations, pace)
-    return store.read(VALUATIONS)
+    return store.read(VALUATIONS).drop("month")
