@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from valuesift.config import DigestLabels, Periods, Thresholds
-from valuesift.operators import pages
+from valuesift.operators import page_reports, pages
 from valuesift.operators.landed_runs import screen_landed_runs
 from valuesift.sources.store import Store
 from valuesift.sources.tables import Market
@@ -30,7 +30,7 @@ def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields, of which JSON types, each endpoint's records carry on each run date."""
-    return pages.field_drift(_records(spark, data_dir))
+    return page_reports.field_drift(_records(spark, data_dir))
 
 
 def refetch_plan(
@@ -40,7 +40,7 @@ def refetch_plan(
     periods: Periods = Periods(),
 ) -> DataFrame:
     """The filing dates that each feed still has to fetch for a coming run."""
-    return pages.refetch_plan(Market(spark, data_dir).pages, run_date, periods)
+    return page_reports.refetch_plan(Market(spark, data_dir).pages, run_date, periods)
 
 
 def ingest_disclosure_pages(
