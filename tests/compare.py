@@ -1,6 +1,8 @@
-"""Comparing a job's rows with those of its SQL definition."""
+"""Comparing a job's rows with those of its SQL definition, and looking at its plan."""
 
+import io
 import json
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -73,3 +75,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(left.drop_null(), right.drop_null(), tolerance, err_msg=name)
         else:
             assert left.to_pylist() == right.to_pylist(), name
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

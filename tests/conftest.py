@@ -1,10 +1,12 @@
 """Shared fixtures."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
 
+from tests.compare import plan_of
 from tests.odd_market import odd_tables
 from tests.tables import write_tables
 from valuesift.session import build_session
@@ -19,6 +21,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -41,3 +44,18 @@ def odd_dir(tmp_path_factory):
 def market(tmp_path_factory):
     """Write tables, given as lists of rows, to a new folder and return its path."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("market"), **tables)
+
+
+@pytest.fixture(scope="module")
+def scalable(spark):
+    """Fail on a cross join or a Python step in any plan that is written or passed to this."""
+    frame = type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def check(result):
+        assert not re.search("Cartesian|NestedLoop|Python|Pandas|InArrow", plan_of(result))
+        return result
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(lambda result: writer_of(check(result))))
+        yield check

@@ -1,5 +1,7 @@
 """Every job whose result can be stated exactly returns the rows of its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_rows, defined_rows
@@ -17,10 +19,28 @@ ESTIMATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request, scalable):
+    """The future rows of the selected cases. Small jobs mostly wait, so several run at once."""
+
+    def compute(name, data_dir):
+        return scalable(JOBS[name](spark, data_dir)).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compute, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in ESTIMATED])
-def test_job_returns_its_defined_rows(spark, request, name, tables):
+def test_job_returns_its_defined_rows(request, results, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected = defined_rows(name, data_dir)
     assert expected.num_rows or tables == "sample_dir", "the odd market must exercise every job"
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(results[name, tables].result(), expected)

@@ -54,6 +54,13 @@ def test_peers_are_exactly_the_nearest(spark, count, box_size):
     assert rows(peers.similar_companies(frame, box_size=box_size)) == expected
 
 
+def test_every_match_with_finite_metrics_gets_five_peers(spark, sample_dir, scalable):
+    companies = defined_rows("company_metrics", sample_dir).to_pandas()
+    asking = companies.code[companies.passes & np.isfinite(companies[list(METRICS)]).all(axis=1)]
+    found = scalable(learning.similar_companies(spark, sample_dir))
+    assert rows(found, "code", "place") == [(c, at) for c in sorted(asking) for at in range(1, 6)]
+
+
 def _check_styles(found: pd.DataFrame, companies: pd.DataFrame) -> None:
     usable = companies.set_index("code")[list(METRICS)].astype(float)
     usable = usable[np.isfinite(usable).all(axis=1)]
@@ -108,7 +115,7 @@ def test_forecast_misses_are_predicted_without_looking_ahead(spark, sample_dir):
 
 
 def test_outperformance_is_predicted_without_looking_ahead(spark, sample_dir):
-    cutoff, study = date(2024, 8, 1), Study(spark, sample_dir)
+    cutoff, study = date(2024, 8, 1), Study(Market(spark, sample_dir))
     followed = materialize(with_forward_returns(study.metrics(), study.market.bars))
     scored = odds.outperformance(followed, cutoff).toPandas()
     assert scored.probability.between(0, 1).all()

@@ -1,19 +1,12 @@
 """The physical plans have the properties that the jobs rely on at scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
+from tests.compare import plan_of
 from valuesift.plans import daily, landing, prices, research
 from valuesift.sources.tables import Market
 
 
-def plan_of(result) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
-
-
 def test_the_screen_reads_only_its_days_and_columns(spark, sample_dir):
     plan = plan_of(daily.value_growth_screen(spark, sample_dir))
     assert "EqualTo(bar_date,2024-05-15)" in plan

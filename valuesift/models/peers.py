@@ -71,6 +71,7 @@ def _describe_boxes(points: DataFrame, box_size: int) -> DataFrame:
 
 
 def _child(part: Column) -> Column:
+    """A box is named by its path from the outermost one, with one digit per level."""
     return F.concat("box", F.hex(part))
 
 
@@ -84,7 +85,7 @@ def _split_into_boxes(points: DataFrame, box_size: int) -> tuple[DataFrame, list
     is_greatest = value == F.get("high", "axis")
     part = F.size(F.filter("cuts", lambda cut: (value > cut) | is_greatest))
     diagonal = _length([F.col("high")[axis] - F.col("low")[axis] for axis in range(len(METRICS))])
-    unplaced = points.withColumns({"box": F.lit(""), "bound": F.lit(float("inf"))})
+    unplaced = points.withColumns({"box": F.lit("0"), "bound": F.lit(float("inf"))})
     placed, levels = [], []
     while True:
         unplaced = materialize(unplaced)
@@ -102,22 +103,22 @@ def _search_radii(askers: DataFrame, placed: DataFrame, count: int) -> DataFrame
     """For each asking point, a ``radius`` that is sure to hold ``count`` companies, if any can."""
     return (
         askers.join(placed.drop("bound"), "box")
-        .groupBy(*_OWN, "bound")
+        .groupBy(*_OWN, "box", "bound")
         .agg(F.get(F.sort_array(F.collect_list(_distance_to_point())), count - 1).alias("in_box"))
-        .select(*_OWN, F.coalesce("in_box", "bound").alias("radius"))
+        .select(*_OWN, "box", F.coalesce("in_box", "bound").alias("radius"))
     )
 
 
 def _boxes_in_reach(askers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """One row per asking point and final box that comes within its radius."""
-    visits = askers.withColumn("box", F.lit(""))
+    visits = askers.withColumn("box", F.substring("box", 1, 1))
     for boxes in levels:
         # A box that is not on this level is a final one of a higher level, and stays as it is.
         children = F.transform(F.sequence(F.lit(0), F.array_size("cuts")), _child)
         visits = (
             visits.join(boxes, "box", "left")
             .where(F.col("low").isNull() | (_distance_to_box() <= F.col("radius")))
-            .select(*askers.columns, F.explode(F.coalesce(children, F.array("box"))).alias("box"))
+            .select(*_OWN, "radius", F.explode(F.coalesce(children, F.array("box"))).alias("box"))
         )
     return visits
 

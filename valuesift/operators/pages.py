@@ -100,18 +100,20 @@ def judged_requests(pages: DataFrame) -> DataFrame:
 
 
 def accepted_payloads(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """One row per distinct page up to the end of a complete request, with its ``payload``."""
+    """The ``payload`` of each distinct page with records, up to the end of a complete request."""
     complete = outcomes.where(F.col("outcome") == COMPLETE).select(*REQUEST, "end_page")
-    accepted = join_null_safe(pages.select(*PAGE), complete, REQUEST).where(
+    accepted = join_null_safe(pages.select(*PAGE).distinct(), complete, REQUEST).where(
         F.col("page_no").between(0, F.col("end_page"))
     )
+    # A page without a second opening brace has no record, and many days' pages are like that.
+    filled = pages.where(F.locate("{", "body", 2) > 0)
     # One aggregate both drops the copies of a body and brings it together with its acceptance.
     bodies = (
-        pages.select(*PAGE, "body")
+        filled.select(*PAGE, "body")
         .unionByName(accepted, allowMissingColumns=True)
         .groupBy(*PAGE)
         .agg(F.any_value("body", True).alias("body"), F.count("end_page").alias("n_accepted"))
-        .where(F.col("n_accepted") > 0)
+        .where(F.col("body").isNotNull() & (F.col("n_accepted") > 0))
     )
     return _open_envelopes(bodies).select(*PAGE, "payload_key", "payload")
 

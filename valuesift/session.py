@@ -39,10 +39,12 @@ def shuffle_width(spark: SparkSession) -> int:
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the earlier ones back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    current = {key: spark.conf.get(key, None) for key in settings}
+    # A setting that is already in force may be another thread's, which will then put it back.
+    earlier = {key: value for key, value in current.items() if value != settings[key]}
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in earlier:
+            spark.conf.set(key, settings[key])
         yield
     finally:
         for key, value in earlier.items():
