@@ -13,7 +13,7 @@ from tests.odd_market import odd_tables
 from tests.tables import NOW, bar, filing, page, rows, two_years, write_tables
 from valuesift.catalog import JOBS
 from valuesift.sources.store import Store, Transaction
-from valuesift.streaming.filings import NEW_FILINGS, stream_new_filings
+from valuesift.streaming.filings import NEW_FILINGS, stream_latest_values, stream_new_filings
 from valuesift.streaming.pages import WAITING_PAGES, stream_page_ingest
 from valuesift.streaming.runner import Pace
 from valuesift.streaming.screens import stream_price_alerts, stream_screen
@@ -34,7 +34,7 @@ def test_shuffled_batches_with_a_stop_on_each_side_of_a_commit(
         return JOBS[name](spark, str(tmp_path), pace=Pace(files_per_batch=1), output=store.root)
 
     def stop_before(changes):
-        if changes.batch_id == 1:
+        if 1 in changes.batches.values():
             raise InterruptedError
         commit(changes)
 
@@ -48,7 +48,7 @@ def test_shuffled_batches_with_a_stop_on_each_side_of_a_commit(
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 start()
     assert_same_rows(start(), defined_rows(name, odd_dir))
-    assert store.snapshot().batch_id == 2
+    assert list(store.snapshot().batches.values()) == [2]
 
 
 def test_matches_are_added_changed_and_withdrawn(spark, tmp_path):
@@ -88,12 +88,26 @@ def test_the_watch_list_stays_fixed_across_restarts(spark, tmp_path):
     assert rows(alerts, "code", "bar_date") == [("A", monday), ("A", tuesday)]
 
 
+def test_streams_that_take_turns_on_a_store_keep_their_own_progress(spark, market):
+    store, data_dir = Store(spark), market(disclosures=[filing("A")])
+    assert stream_new_filings(spark, data_dir, output=store.root).count() == 1
+    assert stream_latest_values(spark, data_dir, output=store.root).count() == 1
+
+
+def test_a_checkpoint_that_is_behind_its_store_is_refused(spark, market):
+    store = Store(spark)
+    with store.transaction() as changes:
+        changes.batches[NEW_FILINGS.name] = 5
+    with pytest.raises(StreamingQueryException, match="older than its store"):
+        stream_new_filings(spark, market(disclosures=[filing("A")]), output=store.root)
+
+
 def test_with_an_interval_a_stream_follows_new_files_until_stopped(spark, tmp_path):
     store = Store(spark)
 
     def wait_for_batch(batch_id):
         deadline = time.monotonic() + 120
-        while store.snapshot().batch_id < batch_id:
+        while store.snapshot().batches.get(NEW_FILINGS.name, -1) < batch_id:
             assert time.monotonic() < deadline
             time.sleep(0.1)
 

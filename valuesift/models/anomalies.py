@@ -11,7 +11,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuesift.functions.numbers import finite
 from valuesift.operators.filings import ACTUALS, FORECASTS, parse_measures
 from valuesift.operators.joins import join_null_safe
 from valuesift.operators.listing import one_per_code
@@ -105,7 +104,7 @@ def anomaly_scores(disclosures: DataFrame, listing: DataFrame) -> DataFrame:
     score. Companies without a sector are compared with each other.
     """
     magnitudes = [
-        F.round(finite(F.log10(F.abs(F.expr(signal.value)))) * _STEPS).cast("int").alias(name)
+        F.rint(F.log10(F.abs(F.expr(signal.value))) * _STEPS).try_cast("int").alias(name)
         for name, signal in (OWN_SIGNALS | SECTOR_SIGNALS).items()
     ]
     quarter = F.col("fiscal_quarter")

@@ -178,7 +178,7 @@ def forward_returns_of_few(metrics: DataFrame, bars: DataFrame) -> DataFrame:
     return forward_returns(followed, prefilter(bars, followed, ["code"]))
 
 
-def filing_reactions(disclosures: DataFrame, bars: DataFrame, delay_days: int = 90) -> DataFrame:
+def filing_reactions(disclosures: DataFrame, bars: DataFrame, delay_days: int) -> DataFrame:
     """The price move across each results filing, and from there until the feed releases it."""
     results = disclosures.where(F.col("doc_type") == "results").select("code", "disc_date")
     return (

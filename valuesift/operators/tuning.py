@@ -56,16 +56,27 @@ def relaxed(thresholds: Thresholds, steps: int | Column = LAST_RELAXATION) -> Th
     )
 
 
+def _entry_step(thresholds: Thresholds) -> Column:
+    """The first step at which the row matches; null if none does."""
+    steps_needed = [
+        (F.col(metric) - getattr(thresholds, limit)) / getattr(RELAXATION, limit)
+        for metric, limit in LIMITS.items()
+    ]
+    # The quotient can be off in its last bit, so the criteria decide between two steps near it.
+    nearest = F.rint(F.greatest(F.lit(0.0), *steps_needed)).try_cast("int")
+    first = F.when(meets(relaxed(thresholds, nearest)), nearest).otherwise(nearest + 1)
+    return F.when(meets(relaxed(thresholds)), first)
+
+
 def relax(metrics: DataFrame, thresholds: Thresholds = Thresholds(), one_in: int = 10) -> DataFrame:
     """Each run date's matches at the first step that lets one company in ``one_in`` match.
 
     Looser thresholds only add rows. So every row works out the step at which it enters, and a
     histogram of those steps tells each date where to stop; the screen is not repeated.
     """
-    steps = F.sequence(F.lit(0), F.lit(LAST_RELAXATION))
-    matching_steps = F.filter(steps, lambda step: meets(relaxed(thresholds, step)))
-    entry_step = F.when(meets(relaxed(thresholds)), F.array_min(matching_steps))
-    entries = materialize(metrics.select("run_date", "code", entry_step.alias("entry_step")))
+    entries = materialize(
+        metrics.select("run_date", "code", _entry_step(thresholds).alias("entry_step"))
+    )
     whole_date = Window.partitionBy("run_date")
     matches = F.sum("count").over(whole_date.orderBy(F.asc_nulls_last("entry_step")))
     first_enough = F.min(F.when(F.col("enough"), F.col("entry_step")))

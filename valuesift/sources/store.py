@@ -55,10 +55,11 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.commit_no = self._count_commits()
-        state = {"batch_id": -1, "tables": {}}
+        state = {"batches": {}, "tables": {}}
         if self.commit_no:
             state = json.loads(self._commit_file(self.commit_no).read_text())
-        self.batch_id: int = state["batch_id"]
+        # The last batch that each stream has applied to this store.
+        self.batches: dict[str, int] = state["batches"]
         self._versions: dict[str, dict[str, list[str]]] = state["tables"]
 
     def _commit_file(self, commit_no: int) -> Location:
@@ -142,7 +143,7 @@ class Transaction(Snapshot):
     def commit(self) -> None:
         """Show all changes to readers at once, by renaming one file."""
         draft = Location(self.spark, f"{self.root}/_commits/{uuid.uuid4().hex}.draft")
-        draft.create(json.dumps({"batch_id": self.batch_id, "tables": self._versions}))
+        draft.create(json.dumps({"batches": self.batches, "tables": self._versions}))
         if not draft.rename(self._commit_file(self.commit_no + 1)):
             raise ConcurrentCommitError(f"{self.root} changed after commit {self.commit_no}")
 

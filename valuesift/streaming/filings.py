@@ -48,10 +48,9 @@ def stream_new_filings(
         unseen = join_null_safe(batch.distinct(), seen, content, "left_anti")
         changes.append(NEW_FILINGS, unseen.withColumn("month", month_start(F.col("disc_date"))))
 
-    store = Store(spark, output)
     filings = Market(spark, data_dir).stream(DISCLOSURES, pace.files_per_batch)
-    run_into(store, filings.select(content), append_unseen, pace)
-    return store.read(NEW_FILINGS).select(content)
+    store = Store(spark, output)
+    return run_into(store, NEW_FILINGS, filings.select(content), append_unseen, pace).drop("month")
 
 
 def stream_latest_values(
@@ -72,8 +71,7 @@ def stream_latest_values(
         )
     )
     store = Store(spark, output)
-    run_into(store, latest, store_changed, pace, output_mode="update")
-    return store.read(LATEST_VALUES)
+    return run_into(store, LATEST_VALUES, latest, store_changed, pace, output_mode="update")
 
 
 def _pairs(filing_side: DataFrame, bar_side: DataFrame) -> DataFrame:
@@ -120,5 +118,4 @@ def stream_filing_valuation(
     )
     arrivals = union_batches([filings, bars]).dropna(subset=["code", "day"])
     store = Store(spark, output)
-    run_into(store, arrivals, _append_valuations, pace)
-    return store.read(VALUATIONS).drop("month")
+    return run_into(store, VALUATIONS, arrivals, _append_valuations, pace).drop("month")

@@ -68,8 +68,7 @@ def stream_arrival_counts(
         )
     )
     store = Store(spark, output)
-    run_into(store, counts, store_changed, pace, output_mode="update")
-    return store.read(ARRIVALS)
+    return run_into(store, ARRIVALS, counts, store_changed, pace, output_mode="update")
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -102,6 +101,5 @@ def stream_request_rate(
     """Count each feed's calls, errors and refusals per minute against the source's rate limit."""
     store = Store(spark, output)
     pages = Market(spark, data_dir).stream(LANDED_PAGES, pace.files_per_batch)
-    run_into(store, pages.select(CALLS.columns), _count_calls, pace)
-    rates = store.read(CALL_RATES).drop("day")
+    rates = run_into(store, CALL_RATES, pages.select(CALLS.columns), _count_calls, pace).drop("day")
     return rates.withColumn("over_limit", F.col("n_calls") > calls_per_minute)

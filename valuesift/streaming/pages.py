@@ -52,5 +52,4 @@ def stream_page_ingest(
     """Unpack responses continuously, releasing a request's records once all its pages are in."""
     store = Store(spark, output)
     pages = Market(spark, data_dir).stream(LANDED_PAGES, pace.files_per_batch)
-    run_into(store, pages.select(WAITING_PAGES.columns), _settle_requests, pace)
-    return store.read(RECORDS)
+    return run_into(store, RECORDS, pages.select(WAITING_PAGES.columns), _settle_requests, pace)

@@ -20,33 +20,39 @@ class Pace:
 
 def run_into(
     store: Store,
+    result: Table,
     stream: DataFrame,
     apply: Callable[[Transaction, DataFrame], None],
     pace: Pace = Pace(),
     output_mode: str = "append",
-) -> None:
-    """Call ``apply`` on each batch inside a transaction, until the stream ends or is stopped.
+) -> DataFrame:
+    """Apply each batch in a transaction until the stream ends, and return the ``result`` table.
 
     The commit records the batch's number. If Spark replays a batch after a stop that fell between
     that commit and its own checkpoint, the batch is computed again, as its state requires, but it
-    is not applied again. A store takes one stream, whose checkpoint it holds.
+    is not applied again. The store also holds the checkpoint, under the result's name.
     """
+    checkpoint = f"{store.root}/_checkpoints/{result.name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.snapshot().batch_id:
+        applied = store.snapshot().batches.get(result.name, -1)
+        if batch_id < applied:
+            raise RuntimeError(f"{checkpoint} is older than its store, so batches would repeat")
+        if batch_id == applied:
             batch.write.format("noop").mode("append").save()
             return
         with store.transaction() as changes:
-            changes.batch_id = batch_id
+            changes.batches[result.name] = batch_id
             apply(changes, batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    return store.read(result)
 
 
 def stored_on_days_of(tables: Snapshot, table: Table, rows: DataFrame, day: str) -> DataFrame:

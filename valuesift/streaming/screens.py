@@ -70,8 +70,7 @@ def stream_screen(
         )
     )
     store = Store(spark, output)
-    run_into(store, companies, store_matches, pace, output_mode="update")
-    return store.read(LIVE_MATCHES)
+    return run_into(store, LIVE_MATCHES, companies, store_matches, pace, output_mode="update")
 
 
 def stream_price_alerts(
@@ -103,5 +102,5 @@ def stream_price_alerts(
             changes.append(WATCH_LIST, candidates(figures, thresholds))
     day, anchor = F.col("bar_date"), run_date - timedelta(periods.delay_days)
     bars = market.stream(DAILY_BARS, pace.files_per_batch).where(is_weekday(day) & (day > anchor))
-    run_into(store, bars.select("code", "bar_date", "c"), append_alerts, pace)
-    return store.read(ALERTS).drop("month")
+    closes = bars.select("code", "bar_date", "c")
+    return run_into(store, ALERTS, closes, append_alerts, pace).drop("month")
