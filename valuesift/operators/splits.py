@@ -1,70 +1,76 @@
-"""Finding the companies whose verdict is an effect of a stock split.
+"""Finding the verdicts that are an effect of a stock split.
 
 Prices follow a split at once, but per-share figures only with the next filing. In between, a
 two-for-one split makes a company look half as expensive as it is.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuesift.config import CURRENT, Periods, Thresholds
-from valuesift.operators.filings import in_periods, parse_measures
+from valuesift.config import CURRENT, Thresholds
+from valuesift.functions.numbers import divide
+from valuesift.operators.calendar import RunCalendar
+from valuesift.operators.filings import daily_values
+from valuesift.operators.history import metric_history
+from valuesift.operators.joins import prefilter
 from valuesift.operators.prices import standing_bars
-from valuesift.operators.screening import company_metrics, with_ratios, with_verdicts
-from valuesift.operators.sessions import find_session
+from valuesift.operators.screening import with_verdicts
+from valuesift.sources.scratch import materialize
 
 _PER_SHARE = ("eps", "bps")
+_KEY = ["run_date", "code"]
 
 
-def _factors_since_filing(
-    disclosures: DataFrame, bars: DataFrame, run_date: date, periods: Periods
-) -> DataFrame:
-    """Per code and per-share figure, the splits after its filing day up to the price session."""
-    current = in_periods(disclosures, F.lit(run_date), periods, [CURRENT])
-    filed = (
-        parse_measures(current, _PER_SHARE)
-        .groupBy("code")
-        .agg(
-            *[
-                F.max(F.when(F.col(name).isNotNull(), F.col("disc_date"))).alias(f"{name}_date")
-                for name in _PER_SHARE
-            ]
-        )
-    )
-    in_reach = F.col("bar_date").between(
-        periods.span(CURRENT, run_date)[0], find_session(bars, run_date, periods)
-    )
-    splits = standing_bars(bars.where(in_reach)).where(F.col("factor") != 1)
+def _splits(bars: DataFrame) -> DataFrame:
+    """The ``factor`` of each split. Only days on which some delivery claims one are examined."""
+    claimed = prefilter(bars, bars.where(F.col("adj_factor") != 1), ["code", "bar_date"])
+    return standing_bars(claimed).where(F.col("factor") != 1).select("code", "bar_date", "factor")
+
+
+def _filing_dates(disclosures: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """Per run date and code, the days on which its ``eps`` and its ``bps`` were disclosed."""
+    daily = daily_values(disclosures.where(calendar.covers("disc_date", CURRENT)), _PER_SHARE)
+    needs = calendar.requests(CURRENT).withColumnRenamed("request_date", "disc_date")
+    dates = [
+        F.max(F.when(F.col(name).isNotNull(), F.col("disc_date"))).alias(f"{name}_date")
+        for name in _PER_SHARE
+    ]
+    return daily.join(calendar.broadcast(needs), "disc_date").groupBy(*_KEY).agg(*dates)
 
-    def factor(name: str) -> Column:
-        is_later = F.col("bar_date") > F.col(f"{name}_date")
-        return F.product(F.when(is_later, F.col("factor")).otherwise(1.0)).alias(f"{name}_factor")
 
-    return filed.join(splits, "code").groupBy("code").agg(*map(factor, _PER_SHARE))
+def _factor_since_filing(figure: str) -> Column:
+    is_later = F.col("bar_date") > F.col(f"{figure}_date")
+    return F.product(F.when(is_later, F.col("factor")).otherwise(1.0)).alias(f"{figure}_factor")
 
 
 def split_distortions(
     disclosures: DataFrame,
     bars: DataFrame,
-    run_date: date,
+    calendar: RunCalendar,
     thresholds: Thresholds = Thresholds(),
-    periods: Periods = Periods(),
 ) -> DataFrame:
-    """The companies that split between filing and price, as screened and with adjusted figures."""
+    """Per run date, the companies that split between filing and price, as screened and adjusted."""
+    splits = materialize(_splits(bars))
+    filings = prefilter(disclosures, splits, ["code"])
+    metrics = metric_history(filings, bars, calendar, thresholds=thresholds, price_if=F.lit(True))
     compared = ("per", "pbr", "passes")
-    affected = (
-        company_metrics(disclosures, bars, run_date, thresholds, periods)
-        .join(_factors_since_filing(disclosures, bars, run_date, periods), "code")
-        .where((F.col("eps_factor") != 1) | (F.col("bps_factor") != 1))
-        .withColumnsRenamed({name: f"screened_{name}" for name in compared})
-        .withColumns({name: F.col(name) * F.col(f"{name}_factor") for name in _PER_SHARE})
+    eps_factor, bps_factor = F.col("eps_factor"), F.col("bps_factor")
+    adjusted = (
+        metrics.join(_filing_dates(filings, calendar), _KEY)
+        .join(splits, "code")
+        .where(F.col("bar_date") <= F.col("session_date"))
+        .groupBy(*metrics.columns)
+        .agg(*map(_factor_since_filing, _PER_SHARE))
+        .where((eps_factor != 1) | (bps_factor != 1))
+        .withColumns({f"screened_{name}": F.col(name) for name in compared})
+        .withColumn("per", divide(F.col("per"), eps_factor))
+        .withColumn("pbr", divide(F.col("pbr"), bps_factor))
+        .withColumn("roe", F.col("roe") * divide(eps_factor, bps_factor))
     )
-    return with_verdicts(with_ratios(affected), thresholds).select(
-        "code",
-        "eps_factor",
-        "bps_factor",
+    return with_verdicts(adjusted, thresholds).select(
+        *_KEY,
+        eps_factor,
+        bps_factor,
         *[f"screened_{name}" for name in compared],
         *[F.col(name).alias(f"adjusted_{name}") for name in compared],
     )

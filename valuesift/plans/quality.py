@@ -1,10 +1,8 @@
 """Jobs that report on the completeness and plausibility of the input tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from valuesift.config import DEFAULT_RUN_DATE, Periods, Thresholds
+from valuesift.config import Periods, Thresholds
 from valuesift.operators import quality, sketches, splits
 from valuesift.operators.calendar import RunCalendar
 from valuesift.sources.tables import Market
@@ -38,13 +36,13 @@ def respelled_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_distortions(
     spark: SparkSession,
     data_dir: str,
-    run_date: date = DEFAULT_RUN_DATE,
     thresholds: Thresholds = Thresholds(),
     periods: Periods = Periods(),
 ) -> DataFrame:
-    """Companies whose price reflects a split that their figures do not, and their true verdict."""
+    """Each run date's companies that look mispriced after a split, and their true verdict."""
     market = Market(spark, data_dir)
-    return splits.split_distortions(market.disclosures, market.bars, run_date, thresholds, periods)
+    calendar = RunCalendar(market.schedule, periods)
+    return splits.split_distortions(market.disclosures, market.bars, calendar, thresholds)
 
 
 def filing_season_profile(spark: SparkSession, data_dir: str) -> DataFrame:

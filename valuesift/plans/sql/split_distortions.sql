@@ -1,22 +1,23 @@
--- uses: default_run as runs, run_metrics, latest_values, upsert_daily_bars
-WITH factors AS (
-    SELECT m.code,
-           product(if(bar_date > e.disc_date, adj_factor, 1)) AS eps_factor,
-           product(if(bar_date > b.disc_date, adj_factor, 1)) AS bps_factor
-    FROM run_metrics m
-    JOIN latest_values v ON v.code = m.code AND period = 'current'
-    LEFT JOIN disclosures e ON e.seq = eps_seq
-    LEFT JOIN disclosures b ON b.seq = bps_seq
-    JOIN upsert_daily_bars s ON s.code = m.code AND bar_date <= session_date
-    WHERE isodow(bar_date) <= 5 AND isfinite(adj_factor) AND adj_factor > 0
-    GROUP BY m.code
+-- uses: metric_history, parsed_filings, upsert_daily_bars
+WITH filed AS (
+    SELECT run_date, code, session_date, max(disc_date) FILTER (eps IS NOT NULL) AS eps_date,
+           max(disc_date) FILTER (bps IS NOT NULL) AS bps_date
+    FROM metric_history JOIN parsed_filings USING (code)
+    WHERE run_date - disc_date BETWEEN 91 AND 120 AND isodow(disc_date) <= 5
+    GROUP BY run_date, code, session_date
+), factors AS (
+    SELECT run_date, code, product(if(bar_date > eps_date, adj_factor, 1)) AS eps_factor,
+           product(if(bar_date > bps_date, adj_factor, 1)) AS bps_factor
+    FROM filed JOIN upsert_daily_bars USING (code)
+    WHERE bar_date <= session_date AND isodow(bar_date) <= 5
+      AND isfinite(adj_factor) AND adj_factor > 0 AND adj_factor <> 1
+    GROUP BY run_date, code
 )
-SELECT code, eps_factor, bps_factor,
+SELECT run_date, code, eps_factor, bps_factor,
        per AS screened_per, pbr AS screened_pbr, passes AS screened_passes,
-       nullif(price / (eps * eps_factor + 0), 'NaN') AS adjusted_per,
-       nullif(price / (bps * bps_factor + 0), 'NaN') AS adjusted_pbr,
+       per / eps_factor AS adjusted_per, pbr / bps_factor AS adjusted_pbr,
        (adjusted_per > 0 AND adjusted_per <= 20 AND adjusted_pbr > 0 AND adjusted_pbr <= 3
-        AND eps * eps_factor / (bps * bps_factor) * 100 >= 10
-        AND sales_growth_ok AND op_growth_ok) IS TRUE AS adjusted_passes
-FROM run_metrics JOIN factors USING (code)
+        AND roe * (eps_factor / bps_factor) >= 10
+        AND sales_growth >= 10 AND op_growth >= 10) IS TRUE AS adjusted_passes
+FROM metric_history JOIN factors USING (run_date, code)
 WHERE eps_factor <> 1 OR bps_factor <> 1
