@@ -30,6 +30,12 @@ def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 
 
+def months_from(first: Column, last: Column) -> Column:
+    """An array of the first days of all months from one such day to another."""
+    n_later = (F.year(last) - F.year(first)) * 12 + F.month(last) - F.month(first)
+    return F.transform(F.sequence(F.lit(0), n_later), lambda months: F.add_months(first, months))
+
+
 def parse_iso_date(text: Column) -> Column:
     """The date if the text is a valid one written exactly as yyyy-MM-dd, otherwise null."""
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))

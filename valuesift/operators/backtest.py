@@ -7,7 +7,7 @@ costs or dividends.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuesift.functions.dates import month_start
+from valuesift.functions.dates import month_start, months_from
 from valuesift.functions.metrics import METRICS, comparable
 from valuesift.operators.ordering import with_position
 from valuesift.operators.reshape import stack
@@ -89,9 +89,7 @@ def walk_forward(returns: DataFrame, profiles: DataFrame, run_dates: DataFrame)
     same_month = Window.partitionBy("month_start")
     return (
         sums.withColumn("last_month", months.agg(F.max("month_start")).scalar())
-        .withColumn(
-            "month_start", F.explode(F.sequence("bought", "last_month", F.expr("interval 1 month")))
-        )
+        .withColumn("month_start", F.explode(months_from(F.col("bought"), F.col("last_month"))))
         .join(months, "month_start", "left_semi")
         .groupBy("month_start", "profile_id")
         .agg(

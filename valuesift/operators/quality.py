@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuesift.config import CURRENT, PRICE, PRIOR
-from valuesift.functions.dates import is_weekday, month_start
+from valuesift.functions.dates import is_weekday, month_start, months_from
 from valuesift.functions.numbers import is_blank, parse_number
 from valuesift.operators.calendar import RunCalendar
 from valuesift.operators.filings import ACTUALS
@@ -137,7 +137,7 @@ def filing_seasons(disclosures: DataFrame) -> DataFrame:
         )
     )
     codes = filings.groupBy("month_start").agg(F.count_distinct("code").alias("n_codes"))
-    every_month = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("interval 1 month"))
+    every_month = months_from(F.min("month_start"), F.max("month_start"))
     months = filings.agg(
         every_month.alias("months"), F.count_distinct("code").alias("all_codes")
     ).select(F.explode("months").alias("month_start"), "all_codes")
