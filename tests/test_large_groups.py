@@ -3,6 +3,7 @@
 The size limits are lowered here so that small tables count as large.
 """
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -122,3 +123,12 @@ def test_clipping_in_passes_equals_clipping_within_a_row(spark):
 )
 def test_jobs_return_their_defined_rows(spark, odd_dir, name):
     assert_same_rows(JOBS[name](spark, odd_dir), defined_rows(name, odd_dir))
+
+
+@pytest.mark.parametrize("name", ["value_growth_screen", "restated_figures"])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, odd_dir, name):
+    result = JOBS[name](spark, odd_dir)
+    before = Counter(result.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before and Counter(result.collect()) == before

@@ -86,6 +86,17 @@ def test_replacing_touches_only_the_named_partitions_and_can_empty_them(spark):
     assert rows(before.read(NOTES), "note") == [("a",), ("b",), ("c",)]
 
 
+def test_a_partition_can_be_rewritten_from_itself_to_merge_its_files(spark):
+    store = Store(spark)
+    for note in "abcde":
+        with store.transaction() as changes:
+            changes.append(NOTES, notes(spark, (MONDAY, note)))
+    with store.transaction() as changes:
+        changes.replace(NOTES, changes.read(NOTES, [MONDAY]), [MONDAY])
+    assert store.snapshot().commit_no == 6
+    assert (len(store.read(NOTES).inputFiles()), store.read(NOTES).count()) == (1, 5)
+
+
 def test_a_failure_in_any_write_leaves_every_table_as_it_was(spark):
     store = Store(spark)
     with store.transaction() as changes:

@@ -21,6 +21,7 @@ from tests.tables import (
     utc,
 )
 from valuesift import MissingInputError, Thresholds
+from valuesift.operators.matches import near_misses
 from valuesift.plans import daily, landing, maintenance, schedule
 from valuesift.sources.store import Store, Transaction
 from valuesift.sources.tables import Market
@@ -124,6 +125,11 @@ def test_a_backfill_reports_the_dates_that_lack_inputs(spark, one_match):
     assert rows(store.read(schedule.FAILED_RUNS)) == [(RUN_DATE - timedelta(1), "no_prices")]
 
 
+def test_research_can_start_from_the_stored_metric_history(spark, odd_dir):
+    stored = schedule.metric_history(spark, odd_dir)
+    assert_same_rows(near_misses(stored), defined_rows("near_misses", odd_dir))
+
+
 def test_a_stop_between_writing_and_committing_loses_and_repeats_nothing(
     spark, one_match, monkeypatch
 ):
