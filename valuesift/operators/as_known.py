@@ -10,7 +10,6 @@ from valuesift.operators.filings import ACTUALS, daily_values, year_on_year
 from valuesift.operators.joins import prefilter
 from valuesift.operators.screening import candidates, cheap_enough
 from valuesift.operators.sessions import with_price
-from valuesift.session import shuffle_width
 from valuesift.sources.scratch import materialize
 
 _RUN = ["run_id", "run_date", "started_at"]
@@ -32,7 +31,7 @@ def _day_versions(disclosures: DataFrame, needs: DataFrame, calendar: RunCalenda
     so_far = Window.partitionBy("code", "disc_date").orderBy(F.asc_nulls_last("seen_from"))
     return (
         daily_values(filings, group=["seen_from"])
-        .repartition(shuffle_width(disclosures.sparkSession), "code")
+        .repartition("code")
         .withColumns({name: F.max_by(name, f"{name}_seq").over(so_far) for name in ACTUALS})
         .withColumn("seen_until", F.lead("seen_from").over(so_far))
     )

@@ -16,7 +16,6 @@ from valuesift.operators.joins import prefilter
 from valuesift.operators.listing import attach_names, attach_one
 from valuesift.operators.screening import MATCH_COLUMNS, cheap_enough, with_ratios, with_verdicts
 from valuesift.operators.sessions import run_sessions, with_price
-from valuesift.session import shuffle_width
 from valuesift.sources.scratch import lookup_table, materialize
 
 _BAR = ["code", "session_date"]
@@ -44,7 +43,6 @@ def figure_spells(disclosures: DataFrame, calendar: RunCalendar) -> DataFrame:
     day_before_next = F.date_sub(F.lead("first_run").over(timeline), 1)
     spells = (
         daily_values(disclosures.where(calendar.covers("disc_date", CURRENT, PRIOR)))
-        .repartition(shuffle_width(disclosures.sparkSession), "code")
         .withColumn("age", F.explode(F.lit([0, *turning_ages])))
         .withColumn("first_run", F.date_add("disc_date", "age"))
         .where(is_filing | F.col("first_run").between(earliest, calendar.last_run))
