@@ -53,7 +53,8 @@ def scalable(spark):
     writer_of = frame.write.fget
 
     def check(result):
-        assert not re.search("Cartesian|NestedLoop|Python|Pandas|InArrow", plan_of(result))
+        steps = " ".join(re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE))
+        assert not re.search("Cartesian|NestedLoop|Python|Pandas|InArrow", steps)
         return result
 
     with pytest.MonkeyPatch.context() as patch:

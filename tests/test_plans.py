@@ -2,11 +2,21 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.compare import plan_of
 from valuesift.plans import daily, landing, prices, research
 from valuesift.sources.tables import Market
 
 
+def test_the_plan_check_notices_cross_joins_and_python_steps(spark, scalable):
+    numbers = spark.range(3)
+    for result in (numbers.join(spark.range(2)), numbers.select(F.udf(lambda text: text)("id"))):
+        with pytest.raises(AssertionError):
+            scalable(result)
+
+
 def test_the_screen_reads_only_its_days_and_columns(spark, sample_dir):
     plan = plan_of(daily.value_growth_screen(spark, sample_dir))
     assert "EqualTo(bar_date,2024-05-15)" in plan
