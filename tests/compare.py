@@ -1,8 +1,6 @@
 """Comparing a job's rows with those of its SQL definition, and looking at its plan."""
 
-import io
 import json
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -78,7 +76,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The physical plan as text. ``explain`` only prints it, which threads cannot capture."""
+    utilities = result.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(result._jdf.queryExecution(), "formatted")
