@@ -29,9 +29,17 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def samples():
+    """The folder of the sample tables, which has one subfolder per size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
     """The sample tables of a few hundred companies."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

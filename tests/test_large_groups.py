@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, defined_rows
+from tests.compare import assert_same_rows, defined_rows, plan_of
 from valuesift.catalog import JOBS
 from valuesift.operators import calendar, clipping, joins, ordering
 from valuesift.session import scoped_settings
@@ -92,6 +92,28 @@ def test_a_salted_join_is_a_left_join_that_spreads_copies(spark, skewed):
     assert largest_task_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_still_spreads_a_hot_key(spark, skewed, how):
+    names = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3)], "code string, name int")
+    joined = joins.lookup_join(skewed, names, ["code"], how)
+    assert_same_rows(joined, joins.join_null_safe(skewed, names, ["code"], how))
+    assert largest_task_share(joined) < 0.4
+
+
+def test_a_broadcast_is_bounded_by_its_size_in_memory_and_not_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 1_000_000)
+    key, long_text = F.lit(1).cast("long").alias("id"), F.repeat(F.lit("x"), 20_000)
+
+    def is_broadcast(rows) -> bool:
+        with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+            return "Broadcast" in plan_of(spark.range(9).join(scratch.lookup_table(rows), "id"))
+
+    assert is_broadcast(spark.range(1000)) and is_broadcast(spark.range(0))
+    assert not is_broadcast(spark.range(2_000_000).select(key))
+    assert not is_broadcast(spark.range(100).select(key, long_text.alias("text")))
+    assert not is_broadcast(spark.range(100).select(key, F.create_map(key, long_text).alias("m")))
+
+
 def test_clipping_in_passes_equals_clipping_within_a_row(spark):
     random = Random(2)
     groups = {

@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType
 
 from valuesift.functions.numbers import single_bit
+from valuesift.sources.scratch import materialize, measured
 
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 4096
@@ -36,6 +38,36 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most frequent keys, at most ``MAX_HOT_KEYS``, with the ``_salts`` that each needs."""
+    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > ROWS_PER_SALT)
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, salts.alias("_salts"))
+    )
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with a ``_salt``, which is one of its salts for a hot key and otherwise 0."""
+    plain = NumericType | StringType | DateType
+    columns = [field.name for field in rows.schema if isinstance(field.dataType, plain)]
+    # The input partition is part of the salt so that exact copies are dealt out as well.
+    salt = F.pmod(F.hash(*columns, F.spark_partition_id()), F.coalesce("_salts", F.lit(1)))
+    marked = join_null_safe(rows, F.broadcast(hot), keys, "left")
+    return marked.withColumn("_salt", salt).drop("_salts")
+
+
+def _copied(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows once for every ``_salt`` of their key."""
+    salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    marked = join_null_safe(rows, F.broadcast(hot), keys, "left")
+    return marked.withColumn("_salt", F.explode(salts))
+
+
 def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """A left join in which one key may hold much of the right side.
 
@@ -44,24 +76,25 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> Data
     rows are neither copied nor moved any more than in a plain join. Only the list of the most
     frequent keys is broadcast, and a key that is not on it is still joined in full.
     """
-    hot = F.broadcast(
-        right.groupBy(*keys)
-        .count()
-        .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts"))
-    )
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS)).cast("int")
-    # The input partition is part of the salt so that exact copies are dealt out as well.
-    salt = F.pmod(F.hash(*right.columns, F.spark_partition_id()), salts)
-    dealt = right.join(hot, keys, "left").select(
-        *right.columns, salt.alias("_salt"), F.lit(True).alias("_found")
-    )
-    copied = left.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    hot = _hot_keys(right.dropna(subset=keys), keys)
+    dealt = _dealt(right, hot, keys).withColumn("_found", F.lit(True))
     # A frequent key has partners, so a copy without any only met a salt that no row was dealt to.
     is_real = F.col("_found") | F.col("_salts").isNull()
-    joined = copied.join(dealt, [*keys, "_salt"], "left").where(is_real)
+    joined = _copied(left, hot, keys).join(dealt, [*keys, "_salt"], "left").where(is_real)
     return joined.drop("_salt", "_salts", "_found")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join to a table with few rows per key; null equals null.
+
+    The lookup is written and measured. A small one is broadcast, so the rows do not move.
+    Otherwise both sides are shuffled, and the rows of each frequent key are dealt over salts.
+    """
+    stored, is_small = measured(lookup)
+    if is_small:
+        return join_null_safe(rows, F.broadcast(stored), keys, how)
+    hot = materialize(_hot_keys(rows, keys))
+    copied = _copied(stored, hot, keys).drop("_salts").hint("merge")
+    return join_null_safe(_dealt(rows, hot, keys), copied, [*keys, "_salt"], how).drop("_salt")

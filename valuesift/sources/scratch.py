@@ -5,13 +5,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from valuesift.session import WRITE_SETTINGS, scoped_settings
 from valuesift.sources.files import Location, TemporaryFolder
 
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+# The most that a broadcast table may take as rows in memory, however well its files compress.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
 
@@ -47,29 +49,53 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
-def _write_and_read(rows: DataFrame) -> tuple[DataFrame, str]:
+def _write_and_read(rows: DataFrame, compression: str = "snappy") -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"
     with scoped_settings(spark, WRITE_SETTINGS):
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder), folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute the rows once, for several readers or to cut a growing plan.
 
     A written table outlives any executor, lets each reader prune columns, and tells the planner
     its true size.
     """
-    return _write_and_read(rows)[0]
+    return _write_and_read(rows, compression)[0]
+
+
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row: a slot of eight bytes and what it points to."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_in_memory(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_in_memory(element, kind.elementType))
+        return F.coalesce(F.aggregate(sizes, 3 * slot, lambda total, size: total + size), slot)
+    return slot
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize the rows, and tell whether they are few and narrow enough to broadcast."""
+    stored, folder = _write_and_read(rows)
+    if Location(rows.sparkSession, folder).size() > MAX_BROADCAST_BYTES:
+        return stored, False
+    size = stored.coalesce(1).agg(F.sum(_bytes_in_memory(F.struct("*"), stored.schema))).first()[0]
+    return stored, (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize the small side of a join, and broadcast it if it proves to be small.
 
-    Otherwise both sides of the join are shuffled afresh, which is the form in which adaptive
-    execution can split a hot key of the other side.
+    Otherwise both sides of the join are shuffled. Where the other side may have a hot key, use
+    ``joins.lookup_join`` instead.
     """
-    stored, folder = _write_and_read(rows)
-    is_small = Location(rows.sparkSession, folder).size() <= MAX_BROADCAST_BYTES
-    return F.broadcast(stored) if is_small else stored
+    stored, is_small = measured(rows)
+    return F.broadcast(stored) if is_small else stored.hint("merge")
