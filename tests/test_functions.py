@@ -92,6 +92,8 @@ def test_formatting_agrees_with_python(spark, places, grouped):
     values += [step * 0.005 for step in range(2000)]
     values += [2.0**41 + step / 8 for step in range(32)]
     values += [random.uniform(-1, 1) * 10 ** random.randrange(34) for _ in range(3000)]
+    values += [random.uniform(-1, 1) * 10.0**power for power in range(309)]
+    values += [1e18, 1e35, 2.0**114, 1.7976931348623157e308]
     printed = evaluate(spark, format_metric(F.col("x"), places, grouped), "x double", values)
     assert printed == [format(value, f"{',' * grouped}.{places}f") for value in values]
 

@@ -12,34 +12,45 @@ _ENTRY_LAYOUT = "%s %s %s%s\n  PER:%s PBR:%s ROE:%s%% %s:%s%% %s:%s%%"
 
 # Spark prints at most a double's 17 significant digits. From here on more are needed.
 _MANY_DIGITS = 2.0**40
-_LIMB = 2**60
+# Whole numbers are held in limbs of 18 digits, and the largest double fills 18 of them.
+_LIMB_DIGITS = _N_LIMBS = 18
+_LIMB = 10**_LIMB_DIGITS
 
 
-def _exact_decimal(number: Column, places: int) -> Column:
-    """A double of magnitude 2**40 to 2**114 as the decimal nearest to its exact binary value.
+def _all_digits(size: Column) -> Column:
+    """The exact digits of a double from 1e18 up: its mantissa, doubled as often as it takes."""
 
-    It is cut into a high part, a low part and a fraction, each of which converts without loss.
-    """
-    high = (number / float(_LIMB)).try_cast("long").cast("decimal(19,0)") * _LIMB
-    low = (number % float(_LIMB)).try_cast("long") + (number % 1).try_cast("decimal(13,12)")
-    return high.try_cast("decimal(35,0)") + F.bround(low, places)
+    def doubled(limbs: Column, _: Column) -> Column:
+        def with_carry(limb: Column, at: Column) -> Column:
+            return limb * 2 % _LIMB + F.when(F.get(limbs, at + 1) >= _LIMB // 2, 1).otherwise(0)
+
+        return F.transform(limbs, with_carry)
+
+    exponent = F.floor(F.log2(size)) - 55
+    mantissa = (size / F.pow(2.0, exponent)).cast("long")
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _N_LIMBS), mantissa)
+    limbs = F.aggregate(F.sequence(F.lit(1), exponent), start, doubled)
+    padded = F.transform(limbs, lambda limb: F.format_string(f"%0{_LIMB_DIGITS}d", limb))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
 
 
 def format_metric(number: Column, places: int, grouped: bool = False) -> Column:
     """The number with up to two decimals and no exponent; infinity prints as ``inf``.
 
-    The exact binary value decides and halves go to the even digit: 12.25 prints as 12.2, and
-    2.675, which is stored as slightly less, as 2.67. Beyond 2e34 only 17 digits are significant.
+    The exact binary value decides, at any size, and halves go to the even digit: 12.25 prints as
+    12.2, and 2.675, which is stored as slightly less, as 2.67.
     """
-    pattern = F.lit(("#,##0" if grouped else "0") + ("." + "0" * places if places else ""))
+    size, zeros = F.abs(number), "." + "0" * places if places else ""
+    pattern = F.lit(("#,##0" if grouped else "0") + zeros)
+    exact = F.bround(number.cast("long") + (number % 1).cast("decimal(13,12)"), places)
+    digits = _all_digits(size)
+    if grouped:
+        digits = F.regexp_replace(digits, r"\B(?=(\d{3})+$)", ",")
+    huge = F.when(size == math.inf, "inf").otherwise(F.concat(digits, F.lit(zeros)))
     return (
-        F.when(number == math.inf, "inf")
-        .when(number == -math.inf, "-inf")
-        .when(
-            F.abs(number).between(_MANY_DIGITS, 2.0**114),
-            F.call_function("format_number", _exact_decimal(number, places), pattern),
-        )
-        .otherwise(F.call_function("format_number", number, pattern))
+        F.when(size < _MANY_DIGITS, F.call_function("format_number", number, pattern))
+        .when(size < float(_LIMB), F.call_function("format_number", exact, pattern))
+        .when(size <= math.inf, F.concat(F.when(number < 0, "-").otherwise(""), huge))
     )
 
 

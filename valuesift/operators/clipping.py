@@ -4,7 +4,7 @@ What remains of a sector is always its values between two bounds. So the state o
 one summary per sector, and the values themselves are never rewritten.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -19,33 +19,53 @@ from valuesift.operators.sectors import SECTOR
 from valuesift.sources.scratch import lookup_table, materialize
 from valuesift.sources.tables import union_batches
 
+# Squares of values beyond this, or below its inverse, could leave the range of a double. Such
+# values are summarized in another unit, a power of two, by which dividing is exact.
+_EXTREME = 2.0**400
+_LARGE_UNIT = 2.0**600
+
+
+def _in_fitting_unit(largest: Column, summary: Callable[[float], Column]) -> Column:
+    return (
+        F.when(largest > _EXTREME, summary(_LARGE_UNIT))
+        .when(largest < 1 / _EXTREME, summary(1 / _LARGE_UNIT))
+        .otherwise(summary(1.0))
+    )
+
 
 def _summary_of_rows(sigmas: float) -> Column:
     """An aggregate: count, mean and extremes of ``per``, and how far from the mean it may lie."""
-    return F.struct(
-        F.count("*").alias("n"),
-        F.avg("per").alias("mean"),
-        F.min("per").alias("min"),
-        F.max("per").alias("max"),
-        (sigmas * F.stddev_samp("per")).alias("reach"),
-    )
+
+    def summary(unit: float) -> Column:
+        return F.struct(
+            F.count("*").alias("n"),
+            (F.avg(F.col("per") / unit) * unit).alias("mean"),
+            F.min("per").alias("min"),
+            F.max("per").alias("max"),
+            (sigmas * F.stddev_samp(F.col("per") / unit) * unit).alias("reach"),
+        )
+
+    return _in_fitting_unit(F.max("per"), summary)
 
 
 def _summary_of_array(values: Column, sigmas: float) -> Column:
     """``_summary_of_rows`` for values that lie in one array."""
     size = F.size(values).cast("long")
 
-    def around(mean: Column) -> Column:
-        squares = array_sum(F.transform(values, lambda value: (value - mean) * (value - mean)))
-        return F.struct(
-            size.alias("n"),
-            mean.alias("mean"),
-            F.array_min(values).alias("min"),
-            F.array_max(values).alias("max"),
-            (sigmas * F.sqrt(F.try_divide(squares, size - 1))).alias("reach"),
-        )
+    def summary(unit: Column) -> Column:
+        def around(mean: Column) -> Column:
+            squares = array_sum(F.transform(values, lambda value: (value / unit - mean) ** 2))
+            return F.struct(
+                size.alias("n"),
+                (mean * unit).alias("mean"),
+                F.array_min(values).alias("min"),
+                F.array_max(values).alias("max"),
+                (sigmas * F.sqrt(F.try_divide(squares, size - 1)) * unit).alias("reach"),
+            )
+
+        return let(array_sum(F.transform(values, lambda value: value / unit)) / size, around)
 
-    return let(array_sum(values) / size, around)
+    return let(_in_fitting_unit(F.array_max(values), F.lit), summary)
 
 
 def _survives(value: Column, summary: Column) -> Column:
