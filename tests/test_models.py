@@ -167,6 +167,17 @@ def test_exactly_the_planted_unit_errors_are_suspect(spark, market):
     assert 500 < scores.times_usual[planted[0]["seq"]] < 2000
 
 
+def test_a_redelivered_error_and_a_profit_that_is_too_small_are_suspect(spark, market):
+    def report(code, **changed):
+        figures = {"sales": "1000", "op": "100", "eps": "50", "fiscal_quarter": 4}
+        return filing(code, **figures | changed)
+
+    sound = [report(code) for code in "AAAABBBBCCCC"] + [report("C", op="0.1", eps="0.05")]
+    wrong = [report("A", sales="1e6", disc_no=-1) for _ in range(5)] + [report("B", op="0.1")]
+    scores = learning.filing_anomaly_scores(spark, market(disclosures=sound + wrong, listing=[]))
+    assert rows(scores.where("is_suspect"), "seq") == [(row["seq"],) for row in wrong]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_quantile_estimates_are_within_half_a_percent_of_their_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

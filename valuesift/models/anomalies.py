@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuesift.operators.filings import ACTUALS, FORECASTS, parse_measures
-from valuesift.operators.joins import join_null_safe
+from valuesift.operators.joins import lookup_join
 from valuesift.operators.listing import one_per_code
 from valuesift.operators.reshape import stack
-from valuesift.sources.scratch import lookup_table, materialize
+from valuesift.sources.scratch import materialize
 
 # A filing is suspect from this many robust standard deviations on.
 SUSPECT_SCORE = 6.0
@@ -27,33 +27,49 @@ MIN_VALUES = 4
 _STEPS = 100
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 
+# The side of the usual value on which a figure is telling.
+TOO_SMALL, EITHER, TOO_LARGE = -1, 0, 1
+
 
 class Signal(NamedTuple):
     """A figure to judge, and the least spread, in powers of ten, that it is credited with.
 
-    Profits pass through zero, so for them only a value that is too large is telling.
+    Profits pass through zero, so for them only a value that is too large is telling. One that is
+    too small shows against the same filing's earnings, which a true break-even brings down too.
     """
 
     value: str
     min_spread: float
-    may_be_tiny: bool = False
+    telling: int = EITHER
 
 
 OWN_SIGNALS = {
     "sales": Signal("try_divide(sales * 4, quarters)", 0.15),
-    "op": Signal("try_divide(op * 4, quarters)", 0.35, may_be_tiny=True),
-    "eps": Signal("try_divide(eps * 4, quarters)", 0.35, may_be_tiny=True),
+    "op": Signal("try_divide(op * 4, quarters)", 0.35, TOO_LARGE),
+    "eps": Signal("try_divide(eps * 4, quarters)", 0.35, TOO_LARGE),
     "bps": Signal("bps", 0.25),
     "forecast_sales": Signal("forecast_sales", 0.15),
-    "forecast_op": Signal("forecast_op", 0.35, may_be_tiny=True),
+    "forecast_op": Signal("forecast_op", 0.35, TOO_LARGE),
+    "op_to_eps": Signal("try_divide(op, eps)", 0.35, TOO_SMALL),
 }
 SECTOR_SIGNALS = {
     "sales_to_forecast": Signal("try_divide(sales * 4, quarters * forecast_sales)", 0.15),
-    "op_to_sales": Signal("try_divide(op, sales)", 0.3, may_be_tiny=True),
-    "eps_to_bps": Signal("try_divide(eps * 4, quarters * bps)", 0.3, may_be_tiny=True),
+    "op_to_sales": Signal("try_divide(op, sales)", 0.3, TOO_LARGE),
+    "eps_to_bps": Signal("try_divide(eps * 4, quarters * bps)", 0.3, TOO_LARGE),
+    "margin_to_roe": Signal("try_divide(op * quarters * bps, sales * eps * 4)", 0.35, TOO_SMALL),
 }
 
 
+def _once_each(deliveries: DataFrame) -> DataFrame:
+    """The last delivery of each filing, so that repeating an error cannot make it look usual.
+
+    Deliveries without a filing number are the same filing if they have the same date.
+    """
+    filing = "code", "sector_name", "disc_no", F.when(F.isnull("disc_no"), F.col("disc_date"))
+    last = [F.max_by(name, "seq").alias(name) for name in OWN_SIGNALS | SECTOR_SIGNALS]
+    return deliveries.groupBy(*filing).agg(*last)
+
+
 def _baselines(filings: DataFrame, group: str, signals: Mapping[str, Signal]) -> DataFrame:
     """One row per group with ``<signal>_usual``: a struct of the signal's median and spread."""
     histogram = Window.partitionBy(group, "signal")
@@ -71,7 +87,7 @@ def _baselines(filings: DataFrame, group: str, signals: Mapping[str, Signal]) ->
         enough = F.sum(F.when(own, F.col("count"))) >= MIN_VALUES
         return F.when(enough, F.struct(median.alias("median"), spread.alias("spread")))
 
-    return lookup_table(
+    return (
         stack(filings, [group], {name: F.col(name) for name in signals}, "signal")
         .groupBy(group, "signal", "value")
         .count()
@@ -86,7 +102,7 @@ def _worst(signals: Mapping[str, Signal]) -> Column:
     findings = []
     for name, signal in signals.items():
         excess = F.col(name) - F.col(f"{name}_usual.median")
-        telling = F.when(excess < 0, 0).otherwise(excess) if signal.may_be_tiny else F.abs(excess)
+        telling = F.when(excess * signal.telling < 0, 0).otherwise(F.abs(excess))
         finding = F.struct(
             (telling / F.col(f"{name}_usual.spread")).alias("score"),
             F.lit(name).alias("signal"),
@@ -111,16 +127,15 @@ def anomaly_scores(disclosures: DataFrame, listing: DataFrame) -> DataFrame:
     measured = (
         parse_measures(disclosures.where(F.col("code").isNotNull()), ACTUALS + FORECASTS)
         .withColumn("quarters", F.when(quarter.between(1, 4), quarter))
-        .select("seq", "code", "disc_date", *magnitudes)
-    )
-    sectors = lookup_table(one_per_code(listing, "sector_name"))
-    filings = materialize(measured.join(sectors, "code", "left"))
-    with_sector = join_null_safe(
-        filings, _baselines(filings, "sector_name", SECTOR_SIGNALS), ["sector_name"], "left"
+        .select("seq", "disc_no", "code", "disc_date", *magnitudes)
     )
+    sectors = one_per_code(listing, "sector_name")
+    judged = deliveries = materialize(lookup_join(measured, sectors, ["code"], "left"))
+    for group, signals in {"sector_name": SECTOR_SIGNALS, "code": OWN_SIGNALS}.items():
+        usual = _baselines(_once_each(deliveries), group, signals)
+        judged = lookup_join(judged, usual, [group], "left")
     return (
-        with_sector.join(_baselines(filings, "code", OWN_SIGNALS), "code", "left")
-        .withColumns({"own": _worst(OWN_SIGNALS), "sector": _worst(SECTOR_SIGNALS)})
+        judged.withColumns({"own": _worst(OWN_SIGNALS), "sector": _worst(SECTOR_SIGNALS)})
         .withColumn("worst", F.greatest("own", "sector"))
         .select(
             "seq",
