@@ -147,8 +147,9 @@ def _forecasts(disclosures: DataFrame) -> DataFrame:
 def forecast_revisions(disclosures: DataFrame) -> DataFrame:
     """Every filing that raises or cuts a full-year forecast, with the old and the new value."""
     series = ["code", "forecast_year", "measure"]
+    keys = disclosures.select("code", "forecast_year").dropna()
     return (
-        with_previous(_forecasts(disclosures), series, FILING_ORDER, "value")
+        with_previous(_forecasts(disclosures), series, FILING_ORDER, "value", keys)
         .where(F.col("value") != F.col("previous"))
         .select(
             "seq",
@@ -204,8 +205,9 @@ def restated_figures(disclosures: DataFrame) -> DataFrame:
     """The figures whose last reported value differs from the first, and how often they changed."""
     figure, order = [*QUARTER, "measure"], F.struct(*FILING_ORDER)
     reported = _numbers(quarterly_filings(disclosures), QUARTER, ACTUALS)
+    keys = disclosures.select(*QUARTER).dropna()
     return (
-        with_previous(reported, figure, FILING_ORDER, "value")
+        with_previous(reported, figure, FILING_ORDER, "value", keys)
         .groupBy(*figure)
         .agg(
             F.min_by("value", order).alias("original_value"),

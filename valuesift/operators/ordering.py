@@ -103,10 +103,18 @@ def with_ranks(rows: DataFrame, group: Sequence[str], values: Mapping[str, Colum
 
 
 def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``previous``: the value of the row directly before in the group, null for the first."""
-    if not _has_large_group(rows, group):
+    """Add ``previous``: the value of the row directly before in the group, null for the first.
+
+    If the rows are costly, their groups are sized by ``keys``, whose own groups are no smaller.
+    """
+    keys = rows.select(*group) if keys is None else keys
+    if not _has_large_group(keys, keys.columns):
         in_order = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumn("previous", F.lag(value).over(in_order))
     sliced = _slices(rows, [*group, *order])
