@@ -160,21 +160,17 @@ def _pseudo_labels(
 ) -> pa.Table:
     """Score all unlabelled documents, and draw evenly from each ``teacher``'s sure verdicts.
 
-    A verdict is not passed on where the other view is sure of the opposite.
+    Where the views contradict each other, only the surer one teaches.
     """
-    scores = model.scores()
-    verdicts = (
-        F.struct(F.lit(teacher).alias("teacher"), scores[teacher].alias("chance"))
-        for teacher in VIEWS
-    )
-    chances = [scores[view] for view in VIEWS]
-    is_disputed = (F.least(*chances) <= 1 - confidence) & (F.greatest(*chances) >= confidence)
-    undisputed = F.when(~is_disputed, F.array(*verdicts))
+    chance, scores = F.col("chance"), F.col("scores")
+    verdicts = (F.struct(F.lit(v).alias("teacher"), scores[v].alias("chance")) for v in VIEWS)
+    prevails = (chance > 0.5) == (sum(scores[view] for view in VIEWS) > 1)
     sure = (
-        unlabelled.select("doc_id", *VIEWS, F.inline(undisputed))
-        .where(F.greatest("chance", 1 - F.col("chance")) >= confidence)
+        unlabelled.withColumn("scores", model.scores())
+        .select("*", F.inline(F.array(*verdicts)))
+        .where((F.greatest(chance, 1 - chance) >= confidence) & prevails)
         .withColumn("draw", F.xxhash64(F.lit(seed), "teacher", "doc_id", "content"))
-        .select("draw", (F.col("chance") > 0.5).alias("good"), *VIEWS, "teacher")
+        .select("draw", (chance > 0.5).alias("good"), *VIEWS, "teacher")
     )
     verdict = F.concat_ws(" ", "teacher", "good")
     drawn = in_sample(verdict, F.col("draw"), class_sizes(sure, verdict), max_rows)
@@ -200,7 +196,9 @@ def co_train(
     verdicts = verdicts.agg(F.min(F.col("quality").cast("boolean")).alias("good"))
     views = lookup_join(views, verdicts, ["doc_id"], "left")
     labelled = views.where(F.isnotnull("good")).withColumn("draw", F.xxhash64("doc_id"))
-    drawn = in_sample(F.lit(True), F.col("draw"), {True: labelled.count()}, max_examples)
+    # Calibration needs the true shares of the labels, so all rows are drawn as one class.
+    one_class = F.lit("all")
+    drawn = in_sample(one_class, F.col("draw"), class_sizes(labelled, one_class), max_examples)
     sample = collect_sample(labelled.where(drawn).select("draw", "good", *VIEWS), max_examples)
     sample = sample.sort_by("good")
     calibrates = np.arange(1, len(sample) + 1) % CALIBRATION_EVERY == 0
