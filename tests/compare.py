@@ -14,6 +14,7 @@ from valuesift.sources.tables import INPUTS
 # Sums and products, whose last bits depend on the order of their terms. All else must be equal.
 ACCUMULATED = (
     "adj_close",
+    "beta",
     "delay_drift",
     "fair_pbr",
     "intercept",
@@ -24,6 +25,7 @@ ACCUMULATED = (
     "_return",
     "slope",
     "to_peak",
+    "volatility",
     "_wealth",
 )
 

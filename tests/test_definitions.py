@@ -17,6 +17,8 @@ ESTIMATED = {
     "outperformance_model",
     "similar_companies",
 }
+# The importer reads folders of deliveries and not a market.
+DEFINED = [name for name in JOBS if name not in ESTIMATED and name != "import_deliveries"]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,7 @@ def results(spark, request, scalable):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in ESTIMATED])
+@pytest.mark.parametrize("name", DEFINED)
 def test_job_returns_its_defined_rows(request, results, name, tables):
     data_dir = request.getfixturevalue(tables)
     expected = defined_rows(name, data_dir)

@@ -4,6 +4,7 @@ The size limits are lowered here so that small tables count as large.
 """
 
 from collections import Counter
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -11,10 +12,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined_rows, plan_of
+from tests.tables import ANCHOR, bar, run, two_years
 from valuesift.catalog import JOBS
-from valuesift.operators import calendar, clipping, joins, ordering
+from valuesift.operators import calendar, clipping, history, joins, ordering
 from valuesift.session import scoped_settings
 from valuesift.sources import scratch
+from valuesift.streaming import screens
 
 
 @pytest.fixture(autouse=True)
@@ -132,6 +135,42 @@ def test_clipping_in_passes_equals_clipping_within_a_row(spark):
     assert_same_rows(clipping.clipped_per(metrics, max_gathered=0), gathered)
 
 
+@pytest.mark.parametrize("max_gathered", [0, 100])
+def test_outliers_are_clipped_where_their_squares_leave_a_doubles_range(spark, max_gathered):
+    usual = [10.0 + step % 5 for step in range(50)]
+    groups = {"huge": [*usual, 1e200, 1.7e308], "tiny": [per * 1e-250 for per in (*usual, 1e9)]}
+    metrics = spark.createDataFrame(
+        [(None, sector, per) for sector, values in groups.items() for per in values],
+        "run_date date, sector_name string, per double",
+    )
+    huge, tiny = sorted(row[1:] for row in clipping.clipped_per(metrics, 3, max_gathered).collect())
+    assert huge == ("huge", 52, 2, 50, pytest.approx(12), 14)
+    assert tiny[:5] == ("tiny", 51, 1, 50, pytest.approx(12e-250, rel=1e-12, abs=0))
+
+
+@pytest.mark.parametrize(
+    ("module", "name"), [(history, "screen_history"), (screens, "stream_price_alerts")]
+)
+def test_a_watched_code_with_most_bars_is_spread_out(spark, market, monkeypatch, module, name):
+    shares = []
+
+    def watched_join(*arguments):
+        shares.append(largest_task_share(joins.lookup_join(*arguments)))
+        return joins.lookup_join(*arguments)
+
+    monkeypatch.setattr(module, "lookup_join", watched_join)
+    days = [ANCHOR, ANCHOR + timedelta(1)]
+    resent = [bar("hot", day, str(price)) for day in days for price in range(900, 1100)]
+    data_dir = market(
+        disclosures=two_years("hot") + two_years("calm"),
+        daily_bars=[*resent, bar("calm")],
+        listing=[{"code": "hot", "issuer_name": "Hot"}],
+        run_schedule=[run()],
+    )
+    assert_same_rows(JOBS[name](spark, data_dir), defined_rows(name, data_dir))
+    assert shares and max(shares) < 0.3
+
+
 @pytest.mark.parametrize(
     "name",
     [

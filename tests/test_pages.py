@@ -3,7 +3,7 @@
 import json
 from datetime import date
 
-from tests.tables import landed_run, list_page, page, rows
+from tests.tables import NOW, YEAR_AGO, filing, landed_run, list_page, page, rows
 from valuesift.plans import landing
 
 MORE = {"data": [{"Code": "A"}], "pagination_key": "k"}
@@ -46,6 +46,7 @@ def test_an_error_status_or_a_timeout_fails_whatever_the_body(spark, market):
 def test_only_one_strictly_valid_object_is_accepted(spark, market):
     invalid = [None, "", " ", "null", "[]", "[{}]", '"{}"', "7", "{} x", "{}{}", "{},{}", "{}]"]
     invalid += ["{'a':[]}", "{a:[]}", '{"a":[1,]}', '{"a":NaN}', '{"a":01}', '{"a":[]/**/}']
+    invalid += ["{1.5:[]}", '{"a":01.5}', '{"a":1.}', '{"a":1.5.5}', '{"a":-}', '{"a":1.5 2.5}']
     invalid += ['{"a":"line\nfeed"}', '{"a":["\\q"]}', '{"a":[{"b":1}', '{"a":"']
     valid = ["{}", ' \n{"a":[]}\r\n', '{"a":[{"b":1,"b":2}]}', '{"":[],"a.b[0]":1e999}']
     outcomes = _outcomes(spark, market, [page(body) for body in invalid + valid])
@@ -53,8 +54,8 @@ def test_only_one_strictly_valid_object_is_accepted(spark, market):
 
 
 def test_only_an_empty_continuation_value_ends_a_request(spark, market):
-    empty = [None, False, 0, 0.0, "", [], {}]
-    filled = ["k", "0", "false", "null", "[]", "{}", " ", True, 7, [0]]
+    empty = [None, False, 0, 0.0, -0.0, "", [], {}]
+    filled = ["k", "0", "false", "null", "[]", "{}", " ", True, 7, 0.5, "0.0", [0]]
     pages = [page({"data": [], "pagination_key": key}) for key in empty + filled]
     expected = ["complete"] * len(empty) + ["missing_page"] * len(filled)
     assert _outcomes(spark, market, pages) == expected
@@ -80,6 +81,45 @@ def test_records_keep_their_position_and_their_whole_value(spark, market):
     assert [json.loads(record) for _, _, record in found] == [payload[at] for at, _, _ in found]
 
 
+def test_very_long_strings_and_numbers_do_not_fail_a_request(spark, market):
+    record = '{"Code":"A","Sales":1%s,"Remarks":"%s"}' % ("0" * 1100, "x" * 21_000_000)
+    data_dir = market(landed_pages=[page('{"data":[%s]}' % record)])
+    loaded = landing.ingest_disclosure_pages(spark, data_dir)
+    assert rows(loaded, "code", "sales") == [("A", float("inf"))]
+
+
+def test_numbers_stay_as_they_were_written(spark, market):
+    record = '{"Code":13E1,"X":1e999,"Y":0.12345678901234567890123,"Z":[-0,"1.50",1.50]}'
+    data_dir = market(landed_pages=[page('{"data":[%s]}' % record)])
+    assert rows(landing.page_records(spark, data_dir), "code", "record") == [("13E1", record)]
+    drift = landing.page_field_drift(spark, data_dir)
+    assert rows(drift, "field", "n_number") == [("Code", 1), ("X", 1), ("Y", 1), ("Z", 0)]
+
+
+def test_list_records_multiply_matches_only_if_they_have_names(spark, market):
+    lists = {1: [{"Code": "A"}] * 2, 2: [{"Code": "A", "Name": "Alpha"}] * 2, 3: [{"Name": "?"}]}
+    pages = [landed for feed_id in lists for landed in landed_run(feed_id)[:-1]]
+    pages += [list_page(records, feed_id=feed_id) for feed_id, records in lists.items()]
+    matches = landing.screen_from_pages(spark, market(landed_pages=pages))
+    assert rows(matches, "feed_id", "company_name") == [(1, ""), *[(2, "Alpha")] * 2, (3, None)]
+
+
+def test_versions_are_reconciled_by_their_numbers(spark, market, tmp_path):
+    fetched = [{"Code": "A", "Sales": -0.0}, {"Code": "A", "Sales": "0"}, {"Code": "B", "OP": 1}]
+    pages = [page([*fetched, {"Code": "C"}, {}]), page([{"Code": "D"}], YEAR_AGO, status=500)]
+    tabled = [filing("A", sales=" 0e3"), filing("B", op="1"), filing("B", op="2"), filing(None)]
+    tabled += [filing("D", YEAR_AGO), filing("never asked for", date(2020, 1, 1))]
+    data_dir = market(landed_pages=pages, disclosures=tabled)
+    assert rows(landing.reconcile_landed_filings(spark, data_dir, tmp_path)) == [
+        (YEAR_AGO, "D", 0, 0, 1, "only_table"),
+        (NOW, "A", 1, 0, 0, "same"),
+        (NOW, "B", 1, 0, 1, "different"),
+        (NOW, "C", 0, 1, 0, "only_pages"),
+    ]
+    stored = spark.read.parquet(str(tmp_path / landing.ONE_SIDED_VERSIONS.name))
+    assert rows(stored, "code", "op") == [("B", 2), ("C", None), ("D", None)]
+
+
 def test_field_types_are_told_apart_from_text_that_looks_like_them(spark, market):
     values = [None, "5", "", "true", "[]", 5, -0.5, True, [], {}]
     pages = [page([{"X": value} for value in values]), page([{}], run_date=date(2024, 8, 15))]

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import plan_of
+from valuesift.operators.calendar import RunCalendar
+from valuesift.operators.history import metric_history
 from valuesift.plans import daily, landing, prices, research
 from valuesift.sources.tables import Market
 
@@ -45,3 +47,43 @@ def test_judging_requests_parses_a_body_once_and_shuffles_none(spark, sample_dir
     plan = plan_of(landing.request_outcomes(spark, sample_dir))
     assert plan.count("from_json(ArrayType(MapType") == 1
     assert not re.search(r"Exchange\nInput.*(body|members)", plan)
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all tables that are written during a test."""
+    frame, plans = type(spark.range(0)), []
+    writer_of = frame.write.fget
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(recording))
+    return plans
+
+
+def test_screening_pages_opens_each_body_once_and_sorts_none(spark, odd_dir, written_plans):
+    landing.screen_from_pages(spark, odd_dir)
+    plans = "".join(written_plans)
+    assert plans.count("from_json(ArrayType(MapType") == 1
+    assert not re.search(r"Sort\w*\nInput.*(body|payload)#", plans)
+
+
+def test_the_backtest_reads_no_bars_outside_its_dates(spark, sample_dir):
+    plan = plan_of(research.screen_backtest(spark, sample_dir))
+    filters = re.findall(r"daily_bars.parquet\]\nPushedFilters: (.*)", plan)
+    assert filters and all(re.search(r"(In|GreaterThanOrEqual)\(bar_date", f) for f in filters)
+
+
+def test_two_distant_runs_skip_the_months_between_them(spark, sample_dir):
+    market = Market(spark, sample_dir)
+    runs = market.schedule.where("run_date in ('2024-02-14', '2024-11-14')")
+    plan = plan_of(metric_history(market.disclosures, market.bars, RunCalendar(runs)))
+    assert "In(bar_date, [2023-11-16,2024-08-16])" in plan
+    assert "LessThanOrEqual(disc_date,2023-11-15)" in plan
+    assert "GreaterThanOrEqual(disc_date,2024-07-17)" in plan
+
+
+def test_a_screen_without_hot_keys_scans_each_table_once(spark, sample_dir):
+    assert plan_of(daily.value_growth_screen(spark, sample_dir)).count("Location: ") == 3

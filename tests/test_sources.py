@@ -11,11 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.tables import bar, rows, two_years
-from valuesift import ConcurrentCommitError, SchemaError
-from valuesift.plans import daily
+from valuesift import BrokenFileError, ConcurrentCommitError, SchemaError
+from valuesift.plans import daily, maintenance
+from valuesift.sources.files import Location
 from valuesift.sources.scratch import materialize
 from valuesift.sources.store import Store, Table, Transaction
 from valuesift.sources.tables import Market, union_batches
+from valuesift.streaming.filings import stream_new_filings
+from valuesift.warehouse import imports
 
 MONDAY, TUESDAY = date(2024, 8, 12), date(2024, 8, 13)
 NOTES = Table("notes", "day date, note string", partition="day")
@@ -54,14 +57,77 @@ def test_tables_as_json_lines_and_as_partitioned_orc(spark, market, tmp_path):
     assert rows(matches, "code", "sales_growth") == [("007", 20)]
 
 
+def write_lines(path: Path, *records: dict | str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    lines = [line if isinstance(line, str) else json.dumps(line, default=str) for line in records]
+    path.write_text("\n".join(lines))
+
+
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_files_with_different_columns_are_aligned_in_either_order(spark, market, names):
+    data_dir = market(daily_bars=[bar("A")])
+    batches = {
+        "listing": [{"code": "B"}, {"code": "A", "issuer_name": "Alpha", "sector_name": "Tools"}],
+        "disclosures": two_years("A"),
+    }
+    for table, records in batches.items():
+        Path(data_dir, f"{table}.parquet").mkdir()
+        for name, record in zip(names, records):
+            pq.write_table(pa.Table.from_pylist([record]), f"{data_dir}/{table}.parquet/{name}")
+    assert rows(daily.value_growth_screen(spark, data_dir), "company_name") == [("Alpha",)]
+    assert rows(daily.company_metrics(spark, data_dir), "sector_name") == [("Tools",)]
+
+
+def test_json_in_the_feeds_own_fields_beside_parquet(spark, market):
+    prior, current = two_years("A")
+    data_dir = market(disclosures=[prior], daily_bars=[bar("A")])
+    write_lines(Path(data_dir, "disclosures.json"), {"Code": current.pop("code"), **current})
+    listed = {"Code": "A", "NameEnglish": "ALPHA", "ShortName": "Alpha", "BoardName": "Prime"}
+    write_lines(Path(data_dir, "listing.json"), {"code": "B"}, " ", listed)
+    assert rows(daily.value_growth_screen(spark, data_dir), "company_name") == [("Alpha",)]
+    assert rows(stream_new_filings(spark, data_dir), "code") == [("A",)] * 2
+
+
+def test_json_without_a_required_field_or_with_a_broken_line_is_refused(spark, market):
+    data_dir, filings = market(daily_bars=[bar("A")], listing=[]), two_years("A")
+    # The second line is corrupted on purpose.
+    write_lines(Path(data_dir, "disclosures.json"), filings[1], '{"seq": 1} trailing')
+    with pytest.raises(BrokenFileError, match="disclosures.json"):
+        daily.value_growth_screen(spark, data_dir)
+    del filings[1]["eps"]
+    write_lines(Path(data_dir, "disclosures.json"), *filings)
+    with pytest.raises(SchemaError, match="columns eps$"):
+        daily.value_growth_screen(spark, data_dir)
+
+
+def test_a_refused_delivery_stores_nothing_and_does_not_stop_the_others(spark, tmp_path):
+    prior, current = two_years("A", sales=1.2e3, eps="x")
+    filings = {"cut": [prior, '{"seq": 1, "co'], "short": [prior], "whole": [prior, current]}
+    for name, records in filings.items():
+        write_lines(tmp_path / "in" / name / "disclosures.json", *records)
+        names = [{"Code": "A", "CoName": name} for name in ("b", None, "B")]
+        write_lines(tmp_path / "in" / name / "listing.json", *names)
+    result = maintenance.import_deliveries(spark, tmp_path / "in", tmp_path / "out")
+    assert rows(result, "delivery", "status", "sales", "eps", "company_name") == [
+        ("cut", "bad_json", None, None, None),
+        ("short", "missing_column", None, None, None),
+        ("whole", "ok", 1000, None, "B"),
+        ("whole", "ok", 1200, None, "B"),
+    ]
+    assert [path.name for path in (tmp_path / "out" / "deliveries").iterdir()] == ["whole"]
+    details = dict(rows(Store(spark, tmp_path / "out").read(imports.IMPORTS), "delivery", "detail"))
+    assert "cut/disclosures.json" in details["cut"] and details["short"].endswith("eps, bps")
+
+
 def test_batches_are_aligned_by_name_and_keep_repeats(spark):
     first, second = spark.sql("select 1 as a, 'x' as b"), spark.sql("select 2 as c, 3 as a")
     assert rows(union_batches([first, second, first])) == [(1, "x", None)] * 2 + [(3, None, 2)]
 
 
-def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
+def test_intermediate_tables_lie_in_the_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: str(tmp_path))
     files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", str(tmp_path))
     assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
@@ -78,22 +144,50 @@ def test_replacing_touches_only_the_named_partitions_and_can_empty_them(spark):
     assert rows(store.read(NOTES)) == []
     with store.transaction() as changes:
         changes.append(NOTES, notes(spark, (MONDAY, "a"), (TUESDAY, "b"), (None, "c")))
-    before = store.snapshot()
+    before = store.read(NOTES, [TUESDAY]).inputFiles()
     with store.transaction() as changes:
         changes.replace(NOTES, notes(spark, (None, "d")), [MONDAY, None])
     assert rows(store.read(NOTES)) == [(None, "d"), (TUESDAY, "b")]
-    assert store.snapshot().folders(NOTES, [TUESDAY]) == before.folders(NOTES, [TUESDAY])
-    assert rows(before.read(NOTES), "note") == [("a",), ("b",), ("c",)]
+    assert store.read(NOTES, [TUESDAY]).inputFiles() == before
+    assert rows(spark.read.parquet(f"{store.root}/notes"), "note") == [("b",), ("d",)]
+    replaced = spark.read.parquet(f"{store.root}/_versions/00000001/notes")
+    assert rows(replaced, "note") == [("a",), ("c",)]
 
 
-def test_a_partition_can_be_rewritten_from_itself_to_merge_its_files(spark):
-    store = Store(spark)
+@pytest.mark.parametrize("n_renames", range(1, 6))
+def test_a_stop_among_the_renames_of_a_commit_is_made_good(spark, monkeypatch, n_renames):
+    store, rename, done = Store(spark), Location.rename, []
+
+    def stop_after_some(source, target):
+        if len(done) == n_renames:
+            raise InterruptedError
+        done.append(target)
+        return rename(source, target)
+
+    def write(note):
+        with store.transaction() as changes:
+            changes.replace(NOTES, notes(spark, (MONDAY, note)), [MONDAY])
+            changes.append(NOTES, notes(spark, (TUESDAY, note)))
+            changes.replace(TOTALS, spark.range(len(note)))
+
+    write("a")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "rename", stop_after_some)
+        write("bb")
+    reopened = Store(spark, store.root)
+    assert rows(reopened.read(NOTES)) == [(MONDAY, "bb"), (TUESDAY, "a"), (TUESDAY, "bb")]
+    assert rows(reopened.read(TOTALS)) == [(0,), (1,)]
+
+
+def test_commits_do_not_grow_with_appends_and_a_partitions_files_can_be_merged(spark, tmp_path):
+    store = Store(spark, tmp_path)
     for note in "abcde":
         with store.transaction() as changes:
             changes.append(NOTES, notes(spark, (MONDAY, note)))
+    assert len({path.stat().st_size for path in tmp_path.glob("_commits/*.json")}) == 1
     with store.transaction() as changes:
         changes.replace(NOTES, changes.read(NOTES, [MONDAY]), [MONDAY])
-    assert store.snapshot().commit_no == 6
+    assert store.commit_no == 6
     assert (len(store.read(NOTES).inputFiles()), store.read(NOTES).count()) == (1, 5)
 
 
@@ -110,7 +204,7 @@ def test_a_failure_in_any_write_leaves_every_table_as_it_was(spark):
 
 def test_the_second_of_two_writers_is_refused(spark):
     store = Store(spark)
-    first, second = Transaction(spark, store.root), Transaction(spark, store.root)
+    first, second = Transaction(store), Transaction(store)
     first.append(TOTALS, spark.range(1))
     second.append(TOTALS, spark.range(5))
     first.commit()

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_same_rows, defined_rows
 from tests.odd_market import odd_tables
 from tests.tables import NOW, bar, filing, page, rows, two_years, write_tables
+from valuesift import ChangedSettingsError, Thresholds
 from valuesift.catalog import JOBS
 from valuesift.sources.store import Store, Transaction
 from valuesift.streaming.filings import NEW_FILINGS, stream_latest_values, stream_new_filings
@@ -19,6 +20,10 @@ from valuesift.streaming.runner import Pace
 from valuesift.streaming.screens import stream_price_alerts, stream_screen
 
 
+def applied_batches(tables: Store | Transaction) -> list[int]:
+    return [note["batch"] for note in tables.notes.values() if "batch" in note]
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_shuffled_batches_with_a_stop_on_each_side_of_a_commit(
     spark, odd_dir, tmp_path, monkeypatch, name
@@ -34,7 +39,7 @@ def test_shuffled_batches_with_a_stop_on_each_side_of_a_commit(
         return JOBS[name](spark, str(tmp_path), pace=Pace(files_per_batch=1), output=store.root)
 
     def stop_before(changes):
-        if 1 in changes.batches.values():
+        if applied_batches(changes) == [1]:
             raise InterruptedError
         commit(changes)
 
@@ -48,7 +53,7 @@ def test_shuffled_batches_with_a_stop_on_each_side_of_a_commit(
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 start()
     assert_same_rows(start(), defined_rows(name, odd_dir))
-    assert list(store.snapshot().batches.values()) == [2]
+    assert applied_batches(store) == [2]
 
 
 def test_matches_are_added_changed_and_withdrawn(spark, tmp_path):
@@ -88,6 +93,26 @@ def test_the_watch_list_stays_fixed_across_restarts(spark, tmp_path):
     assert rows(alerts, "code", "bar_date") == [("A", monday), ("A", tuesday)]
 
 
+@pytest.mark.parametrize("job", [stream_screen, stream_price_alerts])
+def test_a_restart_with_other_settings_is_refused(spark, market, tmp_path, job):
+    data_dir = market(disclosures=two_years("A"), daily_bars=[bar("A")])
+    job(spark, data_dir, output=tmp_path)
+    job(spark, data_dir, thresholds=Thresholds(per_max=20), output=tmp_path)
+    for changed in ({"run_date": date(2024, 8, 15)}, {"thresholds": Thresholds(per_max=1)}):
+        with pytest.raises(ChangedSettingsError):
+            job(spark, data_dir, output=tmp_path, **changed)
+
+
+@pytest.mark.parametrize("job", [stream_screen, stream_latest_values])
+def test_a_batch_of_one_company_rewrites_one_bucket(spark, market, tmp_path, job):
+    filings = [row for code in "ABCDEFGH" for row in two_years(code)]
+    data_dir = market(disclosures=filings, daily_bars=[bar(code) for code in "ABCDEFGH"])
+    job(spark, data_dir, output=tmp_path)
+    write_tables(data_dir, disclosures=[filing("A", eps="101")])
+    assert job(spark, data_dir, output=tmp_path).count() == 8
+    assert len({path.name for path in tmp_path.glob("_versions/*/*/bucket=*")}) == 1
+
+
 def test_streams_that_take_turns_on_a_store_keep_their_own_progress(spark, market):
     store, data_dir = Store(spark), market(disclosures=[filing("A")])
     assert stream_new_filings(spark, data_dir, output=store.root).count() == 1
@@ -97,7 +122,7 @@ def test_streams_that_take_turns_on_a_store_keep_their_own_progress(spark, marke
 def test_a_checkpoint_that_is_behind_its_store_is_refused(spark, market):
     store = Store(spark)
     with store.transaction() as changes:
-        changes.batches[NEW_FILINGS.name] = 5
+        changes.notes[NEW_FILINGS.name] = {"batch": 5}
     with pytest.raises(StreamingQueryException, match="older than its store"):
         stream_new_filings(spark, market(disclosures=[filing("A")]), output=store.root)
 
@@ -107,7 +132,7 @@ def test_with_an_interval_a_stream_follows_new_files_until_stopped(spark, tmp_pa
 
     def wait_for_batch(batch_id):
         deadline = time.monotonic() + 120
-        while store.snapshot().batches.get(NEW_FILINGS.name, -1) < batch_id:
+        while applied_batches(store) < [batch_id]:
             assert time.monotonic() < deadline
             time.sleep(0.1)
 
@@ -121,4 +146,4 @@ def test_with_an_interval_a_stream_follows_new_files_until_stopped(spark, tmp_pa
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert rows(store.read(NEW_FILINGS), "code") == [("A",), ("B",)]
+    assert rows(Store(spark, store.root).read(NEW_FILINGS), "code") == [("A",), ("B",)]

@@ -1,7 +1,6 @@
 """Loads give the same tables whatever their order, and can be stopped and repeated."""
 
 from datetime import date, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +18,9 @@ from tests.tables import (
     run,
     two_years,
     utc,
+    write_tables,
 )
-from valuesift import MissingInputError, Thresholds
+from valuesift import DigestLabels, MissingInputError, Thresholds
 from valuesift.operators.matches import near_misses
 from valuesift.plans import daily, landing, maintenance, schedule
 from valuesift.sources.store import Store, Transaction
@@ -90,7 +90,7 @@ def test_merging_bars_rewrites_only_their_days(spark, market):
 
     def merge(*bars):
         deliveries.merge_bars(store, Market(spark, market(daily_bars=list(bars))).bars)
-        return store.snapshot().folders(deliveries.BARS, [NOW])
+        return store.read(deliveries.BARS, [NOW]).inputFiles()
 
     assert merge(bar("A", NOW), bar("A"), codeless, codeless) == merge(bar("A", c="7"), codeless)
     assert rows(store.read(deliveries.BARS), "price") == [(7,), (1500,)]
@@ -108,15 +108,20 @@ def one_match(market):
     )
 
 
-def test_a_message_is_one_text_file_and_a_failed_run_publishes_nothing(spark, one_match):
-    store = Store(spark)
-    body = daily.screen_digest(spark, one_match, output=store.root).first().body
+def test_published_output_is_an_ordinary_table_that_only_a_sound_rerun_replaces(
+    spark, one_match, tmp_path
+):
+    def published() -> tuple[list, list]:
+        texts = [path.read_text("utf-8") for path in tmp_path.glob("digests/**/*.txt")]
+        return rows(spark.read.parquet(str(tmp_path / "matches")), "run_date", "code"), texts
+
+    for _ in range(2):
+        body = daily.screen_digest(spark, one_match, output=tmp_path).first().body
     with pytest.raises(MissingInputError):
-        daily.screen_digest(spark, one_match, date(2020, 1, 1), output=store.root)
-    (folder,) = store.snapshot().folders(publishing.DIGESTS)
-    assert [path.read_text("utf-8") for path in Path(folder).glob("*.txt")] == [body + "\n"]
-    daily.screen_digest(spark, one_match, thresholds=Thresholds(per_max=0), output=store.root)
-    assert store.read(publishing.MATCHES).isEmpty()
+        daily.screen_digest(spark, one_match, date(2020, 1, 1), output=tmp_path)
+    assert published() == ([(RUN_DATE, "A")], [body + "\n"])
+    daily.screen_digest(spark, one_match, thresholds=Thresholds(per_max=0), output=tmp_path)
+    assert published() == ([], [DigestLabels().no_matches + "\n"])
 
 
 def test_a_backfill_reports_the_dates_that_lack_inputs(spark, one_match):
@@ -136,7 +141,7 @@ def test_a_stop_between_writing_and_committing_loses_and_repeats_nothing(
     store, commit = Store(spark), Transaction.commit
 
     def stop_at_second(changes):
-        if changes.commit_no == 1:
+        if changes.commit_no == 2:
             raise InterruptedError
         commit(changes)
 
@@ -150,23 +155,43 @@ def test_a_stop_between_writing_and_committing_loses_and_repeats_nothing(
         *[("ok", 1, 2)] * 2,
     ]
     assert store.read(publishing.DIGESTS).count() == store.read(publishing.MATCHES).count() == 4
-    assert store.snapshot().commit_no == 2
+    assert store.commit_no == 2
 
 
-def test_a_refresh_rewrites_only_the_dates_that_new_rows_affect(spark, market):
-    store, next_day, late = Store(spark), date(2024, 5, 17), {"received_at": utc(2024, 9, 1)}
+def test_a_refresh_rewrites_only_the_dates_that_new_rows_affect(spark, market, tmp_path):
+    next_day, late = date(2024, 5, 17), {"received_at": utc(2024, 9, 1)}
     data_dir = market(
         disclosures=[row for code in "ABCD" for row in two_years(code)],
         daily_bars=[bar(code) for code in "ABC"]
         + [bar(code, next_day, c, **late) for code, c in zip("ABD", ("1500", "1400", "1500"))],
         run_schedule=[run(), run(RUN_DATE + timedelta(1))],
     )
-    changes = maintenance.refresh_screen_history(spark, data_dir, output=store.root)
+    changes = maintenance.refresh_screen_history(spark, data_dir, output=tmp_path)
     assert [change for *_, change in rows(changes, "run_date", "code", "change")] == (
         ["same"] * 4 + ["updated", "removed", "added"]
     )
-    versions = [Path(path).parent.name for path in store.snapshot().folders(match_history.HISTORY)]
-    assert [name.split("-")[0] for name in versions] == ["version=00000001", "version=00000002"]
+    rewritten = tmp_path.glob(f"_versions/*/{match_history.HISTORY.name}/*")
+    assert [path.name for path in rewritten] == ["run_date=2024-08-15"]
+
+
+def test_a_history_remembers_how_far_it_has_read_and_under_which_settings(spark, market, tmp_path):
+    next_day, history = date(2024, 5, 17), match_history.HISTORY
+    data_dir = market(
+        disclosures=two_years("A"),
+        daily_bars=[bar("A", received_at=utc(2024, 9, 1)), bar("A", next_day)],
+        run_schedule=[run(), run(RUN_DATE + timedelta(1))],
+    )
+
+    def refresh(**settings) -> tuple[list, list]:
+        changes = maintenance.refresh_screen_history(spark, data_dir, output=tmp_path, **settings)
+        first_day = Store(spark, tmp_path).read(history, [RUN_DATE]).inputFiles()
+        return [change for _, change in rows(changes, "run_date", "change")], first_day
+
+    changes, files = refresh()
+    assert changes == ["added", "same"]
+    write_tables(data_dir, daily_bars=[bar("A", next_day, "9000", received_at=utc(2024, 9, 2))])
+    assert refresh(built_at=utc(2025, 1, 1)) == (["same", "removed"], files)
+    assert refresh(thresholds=Thresholds(per_max=1)) == (["removed"], [])
 
 
 def test_a_refresh_takes_in_run_dates_that_joined_the_schedule(spark, market):

@@ -1,9 +1,17 @@
 """Screen an equity market for cheap, profitable, growing companies with Apache Spark."""
 
 from valuesift.config import DigestLabels, Periods, Thresholds
-from valuesift.errors import ConcurrentCommitError, MissingInputError, SchemaError
+from valuesift.errors import (
+    BrokenFileError,
+    ChangedSettingsError,
+    ConcurrentCommitError,
+    MissingInputError,
+    SchemaError,
+)
 
 __all__ = [
+    "BrokenFileError",
+    "ChangedSettingsError",
     "ConcurrentCommitError",
     "DigestLabels",
     "MissingInputError",

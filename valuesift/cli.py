@@ -11,7 +11,7 @@ from datetime import date, datetime, timezone
 
 from valuesift.catalog import JOBS
 from valuesift.config import Thresholds
-from valuesift.errors import MissingInputError, SchemaError
+from valuesift.errors import ChangedSettingsError, MissingInputError, SchemaError
 from valuesift.session import build_session
 
 
@@ -96,7 +96,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("valuesift").setLevel(logging.INFO)
     try:
         result = job(build_session(), options.data_dir, **arguments)
-    except (MissingInputError, SchemaError) as error:
+    except (ChangedSettingsError, MissingInputError, SchemaError) as error:
         print(f"{options.job} failed: {error}", file=sys.stderr)
         return 1
     if options.save:

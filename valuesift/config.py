@@ -26,6 +26,12 @@ class Thresholds:
     sales_growth_min: float | Column = 10.0
     op_growth_min: float | Column = 10.0
 
+    def __post_init__(self):
+        # Stores compare their settings as text, in which 20 and 20.0 must not differ.
+        for name, limit in vars(self).items():
+            if isinstance(limit, int):
+                object.__setattr__(self, name, float(limit))
+
 
 @dataclass(frozen=True)
 class Periods:
@@ -64,6 +70,11 @@ class Periods:
         newest, oldest = self.ages(purpose)
         return run_date - timedelta(oldest), run_date - timedelta(newest)
 
+    def days(self, purpose: str, run_date: date) -> list[date]:
+        """All dates of ``span``, newest first."""
+        newest, oldest = self.ages(purpose)
+        return [run_date - timedelta(age) for age in range(newest, oldest + 1)]
+
 
 @dataclass(frozen=True)
 class DigestLabels:

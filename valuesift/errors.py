@@ -5,6 +5,14 @@ class SchemaError(ValueError):
     """An input table is absent or lacks a required column."""
 
 
+class BrokenFileError(SchemaError):
+    """An input file has a line that is not valid JSON."""
+
+
+class ChangedSettingsError(ValueError):
+    """A stream was restarted with other settings than those that its stored state was built on."""
+
+
 class MissingInputError(RuntimeError):
     """A run has no filings or no prices, which is not the same as finding no matches."""
 

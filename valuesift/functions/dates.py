@@ -1,5 +1,8 @@
 """Date expressions. None of them depends on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,12 @@ def in_period(day: Column, run_date: Column, purpose: str, periods: Periods) ->
     return day.between(F.date_sub(run_date, oldest), F.date_sub(run_date, newest)) & is_weekday(day)
 
 
+def is_among(day: str, dates: Iterable[date]) -> Column:
+    """Whether the named column is one of the dates. Unlike ``isin``, it is built in one call."""
+    listed = ", ".join(f"DATE'{value.isoformat()}'" for value in dates)
+    return F.expr(f"{day} IN ({listed})") if listed else F.lit(False)
+
+
 def date_key(day: Column) -> Column:
     """The eight digits by which the feed is asked for a day."""
     return F.date_format(day, "yyyyMMdd")

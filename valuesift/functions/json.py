@@ -3,15 +3,46 @@
 Values come back as text: strings decoded, everything else as JSON. That makes the string "[1]"
 look like an array, so types are read from the document's *outline*, which has the same structure
 but the letter ``s`` in place of every string.
+
+Spark reads a number with a fraction or an exponent as a double and prints it anew, which turns
+1e999 into "Infinity". So such numbers are *masked* as marked strings while a text is parsed.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from valuesift.functions.arrays import let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_INTEGER = r"(?!-0)-?+\d{1,18}+(?![\d.eE])"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+# Two of the code points that Unicode reserves for a program's internal use.
+_MARK = "\ufdd0\ufdef"
+
+
+def mask_numbers(text: Column) -> Column:
+    """The text with every number but short integers as a marked string; as valid as it was."""
+    next_number = rf'\G((?:[^"\d-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})(?!\s*+:)'
+    return F.regexp_replace(text, next_number, f'$1"{_MARK}$2{_MARK}"')
+
+
+def unmask(masked: Column) -> Column:
+    """Masked JSON, or any value taken from it, with its numbers as they were written."""
+    bare = F.regexp_replace(masked, f'"?{_MARK}([^{_MARK}]++){_MARK}"?', "$1")
+    return F.when(masked.contains(_MARK), bare).otherwise(masked)
+
+
+def is_masked_zero(value: Column) -> Column:
+    """Whether a value is a masked spelling of the number zero."""
+    return value.rlike(rf"\A{_MARK}-?0(\.0+)?[eE{_MARK}]")
 
 
 def members(json_object: Column) -> Column:
@@ -24,6 +55,15 @@ def elements(json_array: Column) -> Column:
     return F.from_json(json_array, "array<string>", _STRICT)
 
 
+def fields(json_object: Column, wanted: Mapping[str, str]) -> Column:
+    """A generator of the columns in ``wanted``, each the value of its case-sensitive field.
+
+    Filters cannot be pushed through a generator, so the object is parsed only once.
+    """
+    schema = StructType([StructField(field, StringType()) for field in wanted.values()])
+    return F.inline(F.array(F.from_json(json_object, schema, _STRICT))).alias(*wanted)
+
+
 def strict_members(text: Column) -> Column:
     """Like ``members``, but null unless the whole text is exactly one valid JSON object.
 
@@ -42,7 +82,7 @@ def strict_members(text: Column) -> Column:
 
 def outline(json_text: Column) -> Column:
     """Valid JSON with every string, keys included, replaced by ``"s"``."""
-    return F.regexp_replace(json_text, _STRING_LITERAL, '"s"')
+    return F.regexp_replace(json_text, _STRING, '"s"')
 
 
 def may_quote_containers(json_text: Column) -> Column:
@@ -50,10 +90,11 @@ def may_quote_containers(json_text: Column) -> Column:
     return json_text.contains('"[') | json_text.contains('"{') | json_text.contains('"\\u00')
 
 
-def value_type(outlined: Column) -> Column:
-    """``null``, ``string``, ``number`` or ``other``, for a value taken from an outline."""
+def value_type(value: Column, outlined: Column) -> Column:
+    """``null``, ``string``, ``number`` or ``other``, for a masked value and its outline."""
     return (
-        F.when(outlined.isNull(), "null")
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_MARK), "number")
         .when(outlined == "s", "string")
         .when(F.left(outlined, F.lit(1)).isin("[", "{", "t", "f"), "other")
         .otherwise("number")

@@ -4,6 +4,8 @@ Listing the dates turns "filings of the 30 days before each run" from a range jo
 equi-join on the date, with a table that grows with the schedule and not with the market.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +49,10 @@ class RunCalendar:
         self.schedule = schedule
         self.periods = periods
         self.run_dates = schedule.select("run_date").distinct()
-        extent = schedule.agg(F.count("*"), F.min("run_date"), F.max("run_date")).first()
-        self.n_runs, self.first_run, self.last_run = extent
+        starts = dict(schedule.groupBy("run_date").count().dropna().collect())
+        self.n_runs, self.dates = sum(starts.values()), sorted(starts)
+        self.first_run, self.last_run = min(starts, default=None), max(starts, default=None)
+        self._rows_per_day = {}
 
     def broadcast(self, per_run: DataFrame) -> DataFrame:
         """Broadcast a table with at most a row per run and date, unless the schedule is huge."""
@@ -56,18 +60,30 @@ class RunCalendar:
         is_small = self.n_runs * dates_per_run <= MAX_BROADCAST_REQUESTS
         return F.broadcast(per_run) if is_small else per_run
 
+    def near_runs(self, day: str, *ages: tuple[int, int]) -> Column:
+        """A filter for the scan: whether the day is so many days, from least to most, before a run.
+
+        Overlapping ranges are merged, and the days between distant runs are left out.
+        """
+        spans = [(run - timedelta(b), run - timedelta(a)) for run in self.dates for a, b in ages]
+        merged = []
+        for first, last in sorted(spans):
+            if merged and first <= merged[-1][1] + timedelta(1):
+                first, last = merged[-1][0], max(merged.pop()[1], last)
+            merged.append((first, last))
+        return any_of([F.lit(False), *(F.col(day).between(*span) for span in merged)])
+
     def covers(self, day: str, *purposes: str) -> Column:
-        """A filter for the scan that drops days which no run can need for the purposes."""
-        if not self.n_runs:
-            return F.lit(False)
-        ranges = (
-            F.col(day).between(
-                self.periods.span(purpose, self.first_run)[0],
-                self.periods.span(purpose, self.last_run)[1],
-            )
-            for purpose in purposes
-        )
-        return any_of(ranges) & is_weekday(F.col(day))
+        """A filter for the scan that keeps just the days which some run needs for the purposes."""
+        return self.near_runs(day, *map(self.periods.ages, purposes)) & is_weekday(F.col(day))
+
+    def rows_per_day(self, table: DataFrame, day: str, *purposes: str) -> dict[date, int]:
+        """The table's number of rows on each covered day that has any; counted only once."""
+        question = table, day, purposes
+        if question not in self._rows_per_day:
+            counts = table.where(self.covers(day, *purposes)).groupBy(day).count()
+            self._rows_per_day[question] = dict(counts.collect())
+        return self._rows_per_day[question]
 
     def requests(self, *purposes: str) -> DataFrame:
         """``requested_dates`` for the distinct run dates."""

@@ -1,6 +1,8 @@
 """Input checks, which keep a run that had nothing to read from looking like one without matches."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from valuesift.errors import MissingInputError
 from valuesift.functions.dates import in_period
 from valuesift.functions.metrics import any_of
 from valuesift.operators.calendar import RunCalendar
-from valuesift.operators.sessions import find_session
+from valuesift.operators.reshape import literal_rows
+from valuesift.operators.sessions import run_sessions
 
 OK = "ok"
 # The status of a run that lacks each input, in the order in which they are checked.
@@ -23,23 +26,45 @@ def _missing(purpose: str, run_date: date, periods: Periods) -> MissingInputErro
     return MissingInputError(LACKING[purpose], detail)
 
 
-def require_filings(
-    disclosures: DataFrame, run_date: date, periods: Periods, *wanted: str
-) -> None:
-    """Raise ``MissingInputError`` unless each wanted period has a filing."""
-    inside = [in_period(F.col("disc_date"), F.lit(run_date), p, periods) for p in wanted]
-    found = disclosures.where(any_of(inside)).agg(*map(F.bool_or, inside)).first()
-    for period, has_filings in zip(wanted, found):
-        if not has_filings:
-            raise _missing(period, run_date, periods)
+class RunInputs(NamedTuple):
+    """A run's price session, the bars of that session, and the rows of the company list."""
 
+    session: date
+    n_bars: int
+    n_listed: int
 
-def require_session(bars: DataFrame, run_date: date, periods: Periods) -> date:
-    """The run's price session; raises ``MissingInputError`` if it has none."""
-    session = find_session(bars, run_date, periods)
-    if session is None:
-        raise _missing(PRICE, run_date, periods)
-    return session
+
+def require_inputs(
+    disclosures: DataFrame,
+    bars: DataFrame,
+    listing: DataFrame,
+    run_date: date,
+    periods: Periods,
+    filing_periods: Sequence[str] = (CURRENT, PRIOR),
+) -> RunInputs:
+    """Count a run's inputs by day in one job; raise ``MissingInputError`` if it lacks any."""
+
+    def days(table: DataFrame, day: str, purposes: Sequence[str]) -> DataFrame:
+        inside = (in_period(F.col(day), F.lit(run_date), p, periods) for p in purposes)
+        return table.where(any_of(inside)).select(F.lit(day).alias("kind"), F.col(day).alias("day"))
+
+    inputs = (
+        days(disclosures, "disc_date", filing_periods)
+        .union(days(bars, "bar_date", [PRICE]))
+        .union(listing.select(F.lit("listing"), F.lit(None)))
+    )
+    counts = {(kind, day): n for kind, day, n in inputs.groupBy("kind", "day").count().collect()}
+
+    def newest(kind: str, purpose: str) -> date:
+        for day in periods.days(purpose, run_date):
+            if (kind, day) in counts:
+                return day
+        raise _missing(purpose, run_date, periods)
+
+    for period in filing_periods:
+        newest("disc_date", period)
+    session = newest("bar_date", PRICE)
+    return RunInputs(session, counts["bar_date", session], counts.get(("listing", None), 0))
 
 
 def input_failure() -> Column:
@@ -53,32 +78,21 @@ def input_failure() -> Column:
 
 def run_input_checks(disclosures: DataFrame, bars: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Per run date: how many filings and bars it has, its price session, and its ``status``."""
-
-    def rows_per_day(table: DataFrame, day: str, *purposes: str) -> DataFrame:
-        counts = table.where(calendar.covers(day, *purposes)).groupBy(day).count()
-        return counts.select(
-            F.explode(F.lit(list(purposes))).alias("purpose"),
-            F.col(day).alias("request_date"),
-            "count",
-        )
-
-    def rows_for(purpose: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col("purpose") == purpose, F.col("count"))))
-
-    counts = rows_per_day(disclosures, "disc_date", CURRENT, PRIOR).unionByName(
-        rows_per_day(bars, "bar_date", PRICE)
-    )
-    trading_day = F.when((F.col("purpose") == PRICE) & (F.col("count") > 0), F.col("request_date"))
-    return (
-        calendar.requests()
-        .join(counts, ["purpose", "request_date"], "left")
-        .groupBy("run_date")
-        .agg(
-            F.max("anchor").alias("anchor"),
-            rows_for(CURRENT).alias("n_current"),
-            rows_for(PRIOR).alias("n_prior"),
-            F.max(trading_day).alias("session_date"),
-            F.zeroifnull(F.max_by("count", trading_day)).alias("n_bars"),
+    filings = calendar.rows_per_day(disclosures, "disc_date", CURRENT, PRIOR)
+    trading_days, periods = calendar.rows_per_day(bars, "bar_date", PRICE), calendar.periods
+    runs = [
+        (
+            run,
+            run - timedelta(periods.delay_days),
+            *(sum(filings.get(day, 0) for day in periods.days(p, run)) for p in (CURRENT, PRIOR)),
+            session,
+            trading_days.get(session, 0),
         )
-        .withColumn("status", input_failure().otherwise(OK))
+        for run, session in run_sessions(bars, calendar).items()
+    ]
+    schema = (
+        "run_date date, anchor date, n_current bigint, n_prior bigint, session_date date, "
+        "n_bars bigint"
     )
+    counted = literal_rows(bars.sparkSession, runs, schema)
+    return counted.withColumn("status", input_failure().otherwise(OK))

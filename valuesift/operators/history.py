@@ -8,15 +8,17 @@ dates. A job that wants only some companies' prices drops the other bars as it r
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuesift.config import CURRENT, PRICE, PRIOR, Thresholds
+from valuesift.config import CURRENT, PRIOR, Thresholds
+from valuesift.functions.dates import is_among
 from valuesift.functions.metrics import FUNDAMENTALS, METRICS, is_candidate, return_on_equity
 from valuesift.operators.calendar import RunCalendar
 from valuesift.operators.filings import ACTUALS, GROWING, daily_values, with_growth
-from valuesift.operators.joins import prefilter
+from valuesift.operators.joins import lookup_join, prefilter
 from valuesift.operators.listing import attach_names, attach_one
+from valuesift.operators.reshape import literal_rows
 from valuesift.operators.screening import MATCH_COLUMNS, cheap_enough, with_ratios, with_verdicts
 from valuesift.operators.sessions import run_sessions, with_price
-from valuesift.sources.scratch import lookup_table, materialize
+from valuesift.sources.scratch import materialize, measured
 
 _BAR = ["code", "session_date"]
 
@@ -62,11 +64,15 @@ def figure_spells(disclosures: DataFrame, calendar: RunCalendar) -> DataFrame:
 def _on_run_dates(spells: DataFrame, bars: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Each spell once for every ``run_date`` within it, with that run's ``session_date``."""
     days = spells.withColumn("run_date", F.explode(F.sequence("first_run", "last_run")))
-    return days.join(calendar.broadcast(run_sessions(bars, calendar)), "run_date")
+    sessions = run_sessions(bars, calendar).items()
+    runs = literal_rows(bars.sparkSession, sessions, "run_date date, session_date date")
+    return days.join(calendar.broadcast(runs), "run_date")
 
 
 def _searched_bars(bars: DataFrame, calendar: RunCalendar) -> DataFrame:
-    searched = bars.where(calendar.covers("bar_date", PRICE))
+    """The bars of the runs' sessions. No other day's prices are read."""
+    sessions = sorted(set(run_sessions(bars, calendar).values()) - {None})
+    searched = bars.where(is_among("bar_date", sessions))
     return searched.select("code", F.col("bar_date").alias("session_date"), "seq", "c")
 
 
@@ -126,7 +132,10 @@ def screen_history(
 ) -> DataFrame:
     """For every run date, exactly the rows of its single-date screen; none if it lacks inputs."""
     spells = figure_spells(disclosures, calendar).where(is_candidate(thresholds))
-    wanted = lookup_table(_on_run_dates(spells, bars, calendar))
-    priced = with_price(prefilter(_searched_bars(bars, calendar), wanted, _BAR)).join(wanted, _BAR)
+    wanted = measured(_on_run_dates(spells, bars, calendar))
+    searched = _searched_bars(bars, calendar)
+    if not wanted.is_small:
+        searched = prefilter(searched, wanted.rows, _BAR)
+    priced = with_price(lookup_join(searched, wanted, _BAR))
     matches = attach_names(cheap_enough(priced, thresholds), listing)
     return matches.select("run_date", *MATCH_COLUMNS)

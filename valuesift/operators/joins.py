@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType
 
 from valuesift.functions.numbers import single_bit
-from valuesift.sources.scratch import materialize, measured
+from valuesift.sources.scratch import Measured, materialize, measured
 
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 4096
@@ -68,14 +68,19 @@ def _copied(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marked.withColumn("_salt", F.explode(salts))
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def salted_left_join(
+    left: DataFrame, right: DataFrame, keys: list[str], n_right: int | None = None
+) -> DataFrame:
     """A left join in which one key may hold much of the right side.
 
     Adaptive execution cannot split the right side of a left join. So the right rows of each
     frequent key are dealt over several salts, and its left rows are copied to each of them. Other
     rows are neither copied nor moved any more than in a plain join. Only the list of the most
-    frequent keys is broadcast, and a key that is not on it is still joined in full.
+    frequent keys is broadcast, and a key that is not on it is still joined in full. If the right
+    side is known to have at most ``n_right`` rows, too few for a hot key, the join is a plain one.
     """
+    if n_right is not None and n_right <= ROWS_PER_SALT:
+        return left.join(right, keys, "left")
     hot = _hot_keys(right.dropna(subset=keys), keys)
     dealt = _dealt(right, hot, keys).withColumn("_found", F.lit(True))
     # A frequent key has partners, so a copy without any only met a salt that no row was dealt to.
@@ -85,14 +90,14 @@ def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> Data
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join to a table with few rows per key; null equals null.
 
     The lookup is written and measured. A small one is broadcast, so the rows do not move.
     Otherwise both sides are shuffled, and the rows of each frequent key are dealt over salts.
     """
-    stored, is_small = measured(lookup)
+    stored, is_small = lookup if isinstance(lookup, Measured) else measured(lookup)
     if is_small:
         return join_null_safe(rows, F.broadcast(stored), keys, how)
     hot = materialize(_hot_keys(rows, keys))

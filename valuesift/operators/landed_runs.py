@@ -9,7 +9,7 @@ from valuesift.config import CURRENT, PRICE, PRIOR, Periods, Thresholds
 from valuesift.functions.dates import in_period
 from valuesift.operators.checks import OK, input_failure
 from valuesift.operators.filings import in_periods, year_on_year
-from valuesift.operators.joins import salted_left_join
+from valuesift.operators.joins import lookup_join, salted_left_join
 from valuesift.operators.pages import (
     BARS_ENDPOINT,
     COMPLETE,
@@ -17,20 +17,19 @@ from valuesift.operators.pages import (
     LISTING_ENDPOINT,
     REQUEST,
     RUN,
-    judged_requests,
+    open_pages,
     page_records,
+    request_outcomes,
 )
-from valuesift.operators.records import asks, bar_rows, filing_rows, listing_rows, name_fields
+from valuesift.operators.records import asks, company_name, name_field, typed_rows
 from valuesift.operators.screening import MATCH_COLUMNS, candidates, cheap_enough
-from valuesift.sources.scratch import lookup_table, materialize
+from valuesift.sources.scratch import Measured, materialize, measured
 
 LISTING_FAILED = "listing_failed"
 
 
-def run_statuses(
-    outcomes: DataFrame, records: DataFrame, periods: Periods = Periods()
-) -> DataFrame:
-    """Per landed run: its ``session_date`` and its ``status``, which is "ok" or what it lacks."""
+def run_statuses(outcomes: DataFrame, typed: DataFrame, periods: Periods = Periods()) -> DataFrame:
+    """Per run: its ``session_date``, ``name_field`` and ``status``, "ok" or what it lacks."""
 
     def is_record_for(endpoint: str, purpose: str) -> Column:
         needed = in_period(F.col("request_date"), F.col("run_date"), purpose, periods)
@@ -38,9 +37,10 @@ def run_statuses(
 
     trading_day = F.when(is_record_for(BARS_ENDPOINT, PRICE), F.col("request_date"))
     status = input_failure().when(F.col("n_lists") == 0, LISTING_FAILED).otherwise(OK)
+    fields = typed.where(asks(LISTING_ENDPOINT)).groupBy(*RUN).agg(name_field().alias("name_field"))
     return (
         outcomes.select(*REQUEST, "outcome")
-        .unionByName(records.select(*REQUEST), allowMissingColumns=True)
+        .unionByName(typed.select(*REQUEST), allowMissingColumns=True)
         .groupBy(*RUN)
         .agg(
             F.count_if(is_record_for(FILINGS_ENDPOINT, CURRENT)).alias("n_current"),
@@ -49,32 +49,36 @@ def run_statuses(
             F.count_if(asks(LISTING_ENDPOINT) & (F.col("outcome") == COMPLETE)).alias("n_lists"),
         )
         .select(*RUN, "session_date", status.alias("status"))
+        .join(fields, RUN, "left")
     )
 
 
 def run_matches(
-    records: DataFrame,
-    statuses: DataFrame,
+    typed: DataFrame,
+    runs: Measured,
     thresholds: Thresholds = Thresholds(),
     periods: Periods = Periods(),
 ) -> DataFrame:
-    """The matches of each successful run, from its own records alone."""
+    """The matches of each successful run, from its own typed records alone.
+
+    A list without a name field gives everybody an empty name, and its repeats multiply nothing.
+    """
+    filings = typed.where(asks(FILINGS_ENDPOINT))
     figures = year_on_year(
-        in_periods(filing_rows(records), F.col("run_date"), periods, day="request_date"),
+        in_periods(filings, F.col("run_date"), periods, day="request_date"),
         RUN,
         order=["disc_date", "request_date", "page_no", "record_no"],
     )
-    fields = name_fields(records)
-    runs = lookup_table(statuses.where(F.col("status") == OK).join(fields, RUN, "left"))
-    wanted = lookup_table(candidates(figures, thresholds).join(runs, RUN))
-    bar = [*RUN, "code", "session_date"]
-    prices = bar_rows(records).withColumnRenamed("bar_date", "session_date").select(*bar, "price")
-    matches = cheap_enough(prices.join(wanted, bar), thresholds)
-    names = listing_rows(records, fields).select(*RUN, "code", "company_name")
-    company_name = F.when(F.col("name_field").isNull(), "").otherwise(F.col("company_name"))
+    wanted = lookup_join(candidates(figures, thresholds), runs, RUN).where(F.col("status") == OK)
+    company, bar = [*RUN, "code"], [*RUN, "code", "session_date"]
+    bars = typed.where(asks(BARS_ENDPOINT)).withColumnRenamed("request_date", "session_date")
+    matches = cheap_enough(lookup_join(bars.select(*bar, "price"), wanted, bar), thresholds)
+    has_names = F.col("name_field").isNotNull()
+    listed = lookup_join(typed.where(asks(LISTING_ENDPOINT)), runs, RUN).where(has_names)
+    names = listed.select(*company, company_name().alias("company_name"))
     return (
-        salted_left_join(matches, names, [*RUN, "code"])
-        .withColumn("company_name", company_name)
+        salted_left_join(matches, names, company)
+        .withColumn("company_name", F.when(has_names, F.col("company_name")).otherwise(""))
         .select(*RUN, *MATCH_COLUMNS)
     )
 
@@ -91,7 +95,8 @@ def screen_landed_runs(
     pages: DataFrame, thresholds: Thresholds = Thresholds(), periods: Periods = Periods()
 ) -> LandedRuns:
     """Validate, unpack and screen. A failed request loses its date and affects nothing else."""
-    outcomes = judged_requests(pages)
-    records = materialize(page_records(pages, outcomes))
-    statuses = lookup_table(run_statuses(outcomes, records, periods))
-    return LandedRuns(outcomes, statuses, run_matches(records, statuses, thresholds, periods))
+    opened = materialize(open_pages(pages))
+    outcomes = measured(request_outcomes(opened))
+    typed = materialize(typed_rows(page_records(opened, outcomes)).drop("record", "payload_key"))
+    runs = measured(run_statuses(outcomes.rows, typed, periods))
+    return LandedRuns(outcomes.rows, runs.rows, run_matches(typed, runs, thresholds, periods))

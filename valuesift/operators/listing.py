@@ -20,17 +20,21 @@ def name_column(columns: Iterable[str]) -> str | None:
     return candidates[0] if candidates else None
 
 
-def attach_names(companies: DataFrame, listing: DataFrame) -> DataFrame:
+def attach_names(
+    companies: DataFrame, listing: DataFrame, n_listed: int | None = None
+) -> DataFrame:
     """One row per company and listing row, with its ``company_name``.
 
     An unlisted company stays with a null name. If the list is empty or has no name column, nothing
-    is known about who is listed, and every name is empty text instead.
+    is known about who is listed, and every name is empty text instead. A caller that has counted
+    the list passes ``n_listed``.
     """
     column = name_column(listing.columns)
-    if column is None or listing.isEmpty():
+    n_listed = listing.count() if n_listed is None else n_listed
+    if column is None or not n_listed:
         return companies.withColumn("company_name", F.lit(""))
     names = listing.select("code", listing[column].cast("string").alias("company_name"))
-    return salted_left_join(companies, names, ["code"])
+    return salted_left_join(companies, names, ["code"], n_listed)
 
 
 def one_per_code(listing: DataFrame, column: str) -> DataFrame:

@@ -10,7 +10,7 @@ from valuesift.functions import json
 from valuesift.functions.dates import in_period
 from valuesift.functions.metrics import any_of
 from valuesift.operators.calendar import requested_dates
-from valuesift.operators.pages import COMPLETE, FILINGS_ENDPOINT, request_outcomes
+from valuesift.operators.pages import COMPLETE, FILINGS_ENDPOINT, open_pages, request_outcomes
 from valuesift.sources.scratch import materialize
 
 _TYPES = ("null", "string", "number", "other")
@@ -18,14 +18,14 @@ _TYPES = ("null", "string", "number", "other")
 
 def _field_counts(records: DataFrame) -> DataFrame:
     """Records per endpoint, run date and field, by type. The null field counts all records."""
-    # Reversed, so that the last of a record's repeated fields is the one that is found.
-    names = F.reverse(F.json_object_keys("record"))
-    shapes = F.reverse(F.map_values(json.members(json.outline(F.col("record")))))
-    shape = F.get("shapes", (F.array_position("names", F.col("field")) - 1).cast("int"))
+    members = json.members(F.col("record")).alias("members")
+    shapes = F.map_values(json.members(json.outline(F.col("record")))).alias("shapes")
+    types = F.zip_with(F.map_values("members"), "shapes", json.value_type).alias("types")
     return (
-        records.select("endpoint", "run_date", names.alias("names"), shapes.alias("shapes"))
+        records.select("endpoint", "run_date", members, shapes)
+        .select("endpoint", "run_date", F.map_keys("members").alias("names"), types)
         .withColumn("field", F.explode(F.array_union("names", F.array(F.lit(None)))))
-        .withColumn("type", json.value_type(shape))
+        .withColumn("type", json.value_of(F.col("names"), F.col("types"), F.col("field")))
         .groupBy("endpoint", "run_date", "field")
         .agg(
             F.count("*").alias("n_present"),
@@ -63,8 +63,9 @@ def refetch_plan(pages: DataFrame, run_date: date, periods: Periods = Periods())
         in_period(F.col("request_date"), F.lit(run_date), period, periods)
         for period in (CURRENT, PRIOR)
     )
+    opened = open_pages(pages.where((F.col("endpoint") == FILINGS_ENDPOINT) & is_needed))
     attempts = (
-        request_outcomes(pages.where((F.col("endpoint") == FILINGS_ENDPOINT) & is_needed))
+        request_outcomes(opened)
         .groupBy("feed_id", "request_date")
         .agg(
             F.bool_or(F.col("outcome") == COMPLETE).alias("fetched"),

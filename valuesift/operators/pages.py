@@ -1,16 +1,17 @@
 """Validating paged responses and unpacking their records.
 
 A request is all or nothing: its records count only if every page from 0 to the last one arrived
-intact. Judging requests shuffles a few numbers per page and no bodies. Unpacking shuffles each
-body once, by page, so that neither a huge request nor a much-repeated page ends up in one task.
+intact. Each body is opened once, into a few flags and its payload. Judging requests shuffles only
+the flags, and so does choosing one copy of each page. Payloads are shuffled once, by row, so that
+neither a huge request nor a much-repeated page ends up in one task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuesift.functions import json
-from valuesift.operators.joins import join_null_safe
-from valuesift.sources.scratch import lookup_table
+from valuesift.operators.joins import lookup_join
+from valuesift.sources.scratch import Measured
 
 # The feed's endpoints, and the top-level key by which a page announces another.
 FILINGS_ENDPOINT = "/fins/summary"
@@ -26,8 +27,8 @@ COMPLETE, BAD_JSON, HTTP_ERROR, MISSING_PAGE = "complete", "bad_json", "http_err
 # Outcomes are aggregated as positions in this list, since text would rule out a hash aggregate.
 _OUTCOMES = [COMPLETE, BAD_JSON, HTTP_ERROR, MISSING_PAGE]
 
-# The continuation values other than null and "" that announce nothing, as Spark spells them.
-_EMPTY_VALUES = ["false", "0", "0.0", "-0.0", "[]", "{}"]
+# Continuation values that announce nothing, as do null, "" and other spellings of zero.
+_EMPTY_VALUES = ["false", "0", "[]", "{}"]
 
 
 def call_failed() -> Column:
@@ -35,50 +36,53 @@ def call_failed() -> Column:
     return F.col("status").isNull() | (F.col("status") >= 400)
 
 
-def _open_envelopes(pages: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``is_json``, ``has_more`` and the first top-level array, ``payload``."""
-    others = [column for column in pages.columns if column != "body"]
-    keys, values, shapes = F.map_keys("members"), F.map_values("members"), F.col("shapes")
-    continuation = json.value_of(keys, values, F.lit(CONTINUATION_KEY))
-    needs_outline = json.may_quote_containers(F.col("body")) | continuation.isin(_EMPTY_VALUES)
-    outlined = F.map_values(json.members(json.outline(F.col("body"))))
-    announces_page = (continuation != "") & ~json.value_of(
-        keys, shapes, F.lit(CONTINUATION_KEY)
-    ).isin(_EMPTY_VALUES)
-    first_array = F.array_position(F.transform(shapes, lambda shape: shape.startswith("[")), True)
+def open_pages(pages: DataFrame) -> DataFrame:
+    """Per landed row: how the page would end its request, if at all, and its first array.
+
+    The ``payload`` has its numbers masked, and is null unless it may hold a record. ``row_no``
+    tells copies apart once the rows are materialized.
+    """
+    body, keys, values = F.col("body"), F.map_keys("members"), F.map_values("members")
+    continuation, shape = (
+        json.value_of(keys, source, F.lit(CONTINUATION_KEY)) for source in (values, F.col("shapes"))
+    )
+    needs_outline = json.may_quote_containers(body) | continuation.isin(_EMPTY_VALUES)
+    outlined = F.map_values(json.members(json.outline(body)))
+    is_empty = (continuation == "") | json.is_masked_zero(continuation) | shape.isin(_EMPTY_VALUES)
+    first_array = F.array_position(F.transform("shapes", lambda text: text.startswith("[")), True)
+    ending = (
+        F.when(call_failed(), _OUTCOMES.index(HTTP_ERROR))
+        .when(F.col("members").isNull(), _OUTCOMES.index(BAD_JSON))
+        .when((F.col("payload_at") < 0) | ~is_empty.eqNullSafe(False), _OUTCOMES.index(COMPLETE))
+    )
+    payload = F.get(values, "payload_at")
     return (
-        pages.withColumn("members", json.strict_members(F.col("body")))
+        pages.withColumn("body", json.mask_numbers(body))
+        .withColumn("members", json.strict_members(body))
         .withColumn("shapes", F.when(needs_outline, outlined).otherwise(values))
         .withColumn("payload_at", (first_array - 1).cast("int"))
         .select(
-            *others,
-            F.col("members").isNotNull().alias("is_json"),
-            ((F.col("payload_at") >= 0) & announces_page).eqNullSafe(True).alias("has_more"),
+            *PAGE,
+            ending.alias("ending"),
             F.get(keys, "payload_at").alias("payload_key"),
-            F.get(values, "payload_at").alias("payload"),
+            F.when(payload.contains("{"), payload).alias("payload"),
+            F.monotonically_increasing_id().alias("row_no"),
         )
     )
 
 
-def request_outcomes(pages: DataFrame) -> DataFrame:
+def request_outcomes(opened: DataFrame) -> DataFrame:
     """Per request: its ``outcome``, the ``end_page`` at which that was settled, and ``n_pages``.
 
     Instead of walking each request in order, every page marks its own number as arrived, and page
     0 and, if it announces one, its successor as expected. The request ends at the lowest number
     that is a failed page, a last page, or expected without having arrived.
     """
-    ending = (
-        F.when(call_failed(), _OUTCOMES.index(HTTP_ERROR))
-        .when(~F.col("is_json"), _OUTCOMES.index(BAD_JSON))
-        .when(~F.col("has_more"), _OUTCOMES.index(COMPLETE))
-    )
     own = F.col("page_no").cast("long")
     marks = F.array(own, F.lit(0), F.when(F.col("ending").isNull(), own + 1).otherwise(own))
     is_own = F.col("number") == own
     numbers = (
-        _open_envelopes(pages)
-        .select(*PAGE, ending.alias("ending"))
-        .withColumn("number", F.explode(marks))
+        opened.select(*PAGE, "ending", F.explode(marks).alias("number"))
         .groupBy(*REQUEST, "number")
         .agg(
             F.bool_or(is_own).alias("arrived"),
@@ -94,38 +98,29 @@ def request_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def judged_requests(pages: DataFrame) -> DataFrame:
-    """``request_outcomes``, computed once and ready to be joined to the pages."""
-    return lookup_table(request_outcomes(pages))
-
+def newest_fetches(outcomes: DataFrame) -> DataFrame:
+    """Of the complete requests that a feed has made for the same thing, that of its newest run."""
+    newest = F.max("run_date").alias("run_date"), F.max_by("end_page", "run_date").alias("end_page")
+    complete = outcomes.where(F.col("outcome") == COMPLETE)
+    return complete.groupBy("feed_id", "endpoint", "request_date", "outcome").agg(*newest)
 
-def accepted_payloads(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The ``payload`` of each distinct page with records, up to the end of a complete request."""
-    complete = outcomes.where(F.col("outcome") == COMPLETE).select(*REQUEST, "end_page")
-    accepted = join_null_safe(pages.select(*PAGE).distinct(), complete, REQUEST).where(
-        F.col("page_no").between(0, F.col("end_page"))
-    )
-    # A page without a second opening brace has no record, and many days' pages are like that.
-    filled = pages.where(F.locate("{", "body", 2) > 0)
-    # One aggregate both drops the copies of a body and brings it together with its acceptance.
-    bodies = (
-        filled.select(*PAGE, "body")
-        .unionByName(accepted, allowMissingColumns=True)
-        .groupBy(*PAGE)
-        .agg(F.any_value("body", True).alias("body"), F.count("end_page").alias("n_accepted"))
-        .where(F.col("body").isNotNull() & (F.col("n_accepted") > 0))
-    )
-    return _open_envelopes(bodies).select(*PAGE, "payload_key", "payload")
 
+def page_records(opened: DataFrame, outcomes: DataFrame | Measured) -> DataFrame:
+    """One masked ``record`` per JSON object in the payloads of the complete ``outcomes``.
 
-def page_records(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """One row per JSON object in the payloads of the complete requests among ``outcomes``."""
+    The opened pages must be materialized.
+    """
+    filled = opened.where(F.col("payload").isNotNull())
+    distinct = opened.groupBy(*PAGE).agg(F.min("row_no").alias("row_no"))
+    accepted = lookup_join(distinct, outcomes, REQUEST).where(
+        (F.col("outcome") == COMPLETE) & F.col("page_no").between(0, F.col("end_page"))
+    )
     payload, elements = F.col("payload"), F.col("elements")
     outlined = json.elements(json.outline(payload))
     shapes = F.when(json.may_quote_containers(payload), outlined).otherwise(elements)
     objects = F.zip_with(elements, shapes, lambda text, shape: F.when(shape.startswith("{"), text))
     return (
-        accepted_payloads(pages, outcomes)
+        filled.join(accepted.select("row_no").hint("shuffle_hash"), "row_no", "left_semi")
         .withColumn("elements", json.elements(payload))
         .select(*PAGE, "payload_key", F.posexplode(objects).alias("record_no", "record"))
         .where(F.col("record").isNotNull())
@@ -134,4 +129,10 @@ def page_records(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def with_fields(records: DataFrame, **fields: str) -> DataFrame:
     """Add record fields as text, given as ``column="Field"``; each record is parsed once."""
-    return records.select("*", F.json_tuple("record", *fields.values()).alias(*fields))
+    parsed = records.select("*", json.fields(F.col("record"), fields))
+    return parsed.withColumns({column: json.unmask(F.col(column)) for column in fields})
+
+
+def as_delivered(records: DataFrame) -> DataFrame:
+    """The records with their ``code``, and with their numbers as the feed wrote them."""
+    return with_fields(records, code="Code").withColumn("record", json.unmask(F.col("record")))

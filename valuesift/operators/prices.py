@@ -18,6 +18,7 @@ from valuesift.sources.scratch import materialize
 
 # A price is looked for on the wanted day and the six days beyond it, which bridges most holidays.
 GRACE_DAYS = 6
+HOLDING_DAYS = 28
 
 
 def standing_bars(bars: DataFrame) -> DataFrame:
@@ -148,7 +149,9 @@ def closes_around(
     )
 
 
-def with_forward_returns(metrics: DataFrame, bars: DataFrame, holding_days: int = 28) -> DataFrame:
+def with_forward_returns(
+    metrics: DataFrame, bars: DataFrame, holding_days: int = HOLDING_DAYS
+) -> DataFrame:
     """Add ``entry_date``, ``exit_date`` and, if both exist, ``gross_return`` to a metric history.
 
     The days count from the run date, when a reader could act, not from the delayed anchor.
@@ -166,7 +169,9 @@ def with_forward_returns(metrics: DataFrame, bars: DataFrame, holding_days: int
     )
 
 
-def forward_returns(metrics: DataFrame, bars: DataFrame, holding_days: int = 28) -> DataFrame:
+def forward_returns(
+    metrics: DataFrame, bars: DataFrame, holding_days: int = HOLDING_DAYS
+) -> DataFrame:
     """``with_forward_returns`` for the rows that could be both bought and sold."""
     followed = with_forward_returns(metrics, bars, holding_days)
     return followed.dropna(subset=["entry_date", "exit_date"])

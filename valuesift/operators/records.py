@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from valuesift.functions import json
 from valuesift.functions.dates import parse_iso_date
 from valuesift.operators.filings import parse_measures
+from valuesift.operators.joins import lookup_join
 from valuesift.operators.listing import FOREIGN_WORD, NAME_WORD
 from valuesift.operators.pages import (
     BARS_ENDPOINT,
@@ -15,7 +16,17 @@ from valuesift.operators.pages import (
     with_fields,
 )
 from valuesift.operators.sessions import with_price
-from valuesift.sources.scratch import lookup_table
+
+# The feed's field for each column.
+FEED_FIELDS = {
+    "code": "Code",
+    "disc_date": "DiscDate",
+    "sales": "Sales",
+    "op": "OP",
+    "eps": "EPS",
+    "bps": "BPS",
+    "c": "C",
+}
 
 
 def asks(endpoint: str) -> Column:
@@ -26,49 +37,51 @@ def asks(endpoint: str) -> Column:
     )
 
 
-def filing_rows(records: DataFrame) -> DataFrame:
-    """Filings with numeric actuals. One without a valid date of its own gets the requested date."""
-    fields = with_fields(
-        records.where(asks(FILINGS_ENDPOINT)),
-        code="Code",
-        disc_date="DiscDate",
-        sales="Sales",
-        op="OP",
-        eps="EPS",
-        bps="BPS",
-    )
+def _name_candidates() -> Column:
+    """A list record's fields that look like a local name, as ``key`` and ``value`` in order."""
+
+    def is_name(field: Column) -> Column:
+        return field["key"].contains(NAME_WORD) & ~field["key"].contains(FOREIGN_WORD)
+
+    fields = F.map_entries(json.members(F.col("record")))
+    return F.when(asks(LISTING_ENDPOINT), F.filter(fields, is_name))
+
+
+def typed_rows(records: DataFrame) -> DataFrame:
+    """Records of any endpoint with the figures of a filing, a ``price`` and a company's ``names``.
+
+    A filing without a valid date of its own gets the requested date.
+    """
+    fields = with_fields(records, **FEED_FIELDS)
     disc_date = F.coalesce(parse_iso_date(F.col("disc_date")), "request_date")
-    return parse_measures(fields).withColumn("disc_date", disc_date)
+    typed = with_price(parse_measures(fields)).drop("c")
+    return typed.withColumns({"disc_date": disc_date, "names": _name_candidates()})
+
+
+def filing_rows(records: DataFrame) -> DataFrame:
+    """Filings with numeric actuals."""
+    return typed_rows(records.where(asks(FILINGS_ENDPOINT)))
 
 
 def bar_rows(records: DataFrame) -> DataFrame:
     """Bars with a numeric ``price``, dated by their request."""
-    fields = with_fields(records.where(asks(BARS_ENDPOINT)), code="Code", c="C")
-    return with_price(fields).withColumn("bar_date", F.col("request_date"))
+    bars = typed_rows(records.where(asks(BARS_ENDPOINT)))
+    return bars.withColumn("bar_date", F.col("request_date"))
 
 
-def name_fields(records: DataFrame) -> DataFrame:
-    """For each run whose list has one, its ``name_field``: the first to look like a local name."""
-    candidates = F.filter(
-        F.json_object_keys("record"),
-        lambda field: field.contains(NAME_WORD) & ~field.contains(FOREIGN_WORD),
-    )
-    return lookup_table(
-        records.where(asks(LISTING_ENDPOINT))
-        .withColumn("field", F.explode(F.slice(candidates, 1, 1)))
-        .groupBy(*RUN)
-        .agg(F.min_by("field", F.struct("page_no", "record_no")).alias("name_field"))
-    )
+def name_field() -> Column:
+    """An aggregate of typed rows: the first field to look like a local name, or null."""
+    first = F.get("names", 0)["key"]
+    return F.min_by(first, F.when(first.isNotNull(), F.struct("page_no", "record_no")))
 
 
-def listing_rows(records: DataFrame, fields: DataFrame) -> DataFrame:
-    """Listed companies with the ``company_name`` from their run's field, or else empty text."""
-    members = F.col("members")
-    name = json.value_of(F.map_keys(members), F.map_values(members), F.col("name_field"))
-    return (
-        with_fields(records.where(asks(LISTING_ENDPOINT)), code="Code")
-        .join(fields, RUN, "left")
-        .withColumn("members", json.members(F.col("record")))
-        .withColumn("company_name", F.when(F.col("name_field").isNull(), "").otherwise(name))
-        .drop("members")
-    )
+def company_name() -> Column:
+    """A typed row's value of its run's ``name_field``; empty text if the run has none."""
+    name = json.value_of(F.col("names.key"), F.col("names.value"), F.col("name_field"))
+    return F.when(F.col("name_field").isNull(), "").otherwise(json.unmask(name))
+
+
+def listing_rows(typed: DataFrame) -> DataFrame:
+    """Typed list records with their run's ``name_field`` and their ``company_name``."""
+    fields = typed.groupBy(*RUN).agg(name_field().alias("name_field"))
+    return lookup_join(typed, fields, RUN).withColumn("company_name", company_name())

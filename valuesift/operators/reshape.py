@@ -1,9 +1,11 @@
-"""Moving between one column per measure and one row per measure."""
+"""Making rows: from one column per measure, or from a few constants."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(
@@ -17,3 +19,10 @@ def stack(
 def pick(column: str, label: str, name: str) -> Column:
     """An aggregate that undoes ``stack``: the column's value in the row labelled ``name``."""
     return F.max(F.when(F.col(label) == name, F.col(column)))
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows, such as one per date, as a constant in the plan; executors need no Python."""
+    columns = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(columns.names, row)) for row in rows], default=str)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(columns))))

@@ -15,7 +15,7 @@ from valuesift.functions.metrics import (
     return_on_equity,
     verdicts,
 )
-from valuesift.operators.checks import require_filings, require_session
+from valuesift.operators.checks import require_inputs
 from valuesift.operators.filings import forecast_growth, period_growth
 from valuesift.operators.joins import salted_left_join
 from valuesift.operators.listing import attach_names
@@ -66,11 +66,12 @@ def screen(
     no filings or no prices to work with.
     """
     needed_periods = (CURRENT,) if on_forecasts else (CURRENT, PRIOR)
-    require_filings(disclosures, run_date, periods, *needed_periods)
-    session = require_session(bars, run_date, periods)
+    inputs = require_inputs(disclosures, bars, listing, run_date, periods, needed_periods)
     figures = (forecast_growth if on_forecasts else period_growth)(disclosures, run_date, periods)
-    priced = attach_names_and_prices(candidates(figures, thresholds), listing, bars, session)
-    return cheap_enough(priced, thresholds).select(*MATCH_COLUMNS)
+    prices = session_bars(bars, inputs.session).select("code", "price")
+    priced = salted_left_join(candidates(figures, thresholds), prices, ["code"], inputs.n_bars)
+    matches = attach_names(cheap_enough(priced, thresholds), listing, inputs.n_listed)
+    return matches.select(*MATCH_COLUMNS)
 
 
 def with_verdicts(companies: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -39,12 +39,10 @@ def closing_prices(bars: DataFrame, run_date: date, periods: Periods = Periods()
     return session.groupBy("code").agg(F.max_by("price", "seq").alias("price"))
 
 
-def run_sessions(bars: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """Each run date with its ``session_date``, which is null if it has none."""
-    trading_days = bars.where(calendar.covers("bar_date", PRICE)).select("bar_date").distinct()
-    return (
-        calendar.requests(PRICE)
-        .join(trading_days, F.col("request_date") == F.col("bar_date"), "left")
-        .groupBy("run_date")
-        .agg(F.max("bar_date").alias("session_date"))
-    )
+def run_sessions(bars: DataFrame, calendar: RunCalendar) -> dict[date, date | None]:
+    """Each run date's session, if it has one."""
+    trading_days = calendar.rows_per_day(bars, "bar_date", PRICE)
+    return {
+        run: next((day for day in calendar.periods.days(PRICE, run) if day in trading_days), None)
+        for run in calendar.dates
+    }

@@ -3,28 +3,35 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuesift.config import DigestLabels, Periods, Thresholds
-from valuesift.operators import page_reports, pages
+from valuesift.operators import page_reports, pages, reconciliation
 from valuesift.operators.landed_runs import screen_landed_runs
-from valuesift.sources.store import Store
+from valuesift.sources.scratch import materialize
+from valuesift.sources.store import Store, Table
 from valuesift.sources.tables import Market
 from valuesift.warehouse import ingest, outbox
 
+ONE_SIDED_VERSIONS = Table(
+    "one_sided_versions",
+    "filing_date date, code string, side string, sales double, op double, eps double, bps double",
+)
+
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each paged request arrived completely and, if not, where and why it failed."""
-    return pages.request_outcomes(Market(spark, data_dir).pages)
+    return pages.request_outcomes(pages.open_pages(Market(spark, data_dir).pages))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    landed = Market(spark, data_dir).pages
-    return pages.page_records(landed, pages.judged_requests(landed))
+    opened = materialize(pages.open_pages(Market(spark, data_dir).pages))
+    return pages.page_records(opened, pages.request_outcomes(opened))
 
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON records of all complete requests, whatever key their array has."""
-    coded = pages.with_fields(_records(spark, data_dir), code="Code")
+    coded = pages.as_delivered(_records(spark, data_dir))
     return coded.select(*pages.PAGE, "record_no", "payload_key", "code", "record")
 
 
@@ -104,3 +111,14 @@ def digest_from_pages(
     runs = screen_landed_runs(Market(spark, data_dir).pages, thresholds, periods)
     outbox.post_messages(store, runs, labels)
     return outbox.run_record(store)
+
+
+def reconcile_landed_filings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Where fetched filings and the filings table disagree; what only one side has is stored."""
+    market = Market(spark, data_dir)
+    versions = materialize(reconciliation.filing_versions(market.pages, market.disclosures))
+    with Store(spark, output).transaction() as changes:
+        changes.replace(ONE_SIDED_VERSIONS, versions.where(F.col("side") != reconciliation.BOTH))
+    return reconciliation.verdicts(versions)

@@ -68,7 +68,7 @@ def outperformance_model(
 ) -> DataFrame:
     """How likely each company is to beat the market, as learned before the cut-off."""
     study = Study(Market(spark, data_dir), periods=periods)
-    return odds.outperformance(with_forward_returns(study.metrics(), study.market.bars), cutoff)
+    return odds.outperformance(with_forward_returns(study.metrics(), study.held_bars()), cutoff)
 
 
 def filing_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuesift.config import Periods, Thresholds
+from valuesift.errors import SchemaError
 from valuesift.operators.calendar import RunCalendar
+from valuesift.sources.files import Location
 from valuesift.sources.store import Store
-from valuesift.sources.tables import Market
-from valuesift.warehouse import deliveries, match_history
+from valuesift.sources.tables import Market, union_batches
+from valuesift.warehouse import deliveries, imports, match_history
 
 # The rows received from the first instant until before the second; None leaves an end open.
 Batch = tuple[datetime | None, datetime | None]
@@ -73,14 +75,24 @@ def refresh_screen_history(
 ) -> DataFrame:
     """Bring a stored match history up to date with later rows, and tell what changed.
 
-    The history has seen the rows received up to ``built_at``. An empty store first gets that one.
+    An empty store first gets the history of the rows received up to ``built_at``. After that the
+    store itself knows how far it has read and under which settings.
     """
     market, store = Market(spark, data_dir), Store(spark, output)
     calendar = RunCalendar(market.schedule, periods)
-    is_new = F.col("received_at") > built_at
-    if not store.snapshot().folders(match_history.COVERED_RUNS):
-        known = market.disclosures.where(~is_new), market.bars.where(~is_new)
-        match_history.build(store, *known, calendar, thresholds)
-    return match_history.refresh(
-        store, market.disclosures, market.bars, calendar, is_new, thresholds
+    if not store.has(match_history.COVERED_RUNS):
+        had_arrived = F.col("received_at") <= built_at
+        known = market.disclosures.where(had_arrived), market.bars.where(had_arrived)
+        match_history.refresh(store, *known, calendar, thresholds)
+    return match_history.refresh(store, market.disclosures, market.bars, calendar, thresholds)
+
+
+def import_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Import each subfolder's filings and company list, refusing broken or incomplete ones."""
+    store, inbox = Store(spark, output), Location(spark, str(data_dir))
+    names = [name for name in inbox.children() if not inbox.child(name).is_file()]
+    if not names:
+        raise SchemaError(f"{data_dir} has no folder with a delivery")
+    return union_batches(
+        imports.import_delivery(store, name, Market(spark, inbox.child(name).uri)) for name in names
     )

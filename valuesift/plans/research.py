@@ -5,10 +5,11 @@ of that shape, so a team that stores the history once can run them on the stored
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuesift.config import Periods, Thresholds
 from valuesift.functions.metrics import METRICS, is_candidate
-from valuesift.operators import backtest, clipping, matches, prices, sectors, sweep, tuning
+from valuesift.operators import backtest, clipping, matches, prices, risk, sectors, sweep, tuning
 from valuesift.plans.study import Study
 from valuesift.sources.tables import Market
 
@@ -157,5 +158,18 @@ def walk_forward_profiles(
     """Each month's best saved thresholds so far, tested on the month itself."""
     market = Market(spark, data_dir)
     study = Study(market, tuning.loosest_profile(market.profiles), periods)
-    returns = prices.forward_returns_of_few(study.passing(), market.bars)
+    returns = prices.forward_returns_of_few(study.passing(), study.held_bars())
     return backtest.walk_forward(returns, market.profiles, study.calendar.run_dates)
+
+
+def market_risk(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = Thresholds(),
+    periods: Periods = Periods(),
+) -> DataFrame:
+    """Every screened company's volatility and beta over the year that each run could see."""
+    study = Study(Market(spark, data_dir), thresholds, periods)
+    last_anchor = F.date_sub(F.lit(study.calendar.last_run), periods.delay_days)
+    known = study.market.bars.where(F.col("bar_date") <= last_anchor)
+    return risk.market_risk(study.metrics(is_candidate(thresholds)), known, periods.delay_days)

@@ -12,7 +12,6 @@ from valuesift.operators.calendar import RunCalendar
 from valuesift.sources.store import Store, Table
 from valuesift.sources.tables import Market
 from valuesift.warehouse import publishing
-from valuesift.warehouse.merging import distinct_values
 
 BACKFILL = Table("backfilled_matches", publishing.MATCHES.schema, partition="run_date")
 FAILED_RUNS = Table("failed_runs", "run_date date, status string", partition="run_date")
@@ -55,7 +54,7 @@ def screen_history(
     """Backfill the matches of every run date, and record the dates that lack inputs."""
     market, store = Market(spark, data_dir), Store(spark, output)
     calendar = RunCalendar(market.schedule, periods)
-    run_dates = distinct_values(market.schedule, "run_date")
+    run_dates = calendar.dates
     statuses = checks.run_input_checks(market.disclosures, market.bars, calendar)
     with store.transaction() as changes:
         changes.replace(BACKFILL, _matches(market, calendar, thresholds), run_dates)
@@ -73,7 +72,7 @@ def metric_history(
     """Store the research table: every filing company's metrics on every run date."""
     market, store = Market(spark, data_dir), Store(spark, output)
     calendar = RunCalendar(market.schedule, periods)
-    run_dates = distinct_values(market.schedule, "run_date")
+    run_dates = calendar.dates
     metrics = history.metric_history(
         market.disclosures, market.bars, calendar, market.listing, thresholds
     )

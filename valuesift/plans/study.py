@@ -6,7 +6,7 @@ from valuesift.config import Periods, Thresholds
 from valuesift.operators.calendar import RunCalendar
 from valuesift.operators.checks import run_input_checks
 from valuesift.operators.history import metric_history, passing_history
-from valuesift.operators.prices import forward_returns
+from valuesift.operators.prices import GRACE_DAYS, HOLDING_DAYS, forward_returns
 from valuesift.sources.tables import Market
 
 
@@ -37,6 +37,11 @@ class Study:
         """``metrics`` with each company's ``sector_name``."""
         return metric_history(*self._inputs, self.market.listing, self.thresholds)
 
+    def held_bars(self) -> DataFrame:
+        """The bars from each run date until its picks are sold. Other splits cancel in a return."""
+        held = self.calendar.near_runs("bar_date", (-HOLDING_DAYS - GRACE_DAYS, 0))
+        return self.market.bars.where(held)
+
     def returns(self, metrics: DataFrame) -> DataFrame:
         """The ``metrics`` rows that have a four-week forward return, with that return."""
-        return forward_returns(metrics, self.market.bars)
+        return forward_returns(metrics, self.held_bars())

@@ -9,10 +9,14 @@ class Location:
     """A file or folder, addressed as Spark addresses it."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.uri = uri
+        self._spark, self.uri = spark, uri
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Location":
+        """The file or folder of that name in this folder."""
+        return Location(self._spark, f"{self.uri}/{name}")
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._files.exists(self._path)
@@ -51,16 +55,37 @@ class Location:
         """Give this file a new name, unless that name is taken."""
         return not target.exists() and self._files.rename(self._path, target._path)
 
+    def move_into(self, target: "Location") -> None:
+        """Make this folder's data part of another, which need not exist yet. It can be repeated."""
+        if not self.exists():
+            return
+        if not target.exists():
+            target._files.mkdirs(target._path.getParent())
+            if not self.rename(target):
+                raise OSError(f"{self.uri} could not be renamed to {target.uri}")
+            return
+        for name in self.children():
+            if not name.startswith("_"):
+                self.child(name).move_into(target.child(name))
+
 
-class TemporaryFolder(Location):
-    """A new folder inside ``parent`` that is removed when the application ends, if not earlier."""
+class NewFolder(Location):
+    """A folder that is made here, under a new name inside ``parent``, and so may be removed."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/valuesift-{uuid.uuid4().hex}")
+        self.name = f"valuesift-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Remove this folder and all that was written to it."""
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends, if not earlier."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self._files.deleteOnExit(self._path)

@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="valuesift-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -82,13 +83,20 @@ def _bytes_in_memory(value: Column, kind: DataType) -> Column:
     return slot
 
 
-def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize the rows, and tell whether they are few and narrow enough to broadcast."""
+class Measured(NamedTuple):
+    """Materialized rows, and whether they are few and narrow enough to broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+
+def measured(rows: DataFrame) -> Measured:
+    """Materialize the rows and measure them. Only small files need a second look."""
     stored, folder = _write_and_read(rows)
     if Location(rows.sparkSession, folder).size() > MAX_BROADCAST_BYTES:
-        return stored, False
+        return Measured(stored, False)
     size = stored.coalesce(1).agg(F.sum(_bytes_in_memory(F.struct("*"), stored.schema))).first()[0]
-    return stored, (size or 0) <= MAX_BROADCAST_BYTES
+    return Measured(stored, (size or 0) <= MAX_BROADCAST_BYTES)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

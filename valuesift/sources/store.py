@@ -1,22 +1,26 @@
-"""Output folders whose tables change together or not at all.
+"""Output folders of ordinary tables that change together or not at all.
 
-Overwriting Parquet in place has a moment at which neither the old nor the new rows can be read,
-and a dynamic overwrite keeps a date's old rows when the rerun finds none. So every write goes to
-a new folder, and a small commit file says which folders are current::
+Overwriting Parquet in place loses the old rows if the job stops, and a dynamic overwrite keeps a
+date's old rows when the rerun finds none. So new rows are staged first. One small commit file then
+decides that they count, and renames put them in place::
 
-    <root>/matches/version=00000002-5f3a9c1e/run_date=2024-08-14/part-*.parquet
-    <root>/digests/version=00000002-b07d44aa/run_date=2024-08-14/part-*.txt
+    <root>/matches/run_date=2024-08-14/part-*.parquet
+    <root>/digests/run_date=2024-08-14/part-*.txt
     <root>/_commits/00000002.json
+    <root>/_versions/00000001/matches/run_date=2024-08-14/part-*.parquet
 
-Nothing is ever overwritten or deleted. A store has one writer at a time and any number of readers.
+If a job stops among the renames, the next one to open the store finishes them. What a commit
+replaces is kept in ``_versions``. A store has one writer at a time.
 """
 
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from valuesift.errors import ConcurrentCommitError
 from valuesift.session import WRITE_SETTINGS, scoped_settings
-from valuesift.sources.files import Location
+from valuesift.sources.files import Location, NewFolder
 from valuesift.sources.scratch import scratch_folder, short_lived_scratch
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -49,127 +53,173 @@ class Table:
         return f"{self.partition}={_NULL_PARTITION if value is None else value}"
 
 
-class Snapshot:
-    """The tables of a store as of its newest commit."""
+class Tables:
+    """Reading the tables under a root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.commit_no = self._count_commits()
-        state = {"batches": {}, "tables": {}}
-        if self.commit_no:
-            state = json.loads(self._commit_file(self.commit_no).read_text())
-        # The last batch that each stream has applied to this store.
-        self.batches: dict[str, int] = state["batches"]
-        self._versions: dict[str, dict[str, list[str]]] = state["tables"]
 
-    def _commit_file(self, commit_no: int) -> Location:
-        return Location(self.spark, f"{self.root}/_commits/{commit_no:08d}.json")
+    def _at(self, *names: str) -> Location:
+        return Location(self.spark, "/".join(filter(None, (self.root, *names))))
 
-    def _count_commits(self) -> int:
-        """Search the gapless commit numbers, of which a stream leaves too many to list."""
+    def _parts(self, table: Table, base: str, partitions: Iterable | None = None) -> list[str]:
+        """The wanted partition folders in a copy of the table, or "" if it has no partitions."""
+        if not table.partition:
+            return [""] if self._at(base).exists() else []
+        present = {name for name in self._at(base).children() if "=" in name}
+        wanted = present if partitions is None else set(map(table.folder_of, partitions))
+        return sorted(present & wanted)
 
-        def is_free(commit_no: int) -> bool:
-            return not self._commit_file(commit_no).exists()
-
-        free = 1
-        while not is_free(free):
-            free *= 2
-        return bisect_left(range(1, free), True, key=is_free)
+    def _sources(self, table: Table, partitions: Iterable | None) -> dict[str, list[str]]:
+        return {table.name: self._parts(table, table.name, partitions)}
 
-    def folders(self, table: Table, partitions: Iterable | None = None) -> list[str]:
-        """The folders that hold the table's current rows, or those of some partitions."""
-        versions = self._versions.get(table.name, {})
-        wanted = versions if partitions is None else {table.folder_of(p) for p in partitions}
-        return [
-            f"{self.root}/{table.name}/{version}/{partition}".rstrip("/")
-            for partition in sorted(wanted)
-            for version in versions.get(partition, ())
-        ]
+    def has(self, table: Table) -> bool:
+        """Whether the table has any folder of rows."""
+        return any(self._sources(table, None).values())
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. An unwritten table is empty."""
-        return self._load(table, self.folders(table, partitions))
+        return self._load(table, self._sources(table, partitions))
 
-    def _load(self, table: Table, folders: list[str]) -> DataFrame:
+    def _load(self, table: Table, sources: dict[str, list[str]]) -> DataFrame:
         schema = StructType.fromDDL(table.schema)
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        reader = self.spark.read.options(basePath=f"{self.root}/{table.name}", wholetext=True)
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
         with scoped_settings(self.spark, listing):
-            return reader.load(folders, table.file_format, schema).select(schema.names)
+            copies = [
+                self.spark.read.options(basePath=f"{self.root}/{base}", wholetext=True).load(
+                    [f"{self.root}/{base}/{part}" for part in parts], table.file_format, schema
+                )
+                for base, parts in sources.items()
+                if parts
+            ]
+        if copies:
+            return reduce(DataFrame.union, copies).select(schema.names)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return self.spark.range(1).select(nulls).limit(0)
+
+
+class Store(Tables):
+    """An output folder, opened for writing. Without a ``root``, one for this application only."""
 
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        super().__init__(spark, str(root).rstrip("/") if root else scratch_folder(spark))
+        self._settle(self.commit_no)
+
+    def _commit_file(self, commit_no: int, kind: str = "json") -> Location:
+        return self._at("_commits", f"{commit_no:08d}.{kind}")
+
+    @property
+    def commit_no(self) -> int:
+        """The newest of the gapless commit numbers, of which a stream leaves too many to list."""
+
+        def is_free(commit_no: int) -> bool:
+            return not self._commit_file(commit_no).exists()
 
-class Transaction(Snapshot):
-    """Changes that only this object can read until they are committed."""
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(1, free), True, key=is_free)
 
     @property
-    def _version_prefix(self) -> str:
-        return f"version={self.commit_no + 1:08d}-"
+    def notes(self) -> dict[str, dict]:
+        """What jobs have committed along with their rows: their settings and their progress."""
+        commit_no = self.commit_no
+        return json.loads(self._commit_file(commit_no).read_text())["notes"] if commit_no else {}
+
+    def _settle(self, commit_no: int) -> None:
+        """Make the renames of a commit that have not been made yet."""
+        if not commit_no or self._commit_file(commit_no, "settled").exists():
+            return
+        commit = json.loads(self._commit_file(commit_no).read_text())
+        for folder in commit["replaced"]:
+            kept = self._at("_versions", f"{commit_no - 1:08d}", folder)
+            if not kept.exists():
+                self._at(folder).move_into(kept)
+        for staged, name in commit["added"].items():
+            self._at(staged).move_into(self._at(name))
+        self._commit_file(commit_no, "settled").create("")
+
+    def apply(self, commit_no: int, commit: dict) -> None:
+        """Decide a transaction by renaming one file, and then put its folders in place."""
+        draft = self._at("_commits", f"{uuid.uuid4().hex}.draft")
+        draft.create(json.dumps(commit))
+        if not draft.rename(self._commit_file(commit_no)):
+            raise ConcurrentCommitError(f"{self.root} changed after commit {commit_no - 1}")
+        self._settle(commit_no)
+
+    @contextmanager
+    def transaction(self) -> Iterator["Transaction"]:
+        """Commit the block's changes at its end. If it fails or is stopped, nothing changes.
+
+        Tables that are materialized inside the block last only as long as the block.
+        """
+        self._settle(self.commit_no)
+        changes = Transaction(self)
+        with short_lived_scratch():
+            yield changes
+        changes.commit()
+
+
+class Transaction(Tables):
+    """Changes to tables and ``notes`` that only this object can read until they are committed."""
+
+    def __init__(self, store: Store):
+        super().__init__(store.spark, store.root)
+        self._store, self.commit_no, self.notes = store, store.commit_no + 1, store.notes
+        self._staging = NewFolder(store.spark, f"{store.root}/_staged")
+        self._added: dict[str, str] = {}
+        self._replaced: dict[str, set[str]] = defaultdict(set)
+
+    def _written(self, table: Table, partitions: Iterable | None = None) -> dict[str, list[str]]:
+        staged = (base for base, name in self._added.items() if name == table.name)
+        return {base: self._parts(table, base, partitions) for base in staged}
+
+    def _sources(self, table: Table, partitions: Iterable | None) -> dict[str, list[str]]:
+        kept = set(self._parts(table, table.name, partitions)) - self._replaced[table.name]
+        return {table.name: sorted(kept), **self._written(table, partitions)}
 
     def read_written(self, table: Table) -> DataFrame:
         """The rows that this transaction has written to the table."""
-        own = f"{self.root}/{table.name}/{self._version_prefix}"
-        return self._load(table, [path for path in self.folders(table) if path.startswith(own)])
+        return self._load(table, self._written(table))
+
+    def _stage(self, table: Table) -> str:
+        base = f"_staged/{self._staging.name}/{len(self._added)}"
+        self._added[base] = table.name
+        return f"{self.root}/{base}"
+
+    def _clear(self, table: Table, partitions: Iterable | None) -> None:
+        if any(self._written(table, partitions).values()):
+            raise ValueError(f"a transaction cannot replace its own rows of {table.name}")
+        self._replaced[table.name].update(self._parts(table, table.name, partitions))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. A large partition is written by many tasks, a small one as a single file."""
-        version = self._version_prefix + uuid.uuid4().hex[:8]
-        folder = f"{self.root}/{table.name}/{version}"
         rows = rows.select(table.columns)
-        if table.partition:
-            with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
-                balanced = rows.hint("rebalance", table.partition)
-                balanced.write.save(folder, table.file_format, partitionBy=table.partition)
-            written = [name for name in Location(self.spark, folder).children() if "=" in name]
-        else:
-            rows.write.save(folder, table.file_format)
-            written = [""]
-        for partition in written:
-            self._versions.setdefault(table.name, {}).setdefault(partition, []).append(version)
+        if not table.partition:
+            rows.write.save(self._stage(table), table.file_format)
+            return
+        with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
+            balanced = rows.hint("rebalance", table.partition)
+            balanced.write.save(self._stage(table), table.file_format, partitionBy=table.partition)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable | None = None) -> None:
         """Make the rows the whole content of the table, or of the partitions that they lie in.
 
-        A listed partition without new rows becomes empty.
+        A listed partition without new rows is no longer part of the table.
         """
-        versions = self._versions.get(table.name, {})
-        for folder in list(versions) if partitions is None else map(table.folder_of, partitions):
-            versions.pop(folder, None)
+        self._clear(table, partitions)
         self.append(table, rows)
 
-    def commit(self) -> None:
-        """Show all changes to readers at once, by renaming one file."""
-        draft = Location(self.spark, f"{self.root}/_commits/{uuid.uuid4().hex}.draft")
-        draft.create(json.dumps({"batches": self.batches, "tables": self._versions}))
-        if not draft.rename(self._commit_file(self.commit_no + 1)):
-            raise ConcurrentCommitError(f"{self.root} changed after commit {self.commit_no}")
-
-
-class Store:
-    """An output folder. Without a ``root``, a new one that lasts as long as the application."""
-
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_folder(spark)
+    def replace_partition(self, table: Table, value, rows: DataFrame) -> None:
+        """Make the rows the content of one partition, which gets a folder even if it is empty."""
+        self._clear(table, [value])
+        rows = rows.select([name for name in table.columns if name != table.partition])
+        rows.write.save(f"{self._stage(table)}/{table.folder_of(value)}", table.file_format)
 
-    def snapshot(self) -> Snapshot:
-        """A consistent view of all tables, which later commits do not change."""
-        return Snapshot(self.spark, self.root)
-
-    def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
-        """The committed rows of the table, or of some partitions."""
-        return self.snapshot().read(table, partitions)
-
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit the block's changes at its end. If it fails or is stopped, nothing changes.
-
-        Tables that are materialized inside the block last only as long as the block.
-        """
-        changes = Transaction(self.spark, self.root)
-        with short_lived_scratch():
-            yield changes
-        changes.commit()
+    def commit(self) -> None:
+        """Make all changes count at once."""
+        replaced = [f"{name}/{part}" for name, parts in self._replaced.items() for part in parts]
+        commit = {"notes": self.notes, "replaced": sorted(replaced), "added": self._added}
+        self._store.apply(self.commit_no, commit)
+        self._staging.remove()

@@ -1,14 +1,15 @@
 """The input tables: their declared schemas, and how they are read as batches or streams."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from valuesift.errors import SchemaError
+from valuesift.sources import json_lines
 from valuesift.sources.files import Location
 
 FORMATS = ("parquet", "orc", "json")
@@ -16,11 +17,35 @@ FORMATS = ("parquet", "orc", "json")
 
 @dataclass(frozen=True)
 class Input:
-    """An input table. Columns that are not ``required`` matter only to some of the jobs."""
+    """An input table. Columns that are not ``required`` matter only to some of the jobs.
+
+    The ``replaceable`` ones may be absent in favour of a column under the feed's own name.
+    """
 
     name: str
     schema: str
     required: tuple[str, ...]
+    replaceable: tuple[str, ...] = ()
+
+    @property
+    def is_open(self) -> bool:
+        """Whether columns that are not declared can matter, whichever file they are in."""
+        return bool(self.replaceable)
+
+    def lacking(self, names: Iterable[str]) -> list[str]:
+        """The required columns that are not among the names."""
+        present = {name.lower() for name in names}
+        return [name for name in self.required if name not in present]
+
+    def schema_for(self, stored: StructType) -> StructType:
+        """The declared columns with their declared types, then the other stored ones."""
+        others = {field.name.lower(): field for field in stored}
+        declared = [
+            field
+            for field in StructType.fromDDL(self.schema)
+            if others.pop(field.name, None) or not stored or field.name not in self.replaceable
+        ]
+        return StructType([*declared, *others.values()])
 
 
 DISCLOSURES = Input(
@@ -41,6 +66,7 @@ LISTING = Input(
     "code string, issuer_name_english string, issuer_name string, sector_name string, "
     "market_name string",
     required=("code",),
+    replaceable=("issuer_name",),
 )
 LANDED_PAGES = Input(
     "landed_pages",
@@ -66,55 +92,80 @@ INPUTS = {
 
 
 class Market:
-    """The input tables in a folder, each a file or folder named ``<table>.<format>``."""
+    """The input tables in a folder. A table is all files and folders named ``<table>.<format>``.
+
+    Its files are aligned by column name, in any case and order, and a column that some of them lack
+    is null there. A table is refused if it has a broken line or no file has a required column.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
-    def _locate(self, table: Input) -> tuple[str, str]:
-        for file_format in FORMATS:
-            path = f"{self.data_dir}/{table.name}.{file_format}"
-            if Location(self.spark, path).exists():
-                return path, file_format
-        raise SchemaError(f"{self.data_dir} has no {table.name} table as {', '.join(FORMATS)}")
-
-    def _schema(self, table: Input, path: str, file_format: str) -> StructType:
-        """The stored columns with their declared types; unknown columns pass through.
-
-        JSON files and a folder without files have no stored schema and are read as declared.
-        """
-        declared = StructType.fromDDL(table.schema)
+    def _stored_schema(self, table: Input, path: str, file_format: str) -> StructType:
+        """The columns that the files have; none if there are no files or no records."""
         if file_format == "json":
-            return declared
+            lines = self.spark.read.text(path)
+            names = [*json_lines.checked_fields(lines), *lines.drop("value").columns]
+            return StructType([StructField(name, StringType()) for name in names])
         try:
-            stored = self.spark.read.load(path, file_format).schema
+            stored = self.spark.read.load(path, file_format, mergeSchema=table.is_open).schema
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return declared
+                return StructType()
             raise
-        fields = {field.name.lower(): field for field in stored}
-        missing = [name for name in table.required if name not in fields]
-        if missing:
-            raise SchemaError(f"{path} lacks the required columns {', '.join(missing)}")
-        fields.update({field.name: field for field in declared if field.name in fields})
-        return StructType(list(fields.values()))
+        # Reading every file's footer is slow, and needless once one has the required columns.
+        if table.lacking(stored.names) and not table.is_open:
+            return self.spark.read.load(path, file_format, mergeSchema=True).schema
+        return stored
+
+    def _parts(self, table: Input) -> list[tuple[str, str, StructType]]:
+        """For each format that the table comes in: its path, the format and its stored columns."""
+        paths = {kind: f"{self.data_dir}/{table.name}.{kind}" for kind in FORMATS}
+        stored = {
+            kind: self._stored_schema(table, path, kind)
+            for kind, path in paths.items()
+            if Location(self.spark, path).exists()
+        }
+        if not stored:
+            raise SchemaError(f"{self.data_dir} has no {table.name} table as {', '.join(FORMATS)}")
+        names = [name for schema in stored.values() for name in schema.names]
+        if names and (missing := ", ".join(table.lacking(names))):
+            raise SchemaError(f"{self.data_dir}/{table.name} lacks the required columns {missing}")
+        return [(paths[kind], kind, schema) for kind, schema in stored.items()]
+
+    def _load(self, table: Input, load: Callable[..., DataFrame]) -> DataFrame:
+        """Join up the parts, each opened by ``load`` from its path, format and schema."""
+        batches = []
+        for path, file_format, stored in self._parts(table):
+            schema = table.schema_for(stored)
+            if file_format == "json":
+                fields = list(dict.fromkeys(stored.names + schema.names))
+                texts = json_lines.as_columns(load(path, "text", None), fields)
+                typed = (texts[f"`{it.name}`"].cast(it.dataType).alias(it.name) for it in schema)
+                batches.append(texts.select(*typed))
+            else:
+                batches.append(load(path, file_format, schema))
+        return union_batches(batches)
 
     def read(self, table: Input) -> DataFrame:
         """The table as it is now."""
-        path, file_format = self._locate(table)
-        return self.spark.read.load(path, file_format, self._schema(table, path, file_format))
+        return self._load(table, lambda *source: self.spark.read.load(*source))
 
     def stream(self, table: Input, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, present and future."""
-        path, file_format = self._locate(table)
-        reader = self.spark.readStream.schema(self._schema(table, path, file_format))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if Location(self.spark, path).is_file():
-            # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
-        return reader.load(path, file_format)
+
+        def follow(path: str, file_format: str, schema: StructType | None) -> DataFrame:
+            reader = self.spark.readStream
+            if files_per_batch:
+                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            if Location(self.spark, path).is_file():
+                # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
+                path = f"{path[:-1]}[{path[-1]}]"
+            rows = reader.load(path, file_format, schema)
+            return json_lines.failing_on_broken(rows) if file_format == "text" else rows
+
+        return self._load(table, follow)
 
     @cached_property
     def disclosures(self) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from valuesift.functions.dates import is_weekday, month_start
 from valuesift.functions.metrics import price_ratios
 from valuesift.operators.filings import ACTUALS, last_known, parse_measures
-from valuesift.operators.joins import join_null_safe, prefilter
+from valuesift.operators.joins import join_null_safe, lookup_join
 from valuesift.operators.sessions import with_price
 from valuesift.sources.scratch import materialize
 from valuesift.sources.store import Store, Table, Transaction
 from valuesift.sources.tables import DAILY_BARS, DISCLOSURES, Market, union_batches
-from valuesift.streaming.runner import Pace, run_into, stored_on_days_of
+from valuesift.streaming.runner import Pace, code_bucket, run_into, stored_on_days_of
 from valuesift.warehouse.merging import upsert
 
 NEW_FILINGS = Table(
@@ -21,7 +21,9 @@ NEW_FILINGS = Table(
     partition="month",
 )
 LATEST_VALUES = Table(
-    "latest_values", "code string, last_date date, sales double, op double, eps double, bps double"
+    "latest_values",
+    "code string, last_date date, sales double, op double, eps double, bps double, bucket int",
+    partition="bucket",
 )
 # The filings and bars that a later arrival may still pair with. Only bars have a price.
 PARTNERS = Table(
@@ -69,9 +71,10 @@ def stream_latest_values(
             F.max("disc_date").alias("last_date"),
             *[last_known(measure).alias(measure) for measure in ACTUALS],
         )
+        .withColumn("bucket", code_bucket())
     )
     store = Store(spark, output)
-    return run_into(store, LATEST_VALUES, latest, store_changed, pace, output_mode="update")
+    return run_into(store, LATEST_VALUES, latest, store_changed, pace, "update").drop("bucket")
 
 
 def _pairs(filing_side: DataFrame, bar_side: DataFrame) -> DataFrame:
@@ -83,21 +86,16 @@ def _pairs(filing_side: DataFrame, bar_side: DataFrame) -> DataFrame:
     bars = bar_side.where(F.col("price").isNotNull()).select(
         *keys, F.col("seq").alias("bar_seq"), "price"
     )
-    return filings.join(prefilter(bars, filings, keys).distinct(), keys)
+    return lookup_join(bars, filings, keys)
 
 
 def _append_valuations(changes: Transaction, batch: DataFrame) -> None:
     """Emit each pair in the batch in which the later of its two rows first arrives."""
-    days = batch.withColumn("disc_date", F.col("day"))
-    earlier = stored_on_days_of(changes, PARTNERS, days, "day")
-    emitted = stored_on_days_of(changes, VALUATIONS, days, "disc_date")
-    changes.append(PARTNERS, batch.withColumn("month", month_start(F.col("day"))))
+    earlier = stored_on_days_of(changes, PARTNERS, batch, "day")
+    dated = batch.withColumn("month", month_start(F.col("day"))).select(PARTNERS.columns)
+    changes.append(PARTNERS, join_null_safe(dated.distinct(), earlier, dated.columns, "left_anti"))
     arrived = changes.read_written(PARTNERS)
-    pairs = (
-        _pairs(arrived, earlier.unionByName(arrived))
-        .unionByName(_pairs(earlier, arrived))
-        .join(emitted, ["filing_seq", "bar_seq"], "left_anti")
-    )
+    pairs = _pairs(arrived, earlier.unionByName(arrived)).unionByName(_pairs(earlier, arrived))
     changes.append(VALUATIONS, pairs.withColumns({"disc_date": F.col("day"), **price_ratios()}))
 
 

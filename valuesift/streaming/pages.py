@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuesift.operators.joins import join_null_safe
+from valuesift.operators.joins import lookup_join
 from valuesift.operators.pages import (
     MISSING_PAGE,
-    PAGE,
     REQUEST,
-    judged_requests,
+    as_delivered,
+    open_pages,
     page_records,
-    with_fields,
+    request_outcomes,
 )
-from valuesift.sources.scratch import materialize
+from valuesift.sources.scratch import materialize, measured
 from valuesift.sources.store import Store, Table, Transaction
 from valuesift.sources.tables import LANDED_PAGES, Market
 from valuesift.streaming.runner import Pace, run_into
@@ -25,7 +25,9 @@ RECORDS = Table(
     partition="run_date",
 )
 WAITING_PAGES = Table(
-    "waiting_pages", f"{REQUEST_SCHEMA}, page_no int, status int, body string", partition="run_date"
+    "waiting_pages",
+    f"{REQUEST_SCHEMA}, page_no int, ending int, payload_key string, payload string",
+    partition="run_date",
 )
 SETTLED_REQUESTS = Table(
     "settled_requests", f"{REQUEST_SCHEMA}, outcome string, end_page int", partition="run_date"
@@ -36,14 +38,13 @@ def _settle_requests(changes: Transaction, batch: DataFrame) -> None:
     """Judge the waiting and the new pages together; only a missing page leaves a request open."""
     run_dates = distinct_values(batch, "run_date")
     settled_earlier = changes.read(SETTLED_REQUESTS, run_dates)
-    relevant = join_null_safe(batch, settled_earlier, REQUEST, "left_anti")
-    pages = materialize(
-        relevant.unionByName(changes.read(WAITING_PAGES, run_dates)).dropDuplicates(PAGE)
-    )
-    settled = judged_requests(pages).where(F.col("outcome") != MISSING_PAGE)
-    changes.append(RECORDS, with_fields(page_records(pages, settled), code="Code"))
-    changes.append(SETTLED_REQUESTS, settled)
-    changes.replace(WAITING_PAGES, join_null_safe(pages, settled, REQUEST, "left_anti"), run_dates)
+    relevant = open_pages(lookup_join(batch, settled_earlier, REQUEST, "left_anti")).drop("row_no")
+    waiting = relevant.unionByName(changes.read(WAITING_PAGES, run_dates))
+    opened = materialize(waiting.withColumn("row_no", F.monotonically_increasing_id()))
+    settled = measured(request_outcomes(opened).where(F.col("outcome") != MISSING_PAGE))
+    changes.append(RECORDS, as_delivered(page_records(opened, settled)))
+    changes.append(SETTLED_REQUESTS, settled.rows)
+    changes.replace(WAITING_PAGES, lookup_join(opened, settled, REQUEST, "left_anti"), run_dates)
 
 
 def stream_page_ingest(
@@ -52,4 +53,4 @@ def stream_page_ingest(
     """Unpack responses continuously, releasing a request's records once all its pages are in."""
     store = Store(spark, output)
     pages = Market(spark, data_dir).stream(LANDED_PAGES, pace.files_per_batch)
-    return run_into(store, RECORDS, pages.select(WAITING_PAGES.columns), _settle_requests, pace)
+    return run_into(store, RECORDS, pages, _settle_requests, pace)

@@ -3,12 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuesift.sources.store import Snapshot, Store, Table, Transaction
+from valuesift.errors import ChangedSettingsError
+from valuesift.sources.store import Store, Table, Tables, Transaction
 from valuesift.warehouse.merging import distinct_values
 
+# Tables with a row per company are cut into so many buckets, and a batch rewrites only its own.
+CODE_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -18,6 +22,20 @@ class Pace:
     interval: str | None = None
 
 
+def code_bucket() -> Column:
+    """The bucket of a row's ``code``."""
+    return F.pmod(F.hash("code"), F.lit(CODE_BUCKETS))
+
+
+def require_same_settings(store: Store, result: Table, settings: tuple) -> None:
+    """Raise ``ChangedSettingsError`` if the store's result was begun with other settings."""
+    earlier = store.notes.get(result.name, {}).get("settings", repr(settings))
+    if earlier != repr(settings):
+        raise ChangedSettingsError(
+            f"{store.root} holds {result.name} for {earlier}; other settings need another output"
+        )
+
+
 def run_into(
     store: Store,
     result: Table,
@@ -25,24 +43,27 @@ def run_into(
     apply: Callable[[Transaction, DataFrame], None],
     pace: Pace = Pace(),
     output_mode: str = "append",
+    settings: tuple = (),
 ) -> DataFrame:
     """Apply each batch in a transaction until the stream ends, and return the ``result`` table.
 
     The commit records the batch's number. If Spark replays a batch after a stop that fell between
     that commit and its own checkpoint, the batch is computed again, as its state requires, but it
-    is not applied again. The store also holds the checkpoint, under the result's name.
+    is not applied again. The store also holds the checkpoint, under the result's name, and
+    refuses to go on under other ``settings`` than those with which it was begun.
     """
+    require_same_settings(store, result, settings)
     checkpoint = f"{store.root}/_checkpoints/{result.name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        applied = store.snapshot().batches.get(result.name, -1)
+        applied = store.notes.get(result.name, {}).get("batch", -1)
         if batch_id < applied:
             raise RuntimeError(f"{checkpoint} is older than its store, so batches would repeat")
         if batch_id == applied:
             batch.write.format("noop").mode("append").save()
             return
         with store.transaction() as changes:
-            changes.batches[result.name] = batch_id
+            changes.notes[result.name] = {"batch": batch_id, "settings": repr(settings)}
             apply(changes, batch)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
@@ -55,13 +76,13 @@ def run_into(
     return store.read(result)
 
 
-def stored_on_days_of(tables: Snapshot, table: Table, rows: DataFrame, day: str) -> DataFrame:
+def stored_on_days_of(tables: Tables, table: Table, rows: DataFrame, day: str) -> DataFrame:
     """The rows of a table laid out by month that lie on any of the given rows' days.
 
     Months prune folders. The days reach the Parquet reader and prune files, each of which holds
     the few days that arrived together.
     """
-    if not tables.folders(table):
+    if not tables.has(table):
         return tables.read(table)
     days = distinct_values(rows, day)
     months = tables.read(table, {value and value.replace(day=1) for value in days})

@@ -8,21 +8,33 @@ from pyspark.sql import functions as F
 from valuesift.config import DEFAULT_RUN_DATE, PRICE, Periods, Thresholds
 from valuesift.functions.dates import in_period, is_weekday, month_start
 from valuesift.operators import filings
+from valuesift.operators.joins import lookup_join
 from valuesift.operators.screening import candidates, cheap_enough
 from valuesift.operators.sessions import with_price
 from valuesift.sources.scratch import materialize
 from valuesift.sources.store import Store, Table, Transaction
 from valuesift.sources.tables import DAILY_BARS, DISCLOSURES, Market, union_batches
-from valuesift.streaming.runner import Pace, run_into, stored_on_days_of
+from valuesift.streaming.runner import (
+    Pace,
+    code_bucket,
+    require_same_settings,
+    run_into,
+    stored_on_days_of,
+)
 from valuesift.warehouse.merging import upsert
 from valuesift.warehouse.publishing import METRICS_SCHEMA
 
 COMPANIES = Table(
     "live_companies",
     "code string, sales double, op double, eps double, bps double, sales_prev double, "
-    "op_prev double, session_date date, price double",
+    "op_prev double, session_date date, price double, bucket int",
+    partition="bucket",
+)
+LIVE_MATCHES = Table(
+    "live_matches",
+    f"code string, session_date date, {METRICS_SCHEMA}, bucket int",
+    partition="bucket",
 )
-LIVE_MATCHES = Table("live_matches", f"code string, session_date date, {METRICS_SCHEMA}")
 WATCH_LIST = Table("watch_list", "code string, eps double, bps double")
 ALERTS = Table(
     "alert_outbox",
@@ -43,17 +55,22 @@ def stream_screen(
     """Keep one run date's matches up to date while its filings and prices are still arriving.
 
     The state is one row per code: its latest figures and its newest bar. The session is the newest
-    date in any of those rows, the null code's included. One bar can move it for everybody, so the
-    matches are derived anew from all rows after each batch.
+    date in any of those rows, the null code's included. A batch rewrites only the buckets of its
+    own codes, unless it moves the session and with it everybody's price.
     """
 
-    def store_matches(changes: Transaction, changed: DataFrame) -> None:
-        upsert(changes, COMPANIES, materialize(changed), ["code"])
-        companies = changes.read(COMPANIES)
-        session = companies.agg(F.max("session_date")).scalar()
-        priced = companies.where(F.col("code").isNotNull() & (F.col("session_date") == session))
+    def store_matches(changes: Transaction, batch: DataFrame) -> None:
+        changed = materialize(batch.withColumn("bucket", code_bucket()))
+        newest = dict(changed.groupBy("bucket").agg(F.max("session_date").cast("string")).collect())
+        upsert(changes, COMPANIES, changed, ["code"])
+        earlier = changes.notes.get(COMPANIES.name, {}).get("session")
+        session = max(filter(None, [earlier, *newest.values()]), default=None)
+        changes.notes[COMPANIES.name] = {"session": session}
+        buckets = list(newest) if session == earlier else None
+        on_session = F.col("session_date") == F.lit(session).cast("date")
+        priced = changes.read(COMPANIES, buckets).where(F.col("code").isNotNull() & on_session)
         wanted = candidates(filings.with_growth(priced), thresholds)
-        changes.replace(LIVE_MATCHES, cheap_enough(wanted, thresholds))
+        changes.replace(LIVE_MATCHES, cheap_enough(wanted, thresholds), buckets)
 
     market = Market(spark, data_dir)
     arriving_filings = market.stream(DISCLOSURES, pace.files_per_batch)
@@ -69,8 +86,9 @@ def stream_screen(
             F.max_by("price", F.struct("bar_date", "seq")).alias("price"),
         )
     )
-    store = Store(spark, output)
-    return run_into(store, LIVE_MATCHES, companies, store_matches, pace, output_mode="update")
+    store, settings = Store(spark, output), (run_date, thresholds, periods)
+    matches = run_into(store, LIVE_MATCHES, companies, store_matches, pace, "update", settings)
+    return matches.drop("bucket")
 
 
 def stream_price_alerts(
@@ -89,16 +107,20 @@ def stream_price_alerts(
     """
 
     def append_alerts(changes: Transaction, batch: DataFrame) -> None:
-        cheap = cheap_enough(with_price(batch.join(changes.read(WATCH_LIST), "code")), thresholds)
+        watched = lookup_join(with_price(batch), changes.read(WATCH_LIST), ["code"])
+        cheap = cheap_enough(watched, thresholds)
         alerts = cheap.select("code", "bar_date", "eps", "bps").distinct()
         sent = stored_on_days_of(changes, ALERTS, batch, "bar_date")
         unsent = alerts.join(sent, ["code", "bar_date"], "left_anti")
         changes.append(ALERTS, unsent.withColumn("month", month_start(F.col("bar_date"))))
 
     market, store = Market(spark, data_dir), Store(spark, output)
-    if not store.snapshot().folders(WATCH_LIST):
+    settings = run_date, thresholds, periods
+    require_same_settings(store, WATCH_LIST, settings)
+    if not store.has(WATCH_LIST):
         figures = filings.period_growth(market.disclosures, run_date, periods)
         with store.transaction() as changes:
+            changes.notes[WATCH_LIST.name] = {"settings": repr(settings)}
             changes.append(WATCH_LIST, candidates(figures, thresholds))
     day, anchor = F.col("bar_date"), run_date - timedelta(periods.delay_days)
     bars = market.stream(DAILY_BARS, pace.files_per_batch).where(is_weekday(day) & (day > anchor))

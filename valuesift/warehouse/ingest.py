@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuesift.functions import json
 from valuesift.operators.name_history import merge_snapshots, snapshot_names
 from valuesift.operators.pages import (
     BARS_ENDPOINT,
@@ -14,11 +15,13 @@ from valuesift.operators.pages import (
     PAGE,
     REQUEST,
     RUN,
-    judged_requests,
+    newest_fetches,
+    open_pages,
     page_records,
+    request_outcomes,
 )
-from valuesift.operators.records import asks, bar_rows, filing_rows, listing_rows, name_fields
-from valuesift.sources.scratch import lookup_table, materialize
+from valuesift.operators.records import asks, bar_rows, filing_rows, listing_rows, typed_rows
+from valuesift.sources.scratch import materialize, measured
 from valuesift.sources.store import Store, Table, Transaction
 from valuesift.warehouse.merging import append_new, distinct_values
 
@@ -53,6 +56,7 @@ QUARANTINE = Table(
 NAME_HISTORY = Table(
     "name_history",
     "feed_id bigint, code string, valid_from date, valid_to date, company_name string",
+    partition="valid_to",
 )
 NAME_SNAPSHOTS = Table("name_snapshots", "feed_id bigint, run_date date")
 
@@ -60,7 +64,7 @@ NAME_SNAPSHOTS = Table("name_snapshots", "feed_id bigint, run_date date")
 def _parsed_once(rows: DataFrame, table: Table) -> DataFrame:
     """Materialize typed rows, keeping the raw record only of those that will be quarantined."""
     columns = dict.fromkeys([*PAGE, *table.columns])
-    record = F.when(F.col("code").isNull(), F.col("record")).alias("record")
+    record = F.when(F.col("code").isNull(), json.unmask(F.col("record"))).alias("record")
     return materialize(rows.select(*columns, record))
 
 
@@ -88,11 +92,7 @@ def _newer_fetches(outcomes: DataFrame, loaded: DataFrame) -> DataFrame:
     subject = ["feed_id", "endpoint", "request_date"]
     loaded_runs = loaded.groupBy(*subject).agg(F.max("run_date").alias("loaded_run"))
     return (
-        outcomes.where(F.col("outcome") == COMPLETE)
-        .groupBy(*subject, "outcome")
-        .agg(
-            F.max("run_date").alias("run_date"), F.max_by("end_page", "run_date").alias("end_page")
-        )
+        newest_fetches(outcomes)
         .join(loaded_runs, subject, "left")
         .where(F.col("loaded_run").isNull() | (F.col("loaded_run") < F.col("run_date")))
         .drop("loaded_run")
@@ -102,15 +102,16 @@ def _newer_fetches(outcomes: DataFrame, loaded: DataFrame) -> DataFrame:
 def _load_dated(
     store: Store, pages: DataFrame, table: Table, to_rows: Callable[[DataFrame], DataFrame]
 ) -> None:
-    outcomes = judged_requests(pages)
+    opened = materialize(open_pages(pages))
+    outcomes = materialize(request_outcomes(opened))
     with store.transaction() as changes:
-        fresh = lookup_table(_newer_fetches(outcomes, changes.read(FETCHES)))
-        rows = _parsed_once(to_rows(page_records(pages, fresh)), table)
-        days = distinct_values(fresh, "request_date")
-        refetched = fresh.select("feed_id", F.col("request_date").alias(table.partition))
+        fresh = measured(_newer_fetches(outcomes, changes.read(FETCHES)))
+        rows = _parsed_once(to_rows(page_records(opened, fresh)), table)
+        days = distinct_values(fresh.rows, "request_date")
+        refetched = fresh.rows.select("feed_id", F.col("request_date").alias(table.partition))
         kept = changes.read(table, days).join(refetched, refetched.columns, "left_anti")
         changes.replace(table, kept.unionByName(_loadable(rows, table)), days)
-        changes.append(FETCHES, fresh)
+        changes.append(FETCHES, fresh.rows)
         _quarantine(changes, outcomes, rows)
 
 
@@ -125,10 +126,9 @@ def load_bar_pages(store: Store, pages: DataFrame) -> None:
 
 
 def _unpack_lists(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    list_pages = pages.where(asks(LISTING_ENDPOINT))
-    outcomes = judged_requests(list_pages)
-    records = materialize(page_records(list_pages, outcomes))
-    return outcomes, listing_rows(records, name_fields(records))
+    opened = materialize(open_pages(pages.where(asks(LISTING_ENDPOINT))))
+    outcomes = measured(request_outcomes(opened))
+    return outcomes.rows, listing_rows(materialize(typed_rows(page_records(opened, outcomes))))
 
 
 def load_listing_pages(store: Store, pages: DataFrame) -> None:
@@ -141,10 +141,19 @@ def load_listing_pages(store: Store, pages: DataFrame) -> None:
 
 
 def load_name_history(store: Store, pages: DataFrame) -> None:
-    """Merge the company lists among the pages into the name history, each of them once."""
+    """Merge the company lists among the pages into the name history, each of them once.
+
+    Names that ended before the oldest new list are neither read nor rewritten.
+    """
     lists = _loadable(_unpack_lists(pages)[1], LISTS)
     with store.transaction() as changes:
         merged = changes.read(NAME_SNAPSHOTS)
         names = materialize(snapshot_names(lists.join(merged, RUN, "left_anti")))
-        changes.replace(NAME_HISTORY, merge_snapshots(changes.read(NAME_HISTORY), merged, names))
+        new_dates = distinct_values(names, "run_date")
+        if not new_dates:
+            return
+        later = [day for day in distinct_values(merged, "run_date") if day > min(new_dates)]
+        endings = [None, *new_dates, *later]
+        history = merge_snapshots(changes.read(NAME_HISTORY, endings), merged, names)
+        changes.replace(NAME_HISTORY, history, endings)
         changes.append(NAME_SNAPSHOTS, names.select(*RUN).distinct())

@@ -1,16 +1,19 @@
 """A stored history of matches that is refreshed when late filings and corrected prices arrive."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuesift.config import CURRENT, PRIOR, Thresholds
+from valuesift.config import CURRENT, PRICE, PRIOR, Thresholds
+from valuesift.functions.dates import is_among
 from valuesift.functions.metrics import METRICS
 from valuesift.operators.calendar import RunCalendar
 from valuesift.operators.history import passing_history
 from valuesift.operators.sessions import run_sessions
 from valuesift.sources.scratch import materialize
 from valuesift.sources.store import Store, Table
-from valuesift.warehouse.merging import append_new, distinct_values
+from valuesift.warehouse.merging import distinct_values
 from valuesift.warehouse.publishing import METRICS_SCHEMA
 
 HISTORY = Table(
@@ -20,32 +23,32 @@ HISTORY = Table(
 COVERED_RUNS = Table("covered_runs", "run_date date")
 
 
-def build(
-    store: Store,
-    disclosures: DataFrame,
-    bars: DataFrame,
-    calendar: RunCalendar,
-    thresholds: Thresholds = Thresholds(),
-) -> None:
-    """Store the passing companies of the calendar's run dates in place of what those dates had."""
-    passing = passing_history(disclosures, bars, calendar, thresholds)
-    with store.transaction() as changes:
-        changes.replace(HISTORY, passing, distinct_values(calendar.schedule, "run_date"))
-        append_new(changes, COVERED_RUNS, calendar.run_dates, ["run_date"])
+def _arrived_after(micros: int) -> Column:
+    return F.col("received_at") > F.timestamp_micros(F.lit(micros))
+
+
+def _last_arrival(disclosures: DataFrame, bars: DataFrame, known: int) -> int:
+    """The newest ``received_at`` in microseconds. Only rows after the ``known`` one are read."""
+    arrivals = disclosures.select("received_at").union(bars.select("received_at"))
+    newest = arrivals.where(_arrived_after(known)).agg(F.max(F.unix_micros("received_at")))
+    return newest.first()[0] or known
 
 
 def affected_runs(
     disclosures: DataFrame, bars: DataFrame, calendar: RunCalendar, is_new: Column
-) -> DataFrame:
+) -> set[date]:
     """The run dates with a new filing in one of their periods or a new bar on their session.
 
     A session that moves is covered, because it can only move to a day with new bars.
     """
-    filing_days = disclosures.where(is_new).select(F.col("disc_date").alias("request_date"))
-    bar_days = bars.where(is_new).select(F.col("bar_date").alias("session_date"))
-    by_filings = calendar.requests(CURRENT, PRIOR).join(filing_days.distinct(), "request_date")
-    by_bars = run_sessions(bars, calendar).join(bar_days.distinct(), "session_date")
-    return by_filings.select("run_date").union(by_bars.select("run_date")).distinct()
+    filed = calendar.rows_per_day(disclosures.where(is_new), "disc_date", CURRENT, PRIOR)
+    traded = calendar.rows_per_day(bars.where(is_new), "bar_date", PRICE)
+    return {
+        run
+        for run, session in run_sessions(bars, calendar).items()
+        if session in traded
+        or any(filed.keys() & calendar.periods.days(period, run) for period in (CURRENT, PRIOR))
+    }
 
 
 def refresh(
@@ -53,19 +56,31 @@ def refresh(
     disclosures: DataFrame,
     bars: DataFrame,
     calendar: RunCalendar,
-    is_new: Column,
     thresholds: Thresholds = Thresholds(),
 ) -> DataFrame:
-    """Recompute the run dates that new rows can affect, and tell how each match changed.
+    """Make the stored history equal a full recomputation, and tell how each match changed.
 
-    ``is_new`` selects the filings and bars that the stored history has not seen. Run dates that
-    have joined the schedule since are computed as well.
+    The store remembers its settings and the last arrival that it has seen. Under the same settings
+    only those run dates are computed that later arrivals can affect or that are new to the
+    schedule. Under others, all are. Dates that have left the schedule leave the history.
     """
-    old = store.read(HISTORY)
-    uncovered = calendar.run_dates.join(store.read(COVERED_RUNS), "run_date", "left_anti")
-    affected = materialize(affected_runs(disclosures, bars, calendar, is_new).union(uncovered))
-    build(store, disclosures, bars, RunCalendar(affected, calendar.periods), thresholds)
-    return differences(old, store.read(HISTORY))
+    settings, note = repr((thresholds, calendar.periods)), store.notes.get(HISTORY.name, {})
+    covered = set(distinct_values(store.read(COVERED_RUNS), "run_date"))
+    scheduled, seen = set(calendar.dates), note.get("last_arrival", 0)
+    stale = scheduled
+    if note.get("settings") == settings:
+        affected = affected_runs(disclosures, bars, calendar, _arrived_after(seen))
+        stale = affected | (scheduled - covered)
+    replaced = stale | (covered - scheduled)
+    old = materialize(store.read(HISTORY, replaced))
+    due = RunCalendar(calendar.schedule.where(is_among("run_date", stale)), calendar.periods)
+    with store.transaction() as changes:
+        changes.replace(HISTORY, passing_history(disclosures, bars, due, thresholds), replaced)
+        changes.replace(COVERED_RUNS, calendar.run_dates)
+        last_arrival = _last_arrival(disclosures, bars, seen)
+        changes.notes[HISTORY.name] = {"settings": settings, "last_arrival": last_arrival}
+    untouched = store.read(HISTORY, scheduled - stale).withColumn("change", F.lit("same"))
+    return differences(old, store.read(HISTORY, stale)).unionByName(untouched)
 
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:

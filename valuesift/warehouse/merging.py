@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from valuesift.operators.joins import join_null_safe
-from valuesift.sources.store import Snapshot, Table, Transaction
+from valuesift.sources.store import Table, Tables, Transaction
 
 
 def distinct_values(rows: DataFrame, column: str) -> list:
@@ -13,9 +13,9 @@ def distinct_values(rows: DataFrame, column: str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def _touched(tables: Snapshot, table: Table, rows: DataFrame) -> list | None:
+def _touched(tables: Tables, table: Table, rows: DataFrame) -> list | None:
     """The partitions that the rows lie in; None, for "all", if there is nothing to skip."""
-    if table.partition and tables.folders(table):
+    if table.partition and tables.has(table):
         return distinct_values(rows, table.partition)
     return None
 
@@ -39,7 +39,7 @@ def upsert(changes: Transaction, table: Table, rows: DataFrame, keys: Sequence[s
     changes.replace(table, others.unionByName(rows.select(table.columns)), touched)
 
 
-def not_stored(tables: Snapshot, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def not_stored(tables: Tables, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys the table lacks. The keys must determine the partition."""
     stored = tables.read(table, _touched(tables, table, rows))
     return join_null_safe(rows, stored, keys, "left_anti")

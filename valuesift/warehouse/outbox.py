@@ -63,5 +63,4 @@ def post_messages(store: Store, runs: LandedRuns, labels: DigestLabels = DigestL
 
 def run_record(store: Store) -> DataFrame:
     """Every recorded run with its status and, if it has posted one, its message."""
-    tables = store.snapshot()
-    return tables.read(STATUSES).join(tables.read(MESSAGES), RUN, "left")
+    return store.read(STATUSES).join(store.read(MESSAGES), RUN, "left")

@@ -13,7 +13,7 @@ from valuesift.operators.checks import OK, run_input_checks
 from valuesift.operators.digest import digest, run_digests
 from valuesift.operators.history import screen_history
 from valuesift.sources.scratch import materialize
-from valuesift.sources.store import Snapshot, Store, Table
+from valuesift.sources.store import Store, Table
 from valuesift.sources.tables import Market
 from valuesift.warehouse.merging import distinct_values
 
@@ -35,28 +35,26 @@ def publish(
     store: Store, matches: DataFrame, run_date: date, labels: DigestLabels = DigestLabels()
 ) -> None:
     """Store a run's matches and its message in place of those of an earlier run of that date."""
-    dated = {"run_date": F.lit(run_date)}
     with store.transaction() as changes:
-        changes.replace(MATCHES, matches.withColumns(dated), [run_date])
-        message = digest(changes.read(MATCHES, [run_date]), labels)
-        changes.replace(DIGESTS, message.withColumns(dated), [run_date])
+        changes.replace_partition(MATCHES, run_date, matches)
+        message = digest(changes.read_written(MATCHES), labels)
+        changes.replace_partition(DIGESTS, run_date, message)
 
 
-def _messages(tables: Snapshot, run_dates: Sequence[date] | None = None) -> DataFrame:
+def _messages(store: Store, run_dates: Sequence[date] | None = None) -> DataFrame:
     """The stored messages, without the line feed that ends each text file."""
     body = F.left("body", F.length("body") - 1)
-    return tables.read(DIGESTS, run_dates).withColumn("body", body)
+    return store.read(DIGESTS, run_dates).withColumn("body", body)
 
 
 def published(store: Store, run_dates: Sequence[date] | None = None) -> DataFrame:
     """Per published date, as read back: its number of matches and of codes, and its message."""
-    tables = store.snapshot()
     counts = (
-        tables.read(MATCHES, run_dates)
+        store.read(MATCHES, run_dates)
         .groupBy("run_date")
         .agg(F.count("*").alias("n_matches"), F.count_distinct("code").alias("n_codes"))
     )
-    return counts.join(_messages(tables, run_dates), "run_date", "right").fillna(0)
+    return counts.join(_messages(store, run_dates), "run_date", "right").fillna(0)
 
 
 def next_start_no(store: Store) -> int:
@@ -103,9 +101,8 @@ def work_through_schedule(
 
 def run_record(store: Store) -> DataFrame:
     """Per processed run date: its status, its matches and message, and the start that did it."""
-    tables = store.snapshot()
     return (
-        tables.read(RUNS)
-        .join(_messages(tables), "run_date", "left")
+        store.read(RUNS)
+        .join(_messages(store), "run_date", "left")
         .select("run_date", "status", "n_matches", "body", "start_no")
     )
