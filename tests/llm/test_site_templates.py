@@ -27,6 +27,10 @@ MARKUP = {
     "<div><h1>t</h1><div><p>the story</p></div><div><p>more</p></div></div><div><p>me too</p>": (
         "t\nthe story\nmore"
     ),
+    '<article class="tag-social"><h1>t</h1>a</article><footer>a long footer</footer>': "t\na",
+    '<div><div class="post-header"><h1>t</h1></div><p>the whole story</div><article>x</article>': (
+        "t\nthe whole story"
+    ),
     "<table><tr><td>a<td>b<tr><td>c</table><b><p>d</b>e</p></i></div>": "a\nb\nc\nde",
     "<![bogus[ x ]]><p>a</p><noscript><p>b</p></noscript><p>c <a href='cut off": "a\nc",
     "1 < 2 &#" + "9" * 5000: "1 < 2 \N{REPLACEMENT CHARACTER}",

@@ -1,6 +1,7 @@
 """Read one HTML page into blocks of text, each with the hash of the subtree that holds it."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -25,6 +26,7 @@ CHROME_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
     search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # For a start tag, the open elements that it ends besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -53,21 +55,25 @@ class Element:
             or bool(parent and parent.is_hidden)
         )
         self.in_link = tag == "a" or bool(parent and parent.in_link)
-        self.in_article = bool(parent and (parent.tag == "article" or parent.in_article))
-        self.is_main = tag == "main" or attributes.get("role") == "main"
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        marks = CHROME_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-        marks |= CHROME_TAGS & {tag}
-        if self.in_article:
-            # An article's own header holds its title, and an article within it is a comment.
-            self.is_chrome = bool(marks - {"header"}) or tag == "article"
-        else:
-            self.is_chrome = bool(marks) and tag not in ("html", "body")
+        self.in_article = tag == "article" or bool(parent and parent.in_article)
+        self.is_main = tag in ("article", "main") or attributes.get("role") == "main"
+        self.in_main = self.is_main or bool(parent and parent.in_main)
+        self.is_chrome = self._looks_like_chrome(attributes)
         self.is_hidden |= self.is_chrome and self.block is not self
         if self.block is self:
             self.path = xxhash.xxh64_intdigest(tag.encode(), parent.block.path if parent else 0)
             self.content = xxhash.xxh64(seed=self.path)
 
+    def _looks_like_chrome(self, attributes: dict) -> bool:
+        """An article within an article is a comment, and an article's own header has its title."""
+        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        words = set(map(str.lower, _NAME_WORD.findall(names)))
+        marks = (words & CHROME_WORDS) | (CHROME_TAGS & {self.tag})
+        if self.in_main or words & ARTICLE_WORDS:
+            marks.discard("header")
+        is_comment = self.tag == "article" and self.parent.in_article
+        return is_comment or (bool(marks) and self.tag not in ("html", "body"))
+
     @property
     def subtree(self) -> int:
         """A hash of the tags that lead to this block element, and of all text and blocks in it."""
@@ -91,7 +97,7 @@ class Page(HTMLParser):
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
         self._open = self.root = Element("", {}, None, 0)
-        self._pieces, self._link_chars = [], 0
+        self._n_open, self._pieces, self._link_chars = Counter(), [], 0
         # The final comment ends any tag or comment in the middle of which the page was cut off.
         self.feed(_HUGE_REFERENCE.sub("&#0", html.removeprefix("\ufeff")) + "<!-- -->")
         self._close(self.root)
@@ -107,6 +113,7 @@ class Page(HTMLParser):
         """End an open element and all that are open inside it."""
         while self._open is not element.parent:
             closed = self._open
+            self._n_open[closed.tag] -= 1
             if closed.block is closed:
                 self._end_block()
                 closed.blocks = range(closed.blocks.start, len(self.blocks))
@@ -116,6 +123,7 @@ class Page(HTMLParser):
             self._open = closed.parent
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        """Open an element, after ending those whose end tags HTML lets a page leave out."""
         if not self._open.is_hidden and (tag in BLOCK_TAGS or tag in ("br", "hr")):
             self._end_block()
         if tag in BLOCK_TAGS and self._open.is_hidden == self._open.block.is_hidden:
@@ -123,11 +131,13 @@ class Page(HTMLParser):
                 self._close(self._open.block)
         if tag not in VOID_TAGS:
             self._open = Element(tag, dict(attrs), self._open, len(self.blocks))
+            self._n_open[tag] += 1
             if self._open.is_hidden and self._open.parent.is_hidden:
                 self._open.block = self._open.parent.block
 
     def handle_endtag(self, tag: str) -> None:
-        element = self._open
+        """End the nearest such element. An inline end tag never ends a block."""
+        element = self._open if self._n_open[tag] else None
         while element and element.tag != tag:
             if tag not in BLOCK_TAGS and element.block is element and not element.is_hidden:
                 return
@@ -138,6 +148,7 @@ class Page(HTMLParser):
             self._end_block()
 
     def handle_data(self, data: str) -> None:
+        """Add visible text, whose character references are decoded, to the current block."""
         if not self._open.is_hidden:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open.in_link else 0

@@ -9,6 +9,7 @@ page or two. So what a page's own markup calls navigation, advert or the like go
 """
 
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -39,50 +40,53 @@ class Recurrence:
     min_body_share: float = 0.7
 
 
+def _totals(values: Iterable[int]) -> Callable[[Element], int]:
+    """For one value per block, a function that gives their sum within any element."""
+    sums = list(accumulate(values, initial=0))
+    return lambda element: sums[element.blocks.stop] - sums[element.blocks.start]
+
+
 def _outside_chrome(page: Page) -> list[bool]:
     """For each block, whether no element around it is marked as navigation, advert or the like.
 
-    A marked element with the title and most of the text is a frame around the page, and is spared.
+    A marked element that has the title is spared if it is the article or a frame around the page.
     """
-    chars = list(accumulate((len(block.text) for block in page.blocks), initial=0))
-    titles = list(accumulate((block.owner.tag == "h1" for block in page.blocks), initial=0))
-    depth = [0] * len(chars)
+    size = _totals(len(block.text) for block in page.blocks)
+    titles = _totals(block.owner.tag == "h1" for block in page.blocks)
+    depth = [0] * (len(page.blocks) + 1)
     for element in page.elements:
-        first, end = element.blocks.start, element.blocks.stop
-        has_title = titles[end] > titles[first] and element.tag not in ("header", "nav")
-        if element.is_chrome and not (has_title and 2 * (chars[end] - chars[first]) > chars[-1]):
-            depth[first] += 1
-            depth[end] -= 1
+        has_title = titles(element) and element.tag not in ("header", "nav")
+        is_spared = has_title and (element.is_main or 2 * size(element) > size(page.root))
+        if element.is_chrome and not is_spared:
+            depth[element.blocks.start] += 1
+            depth[element.blocks.stop] -= 1
     return [around == 0 for around in accumulate(depth[:-1])]
 
 
 def _locate_article(page: Page, is_content: list[bool]) -> tuple[range, range]:
     """The blocks that may belong to the article, and those of them that surely are its body.
 
-    Both are the largest ``article`` element, or else ``main``. On a page with neither, the body is
-    the element with the most text in its paragraphs, and the article reaches out to the title.
+    Both are the largest ``article`` element, or else ``main``, unless it is a mere teaser. Without
+    one, the body is the element with the most text in its paragraphs, and the article reaches out
+    from it to the title.
     """
     sizes = [
         len(block.text) if wanted and not block.is_mostly_links else 0
         for block, wanted in zip(page.blocks, is_content)
     ]
-    chars = list(accumulate(sizes, initial=0))
-
-    def size(element: Element) -> int:
-        return chars[element.blocks.stop] - chars[element.blocks.start]
-
-    marked = [e for e in page.elements if (e.tag == "article" or e.is_main) and size(e)]
+    is_title = [block.owner.tag == "h1" and n > 0 for block, n in zip(page.blocks, sizes)]
+    size, titles, least = _totals(sizes), _totals(is_title), sum(sizes) / 4
+    marked = [e for e in page.elements if e.is_main and (titles(e) or size(e) > least)]
     if marked:
-        article = max(marked, key=lambda element: (element.tag == "article", size(element)))
+        article = max(marked, key=lambda e: (e.tag == "article", titles(e) > 0, size(e)))
         return article.blocks, article.blocks
     held = Counter({page.root: 0})
     for block, n_chars in zip(page.blocks, sizes):
         is_paragraph = block.owner.parent and len(block.owner.blocks) == 1
         held[block.owner.parent.block if is_paragraph else block.owner] += n_chars
     article = body = max(held, key=held.get)
-    above = enumerate(page.blocks[: body.blocks.stop])
-    titles = [at for at, block in above if sizes[at] and block.owner.tag == "h1"]
-    while article.parent and not (titles and titles[-1] in article.blocks):
+    title = max((at for at in range(body.blocks.stop) if is_title[at]), default=-1)
+    while article.parent and title not in article.blocks:
         article = article.parent.block
     return article.blocks, body.blocks if body.tag not in ("", "body") else range(0)
 
