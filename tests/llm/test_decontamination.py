@@ -1,17 +1,16 @@
 """The prefix-filtered join finds what sliding every window over every document finds."""
 
-import hashlib
 import math
 import re
-from collections import defaultdict
 from random import Random
 
+import duckdb
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, with_clashing_columns
 from valuesift.llm import decontamination, jobs
 from valuesift.llm.decontamination import Overlap, drop_contaminated, find_contamination
-from valuesift.llm.documents import read_table
 
 ITEMS = "item_id long, text string"
 
@@ -64,23 +63,13 @@ def test_a_benchmark_too_large_to_filter_or_broadcast(spark, monkeypatch, nothin
     check_against_sliding(spark, Overlap(4, 3))
 
 
-def test_the_sample_equals_a_lookup_of_every_window(spark, sample_dir):
-    holders = defaultdict(set)
-    for item_id, text in read_table(spark, sample_dir, "benchmark").collect():
-        for window in runs(words_of(text), min(10, len(words_of(text)))):
-            holders[window].add(str(item_id))
-    expected = []
-    for row in read_table(spark, sample_dir, "documents").collect():
-        words, hit, ids = words_of(row.text), set(), set()
-        for length in set(map(len, holders)):
-            for start, stretch in enumerate(runs(words, length)):
-                if stretch in holders:
-                    hit.update(range(start, start + length))
-                    ids |= holders[stretch]
-        digest = hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest()
-        expected.append((row.doc_id, len(words), len(hit), len(ids), digest, bool(hit)))
-    assert any(row[-1] for row in expected)
-    assert sorted(jobs.benchmark_overlap(spark, sample_dir).collect()) == sorted(expected)
+def test_the_sample_equals_a_join_of_all_runs_with_all_windows(spark, sample_dir):
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+        expected = database.sql(jobs.BENCHMARK_OVERLAP_SQL).to_arrow_table()
+    assert any(expected["contaminated"].to_pylist())
+    assert_same_rows(jobs.benchmark_overlap(spark, sample_dir), expected)
 
 
 def test_odd_rows(spark, odd_docs, no_docs):

@@ -7,6 +7,7 @@ accuracy can be measured on every run.
 """
 
 import warnings
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from valuesift.llm.documents import in_fold, read_table
 
 SECRET_SETTING = "spark.valuesift.pseudonym.secret"
 SOURCE_WEIGHTS = (5, 2, 1)
+BENCHMARK_OVERLAP_SQL = (files(__package__) / "sql" / "benchmark_overlap.sql").read_text("utf-8")
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
