@@ -156,8 +156,12 @@ class Store(Tables):
         """
         self._settle(self.commit_no)
         changes = Transaction(self)
-        with short_lived_scratch():
-            yield changes
+        try:
+            with short_lived_scratch():
+                yield changes
+        except Exception:
+            changes.discard()
+            raise
         changes.commit()
 
 
@@ -217,6 +221,10 @@ class Transaction(Tables):
         rows = rows.select([name for name in table.columns if name != table.partition])
         rows.write.save(f"{self._stage(table)}/{table.folder_of(value)}", table.file_format)
 
+    def discard(self) -> None:
+        """Remove what this transaction has staged."""
+        self._staging.remove()
+
     def commit(self) -> None:
         """Make all changes count at once."""
         replaced = [f"{name}/{part}" for name, parts in self._replaced.items() for part in parts]

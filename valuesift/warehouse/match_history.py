@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuesift.config import CURRENT, PRICE, PRIOR, Thresholds
@@ -23,26 +23,24 @@ HISTORY = Table(
 COVERED_RUNS = Table("covered_runs", "run_date date")
 
 
-def _arrived_after(micros: int) -> Column:
-    return F.col("received_at") > F.timestamp_micros(F.lit(micros))
+def _arrived_after(rows: DataFrame, micros: int) -> DataFrame:
+    return rows.where(F.col("received_at") > F.timestamp_micros(F.lit(micros)))
 
 
-def _last_arrival(disclosures: DataFrame, bars: DataFrame, known: int) -> int:
+def _last_arrival(rows: DataFrame, known: int) -> int:
     """The newest ``received_at`` in microseconds. Only rows after the ``known`` one are read."""
-    arrivals = disclosures.select("received_at").union(bars.select("received_at"))
-    newest = arrivals.where(_arrived_after(known)).agg(F.max(F.unix_micros("received_at")))
-    return newest.first()[0] or known
+    return _arrived_after(rows, known).agg(F.max(F.unix_micros("received_at"))).first()[0] or known
 
 
 def affected_runs(
-    disclosures: DataFrame, bars: DataFrame, calendar: RunCalendar, is_new: Column
+    new_filings: DataFrame, new_bars: DataFrame, bars: DataFrame, calendar: RunCalendar
 ) -> set[date]:
     """The run dates with a new filing in one of their periods or a new bar on their session.
 
     A session that moves is covered, because it can only move to a day with new bars.
     """
-    filed = calendar.rows_per_day(disclosures.where(is_new), "disc_date", CURRENT, PRIOR)
-    traded = calendar.rows_per_day(bars.where(is_new), "bar_date", PRICE)
+    filed = calendar.rows_per_day(new_filings, "disc_date", CURRENT, PRIOR)
+    traded = calendar.rows_per_day(new_bars, "bar_date", PRICE)
     return {
         run
         for run, session in run_sessions(bars, calendar).items()
@@ -60,16 +58,16 @@ def refresh(
 ) -> DataFrame:
     """Make the stored history equal a full recomputation, and tell how each match changed.
 
-    The store remembers its settings and the last arrival that it has seen. Under the same settings
-    only those run dates are computed that later arrivals can affect or that are new to the
-    schedule. Under others, all are. Dates that have left the schedule leave the history.
+    The store remembers its settings and the last arrival that it has seen in each table. Under the
+    same settings only those run dates are computed that later arrivals can affect or that are new
+    to the schedule. Under others, all are. Dates that have left the schedule leave the history.
     """
     settings, note = repr((thresholds, calendar.periods)), store.notes.get(HISTORY.name, {})
     covered = set(distinct_values(store.read(COVERED_RUNS), "run_date"))
-    scheduled, seen = set(calendar.dates), note.get("last_arrival", 0)
-    stale = scheduled
+    scheduled, seen = set(calendar.dates), note.get("last_arrivals", [0, 0])
+    tables, stale = (disclosures, bars), scheduled
     if note.get("settings") == settings:
-        affected = affected_runs(disclosures, bars, calendar, _arrived_after(seen))
+        affected = affected_runs(*map(_arrived_after, tables, seen), bars, calendar)
         stale = affected | (scheduled - covered)
     replaced = stale | (covered - scheduled)
     old = materialize(store.read(HISTORY, replaced))
@@ -77,8 +75,8 @@ def refresh(
     with store.transaction() as changes:
         changes.replace(HISTORY, passing_history(disclosures, bars, due, thresholds), replaced)
         changes.replace(COVERED_RUNS, calendar.run_dates)
-        last_arrival = _last_arrival(disclosures, bars, seen)
-        changes.notes[HISTORY.name] = {"settings": settings, "last_arrival": last_arrival}
+        last_arrivals = list(map(_last_arrival, tables, seen))
+        changes.notes[HISTORY.name] = {"settings": settings, "last_arrivals": last_arrivals}
     untouched = store.read(HISTORY, scheduled - stale).withColumn("change", F.lit("same"))
     return differences(old, store.read(HISTORY, stale)).unionByName(untouched)
 
