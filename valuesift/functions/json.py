@@ -21,7 +21,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
 }
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _SHORT_INTEGER = r"(?!-0)-?+\d{1,18}+(?![\d.eE])"
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
 # Two of the code points that Unicode reserves for a program's internal use.
@@ -31,7 +31,10 @@ _MARK = "\ufdd0\ufdef"
 def mask_numbers(text: Column) -> Column:
     """The text with every number but short integers as a marked string; as valid as it was."""
     next_number = rf'\G((?:[^"\d-]++|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})(?!\s*+:)'
-    return F.regexp_replace(text, next_number, f'$1"{_MARK}$2{_MARK}"')
+    masked = F.regexp_replace(text, next_number, f'$1"{_MARK}$2{_MARK}"')
+    # Walking through the strings is slow, and most texts have no such number anywhere.
+    may_have_any = text.rlike(r"[:,\[]\s*+(?:-0|-?+\d(?:\d{18}|\d*+[.eE]))")
+    return F.when(may_have_any, masked).otherwise(text)
 
 
 def unmask(masked: Column) -> Column:

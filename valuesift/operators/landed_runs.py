@@ -74,10 +74,11 @@ def run_matches(
     bars = typed.where(asks(BARS_ENDPOINT)).withColumnRenamed("request_date", "session_date")
     matches = cheap_enough(lookup_join(bars.select(*bar, "price"), wanted, bar), thresholds)
     has_names = F.col("name_field").isNotNull()
-    listed = lookup_join(typed.where(asks(LISTING_ENDPOINT)), runs, RUN).where(has_names)
-    names = listed.select(*company, company_name().alias("company_name"))
+    listed = typed.where(asks(LISTING_ENDPOINT))
+    named = lookup_join(listed, runs, RUN).where(has_names)
+    names = named.select(*company, company_name().alias("company_name"))
     return (
-        salted_left_join(matches, names, company)
+        salted_left_join(matches, names, company, listed.count())
         .withColumn("company_name", F.when(has_names, F.col("company_name")).otherwise(""))
         .select(*RUN, *MATCH_COLUMNS)
     )
