@@ -194,7 +194,7 @@ def co_train(
     """
     verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     verdicts = verdicts.agg(F.min(F.col("quality").cast("boolean")).alias("good"))
-    views = lookup_join(views, verdicts, ["doc_id"], "left")
+    views = materialize(lookup_join(views, verdicts, ["doc_id"], "left"))
     labelled = views.where(F.isnotnull("good")).withColumn("draw", F.xxhash64("doc_id"))
     # Calibration needs the true shares of the labels, so all rows are drawn as one class.
     one_class = F.lit("all")
