@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from valuesift.operators.joins import lookup_join
-from valuesift.sources.scratch import materialize
+from valuesift.sources.scratch import Measured, materialize, measured
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int) -> Measured:
     """For each ``node``, the ``leader`` with the lowest hash among it and its neighbours."""
 
     def priority(node: str):
@@ -24,12 +24,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b")).alias("leader"),
     )
     leader = F.min_by("leader", priority("leader"))
-    return materialize(ends.groupBy("node").agg(leader.alias("leader")))
+    return measured(ends.groupBy("node").agg(leader.alias("leader")))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: Measured) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("followed"))
+    lookup = Measured(leaders.rows.toDF(column, "followed"), leaders.is_small)
     joined = lookup_join(rows, lookup, [column], "left")
     return joined.withColumn(column, F.coalesce("followed", column)).drop("followed")
 
@@ -50,8 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.toDF("node", "leader")
     leaders = steps.pop()
     while steps:
-        leaders = _follow(steps.pop(), "leader", leaders)
-    return leaders
+        leaders = measured(_follow(steps.pop().rows, "leader", leaders))
+    return leaders.rows
 
 
 def distinct_nodes(members: DataFrame) -> DataFrame:
