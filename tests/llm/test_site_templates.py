@@ -24,6 +24,9 @@ MARKUP = {
     '<div><a href="/">Home</a></div><div><p>see <a>this</a> first</p><p><a>source</a></p></div>': (
         "see this first\nsource"
     ),
+    '<div><a href="/">Home</a></div><div><p>the story</p><p><a href="/s">source</a></p></div>': (
+        "the story\nsource"
+    ),
     "<div><h1>t</h1><div><p>the story</p></div><div><p>more</p></div></div><div><p>me too</p>": (
         "t\nthe story\nmore"
     ),

@@ -1,9 +1,10 @@
 """Read one HTML page into blocks of text, each with the hash of the subtree that holds it."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import xxhash
 
@@ -27,6 +28,9 @@ CHROME_WORDS = frozenset(
     search share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article entry post story".split())
+# In "has-sidebar" or "tag-social", what follows such a word is not what the element is.
+QUALIFIER_WORDS = frozenset("category has no tag topic with without".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # For a start tag, the open elements that it ends besides a paragraph.
 _ENDS = {
     "li": {"li"},
@@ -41,6 +45,21 @@ _UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _HUGE_REFERENCE = re.compile(r"&#\d{20,}")
 
 
+def _name_words(tag: str, attributes: dict) -> set[str]:
+    """The words of an element's classes, role and id that say what it is.
+
+    A heading's id of several words is an anchor made from its text, and says nothing.
+    """
+    classes, role, anchor = (attributes.get(name) or "" for name in ("class", "role", "id"))
+    if tag in HEADING_TAGS and len(_NAME_WORD.findall(anchor)) > 1:
+        anchor = ""
+    words = set()
+    for name in f"{classes} {role} {anchor}".split():
+        parts = map(str.lower, _NAME_WORD.findall(name))
+        words.update(takewhile(lambda word: word not in QUALIFIER_WORDS, parts))
+    return words
+
+
 class Element:
     """An element, with what its attributes and ancestors say about its content."""
 
@@ -54,20 +73,24 @@ class Element:
             or bool(_UNSEEN_STYLE.search(attributes.get("style") or ""))
             or bool(parent and parent.is_hidden)
         )
-        self.in_link = tag == "a" or bool(parent and parent.in_link)
+        self.in_link = (tag == "a" and "href" in attributes) or bool(parent and parent.in_link)
+        self.in_code = tag in ("code", "pre") or bool(parent and parent.in_code)
         self.in_article = tag == "article" or bool(parent and parent.in_article)
         self.is_main = tag in ("article", "main") or attributes.get("role") == "main"
         self.in_main = self.is_main or bool(parent and parent.in_main)
         self.is_chrome = self._looks_like_chrome(attributes)
         self.is_hidden |= self.is_chrome and self.block is not self
+        self.shown_block = self if self.block is self and not self.is_hidden else parent.shown_block
         if self.block is self:
             self.path = xxhash.xxh64_intdigest(tag.encode(), parent.block.path if parent else 0)
             self.content = xxhash.xxh64(seed=self.path)
 
     def _looks_like_chrome(self, attributes: dict) -> bool:
-        """An article within an article is a comment, and an article's own header has its title."""
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        words = set(map(str.lower, _NAME_WORD.findall(names)))
+        """An article within an article is a comment, and an article's own header has its title.
+
+        Names within source code are there to colour it.
+        """
+        words = _name_words(self.tag, attributes) if attributes and not self.in_code else set()
         marks = (words & CHROME_WORDS) | (CHROME_TAGS & {self.tag})
         if self.in_main or words & ARTICLE_WORDS:
             marks.discard("header")
@@ -97,7 +120,8 @@ class Page(HTMLParser):
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
         self._open = self.root = Element("", {}, None, 0)
-        self._n_open, self._pieces, self._link_chars = Counter(), [], 0
+        self._open_by_tag = defaultdict(list, {self.root.tag: [self.root]})
+        self._pieces, self._link_chars = [], 0
         # The final comment ends any tag or comment in the middle of which the page was cut off.
         self.feed(_HUGE_REFERENCE.sub("&#0", html.removeprefix("\ufeff")) + "<!-- -->")
         self._close(self.root)
@@ -113,7 +137,7 @@ class Page(HTMLParser):
         """End an open element and all that are open inside it."""
         while self._open is not element.parent:
             closed = self._open
-            self._n_open[closed.tag] -= 1
+            self._open_by_tag[closed.tag].pop()
             if closed.block is closed:
                 self._end_block()
                 closed.blocks = range(closed.blocks.start, len(self.blocks))
@@ -131,19 +155,15 @@ class Page(HTMLParser):
                 self._close(self._open.block)
         if tag not in VOID_TAGS:
             self._open = Element(tag, dict(attrs), self._open, len(self.blocks))
-            self._n_open[tag] += 1
+            self._open_by_tag[tag].append(self._open)
             if self._open.is_hidden and self._open.parent.is_hidden:
                 self._open.block = self._open.parent.block
 
     def handle_endtag(self, tag: str) -> None:
         """End the nearest such element. An inline end tag never ends a block."""
-        element = self._open if self._n_open[tag] else None
-        while element and element.tag != tag:
-            if tag not in BLOCK_TAGS and element.block is element and not element.is_hidden:
-                return
-            element = element.parent
-        if element:
-            self._close(element)
+        if opened := self._open_by_tag.get(tag):
+            if tag in BLOCK_TAGS or opened[-1].shown_block is self._open.shown_block:
+                self._close(opened[-1])
         elif tag == "p":
             self._end_block()
 

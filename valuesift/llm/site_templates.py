@@ -50,14 +50,17 @@ def _outside_chrome(page: Page) -> list[bool]:
     """For each block, whether no element around it is marked as navigation, advert or the like.
 
     A marked element that has the title is spared if it is the article or a frame around the page.
+    So is a form around the page's main element, which some frameworks put around everything.
     """
     size = _totals(len(block.text) for block in page.blocks)
     titles = _totals(block.owner.tag == "h1" for block in page.blocks)
+    main = _totals(block.owner.in_main for block in page.blocks)
     depth = [0] * (len(page.blocks) + 1)
     for element in page.elements:
         has_title = titles(element) and element.tag not in ("header", "nav")
         is_spared = has_title and (element.is_main or 2 * size(element) > size(page.root))
-        if element.is_chrome and not is_spared:
+        wraps_main = element.tag == "form" and not element.in_main and main(element)
+        if element.is_chrome and not (is_spared or wraps_main):
             depth[element.blocks.start] += 1
             depth[element.blocks.stop] -= 1
     return [around == 0 for around in accumulate(depth[:-1])]
