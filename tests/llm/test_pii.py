@@ -15,6 +15,9 @@ VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "9792 0000 0000 0003": "card",
+    "BE68 5390 0754 7034": "iban",
+    "ES91 2100 0418 4502 0005 1332": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "GB82WEST12345698765432": "iban",
     "078-05-1120": "ssn",
@@ -87,6 +90,13 @@ def test_only_valid_values_change_and_another_secret_changes_them_otherwise(spar
     assert new["192.0.2.17"] not in by_id(pii.pseudonymize(docs, "another"))[1].text
 
 
+def test_an_account_is_found_whatever_follows_it(spark, secret, new):
+    accounts = [value for value, kind in VALUES.items() if kind == "iban"]
+    cases = [(account, rest) for account in accounts for rest in ("BIC", "2500 EUR")]
+    rows = sorted(pii.pseudonymize(documents(spark, map(" ".join, cases)), secret).collect())
+    assert [row.text for row in rows] == [f"{new[account]} {rest}" for account, rest in cases]
+
+
 def test_the_network_permutes_a_whole_domain_of_mixed_radices(spark):
     number = F.col("id")
     symbols = F.array(
@@ -107,7 +117,7 @@ def test_in_the_sample_personal_values_change_and_other_numbers_stay(spark, samp
     for row in read_table(spark, sample_dir, "documents").collect():
         assert personal.split(after[row.doc_id].text) == personal.split(row.text)
         for value in personal.findall(row.text):
-            is_no_card = value.isdigit() and not (passes_luhn(value) and "2" <= value[0] <= "6")
+            is_no_card = value.isdigit() and not (passes_luhn(value) and value[0] >= "2")
             assert (value in after[row.doc_id].text) == is_no_card
     assert any(row.n_replaced for row in after.values())
 

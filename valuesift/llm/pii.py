@@ -32,6 +32,19 @@ DATE_LAYOUTS = (
     "MMMM d, yyyy",
     "d MMMM yyyy",
 )
+# The countries whose IBAN ends in a full group of four, by the groups after its check digits.
+# Only this number tells such an account from a short word or amount that follows it.
+IBAN_FULL_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_GROUPED_ACCOUNT = "|".join(
+    rf"(?<=(?:{countries})\d\d)(?: [A-Z\d]{{4}}){{{n_groups}}}"
+    for n_groups, countries in IBAN_FULL_GROUPS.items()
+)
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
 
@@ -189,14 +202,15 @@ FORMATS = (
     ),
     Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
+        rf"[A-Z][A-Z]\d\d(?:{_GROUPED_ACCOUNT}"
+        r"|[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
         lambda value: value == _iban(F.substring(value, 1, 2), _account(value)),
         lambda value: _character_symbols(_account(value)),
         lambda value, new: _iban(F.substring(value, 1, 2), _with_characters(_account(value), new)),
     ),
     Format(
         "card",
-        r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
         _is_card,
         lambda value: _decimal(_numbers(value, r"(?!^)\d(?!$)")),
         _card,
@@ -263,9 +277,9 @@ def pseudonymized(text: Column, secret: str, formats: Sequence[Format] = FORMATS
 
     What stays of a value is its punctuation, an address's domain, a card's first digit, and the
     country of a phone number or account. Look-alikes that fail their check digits, ranges or the
-    calendar are left alone, as are parts of longer words and numbers. Like any permutation, this
-    maps about one value of each format to itself. Whoever knows the secret, or can read the query
-    plan, can undo it.
+    calendar are left alone, as are parts of longer words and numbers. A number that starts with 0
+    or 1, as timestamps do, is no card. Like any permutation, this maps about one value of each
+    format to itself. Whoever knows the secret, or can read the query plan, can undo it.
     """
     choices = "|".join(form.pattern for form in formats)
     candidate = rf"(?<!\w)(?<!\d\.)(?:{choices})(?:(?=T\d\d:)|(?!\w|\.\d))"
