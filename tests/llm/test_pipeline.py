@@ -1,5 +1,7 @@
 """Every stage of the pipeline takes effect, and clean documents get through."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,19 @@ def test_odd_rows_get_through_and_a_lost_shuffle_changes_nothing(spark, folder,
     assert {row.text for row in mixed.collect()} == {row[1] for row in ODD_ROWS[4:]} - {None}
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [("language_id", {0, 1, 2, 3, 9}), ("near_dedup", {1, 2, 5, 9}), ("decontamination", set())],
+)
+def test_a_filtering_stage_alone_drops_the_odd_rows_that_it_names(
+    spark, folder, odd_docs, name, dropped
+):
+    kept = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, folder)
+    assert kept.dtypes == odd_docs.dtypes
+    expected = Counter(row for at, row in enumerate(ODD_ROWS) if at not in dropped)
+    assert Counter(row[:4] for row in kept.collect()) == expected
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, folder, no_docs):
     no_docs.write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
