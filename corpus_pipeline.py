@@ -3,6 +3,9 @@
 Every stage takes the session, all the documents that the stage before it kept, and the corpus
 folder. Its result is written as Parquet to the shared checkpoint folder and read again, so a lost
 executor costs part of one stage at most.
+
+Each stage can also be used alone. It reads whole texts of any length, carries other columns along
+whatever their names, and turns no rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +17,47 @@ from valuesift.sources.scratch import materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those of which no learned language makes up half."""
+    """Drop texts without letters, and those of which no learned language makes up half.
+
+    Null and empty texts go. A row with a null ``lang`` is judged like any other, but if no row has
+    one, nothing is learned and nothing stays. Repeated rows all stay or all go.
+    """
     return language.keep_languages(docs, language.train_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies."""
+    """Keep the lowest id of each group of exact and near copies.
+
+    Null and blank texts form one group. Null ids rank last, a hash of the text ranks equal ids, and
+    a repeated row stays once at most.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with ten consecutive words of a benchmark item, or a whole shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or a whole shorter one.
+
+    Null and empty texts stay. Rows are judged by their text alone, so repeated rows all stay or all
+    go, and a clean row stays even if it shares its id, or a null id, with a leak.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pseudonymize_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace addresses, account and phone numbers and dates by pseudonyms of the same format."""
+    """Replace addresses, account and phone numbers and dates by pseudonyms of the same format.
+
+    Every row stays, repeated ones too. Null and empty texts do not change, and ``n_chars`` becomes
+    the length of the new text.
+    """
     return pii.pseudonymize(docs, pseudonym_secret(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero, one or two times, so that the sources reach their weights."""
+    """Take each document zero, one or two times, so that the sources reach their weights.
+
+    Null and empty texts have no words, a null source is a source of its own, and repeated rows are
+    taken together. ``copy_no`` numbers the copies and replaces a column of that name.
+    """
     return mixing.mix_sources(docs, standard_mix())
 
 
