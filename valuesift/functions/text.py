@@ -1,6 +1,7 @@
 """Rendering matches as text."""
 
 import math
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,8 +55,12 @@ def format_metric(number: Column, places: int, grouped: bool = False) -> Column:
     )
 
 
+@lru_cache
 def match_entry(labels: DigestLabels = DigestLabels()) -> Column:
-    """The two lines that describe a match. A missing name prints as empty text."""
+    """The two lines that describe a match. A missing name prints as empty text.
+
+    Building this expression takes longer than rendering a day's matches, so runs share it.
+    """
     return F.format_string(
         _ENTRY_LAYOUT,
         F.col("code"),
