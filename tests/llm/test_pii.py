@@ -97,6 +97,23 @@ def test_an_account_is_found_whatever_follows_it(spark, secret, new):
     assert [row.text for row in rows] == [f"{new[account]} {rest}" for account, rest in cases]
 
 
+def test_a_card_is_found_among_other_groups_of_four_digits(spark, secret, new):
+    card, day = "4111 1111 1111 1111", "1987-03-04"
+    frames = [
+        "since 2024 {0}.",
+        "0042 2024 {0} 0925",
+        "{0} {0}",
+        "2024 {0} {1}",
+        "2024 {0} 12345",
+        "1998 1999 2000 2001 2002",
+        "1000 " * 50_000 + "{0}",
+    ]
+    docs = documents(spark, [frame.format(card, day) for frame in frames])
+    rows = sorted(pii.find_and_pseudonymize(docs, secret).collect())
+    assert [row.n_replaced for row in rows] == [frame.count("{") for frame in frames]
+    assert [row.text for row in rows] == [frame.format(new[card], new[day]) for frame in frames]
+
+
 def test_the_network_permutes_a_whole_domain_of_mixed_radices(spark):
     number = F.col("id")
     symbols = F.array(

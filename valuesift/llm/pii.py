@@ -45,6 +45,8 @@ _GROUPED_ACCOUNT = "|".join(
     rf"(?<=(?:{countries})\d\d)(?: [A-Z\d]{{4}}){{{n_groups}}}"
     for n_groups, countries in IBAN_FULL_GROUPS.items()
 )
+# More groups of four digits than a card has, such as a year or a PIN and then a card.
+_GROUP_RUN = r"\d{4}(?:[ -]\d{4}(?!\w|[./]\d|-\d\d-|@)){4,}+"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 
 
@@ -110,6 +112,19 @@ def _is_card(value: Column) -> Column:
     return _luhn_digit(_numbers(value, r"\d(?!$)")) == F.substring(value, -1, 1).cast("int")
 
 
+def _cut_around_cards(run: Column) -> Column:
+    """A run of groups of four digits in pieces: its valid cards, from the left, and the rest."""
+
+    def marked(group: Column, from_here: Column) -> Column:
+        starts_card = from_here.rlike("^[2-9]") & _is_card(from_here)
+        return F.when(starts_card, F.concat(F.lit("*"), group)).otherwise(group)
+
+    overlapping = F.regexp_extract_all(run, F.lit(r"(?=(.{19})).{5}"), 1)
+    with_marks = F.array_join(F.zip_with(_parts(run, ".{4,5}"), overlapping, marked), "")
+    pieces = _parts(with_marks, r"\*\d{4}(?:.\*?\d{4}){3}|[^*]+")
+    return F.transform(pieces, lambda piece: F.replace(piece, F.lit("*")))
+
+
 def _card(value: Column, inner: Column) -> Column:
     payload = F.concat(_numbers(value, r"^\d"), inner)
     return _refilled(value, r"\d", F.concat(payload, F.array(_luhn_digit(payload))))
@@ -281,17 +296,23 @@ def pseudonymized(text: Column, secret: str, formats: Sequence[Format] = FORMATS
     or 1, as timestamps do, is no card. Like any permutation, this maps about one value of each
     format to itself. Whoever knows the secret, or can read the query plan, can undo it.
     """
-    choices = "|".join(form.pattern for form in formats)
+    choices = "|".join([_GROUP_RUN, *(form.pattern for form in formats)])
     candidate = rf"(?<!\w)(?<!\d\.)(?:{choices})(?:(?=T\d\d:)|(?!\w|\.\d))"
 
     def result(new_text: Column, pseudonyms: Column) -> Column:
         return F.struct(new_text.alias("text"), pseudonyms.alias("pseudonyms"))
 
+    def in_match(match: Column) -> Column:
+        is_run = match.rlike(f"^{_GROUP_RUN}$")
+        pieces = F.when(is_run, _cut_around_cards(match)).otherwise(F.array(match))
+        return _pseudonyms(pieces, secret, formats)
+
     def rewritten(found: Column) -> Column:
-        valid = F.filter(found, lambda pseudonym: pseudonym["kind"].isNotNull())
-        return result(_refilled(text, candidate, found["value"]), valid)
+        matches = F.transform(found, lambda pieces: F.array_join(pieces["value"], ""))
+        valid = F.filter(F.flatten(found), lambda pseudonym: pseudonym["kind"].isNotNull())
+        return result(_refilled(text, candidate, matches), valid)
 
-    found = _pseudonyms(_parts(text, candidate), secret, formats)
+    found = F.transform(_parts(text, candidate), in_match)
     # Every format has a digit or an at sign, and looking for those is much cheaper.
     return F.when(text.rlike(r"[\d@]"), let(found, rewritten)).otherwise(result(text, F.array()))
 
