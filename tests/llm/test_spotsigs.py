@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose
 from tests.llm.graphs import lowest_reachable
+from valuesift.llm import spotsigs
 from valuesift.llm.spotsigs import Spots, fingerprint_documents, likeness, similar_document_groups
 
 
@@ -21,6 +22,16 @@ def hashes(spark, *chains: str) -> set:
     return set(spark.range(1).select(columns).first())
 
 
+def groups_of_all_pairs(spark, texts: list, threshold: float) -> dict:
+    sets = signatures(spark, texts)
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(texts)), 2)
+        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+    ]
+    return lowest_reachable(range(len(texts)), links)
+
+
 def test_chains_follow_anchors_and_skip_common_words(spark):
     text = "At a rally to kick off the Weeklong campaign, it is over and the"
     assert signatures(spark, [text])[0] == hashes(
@@ -51,14 +62,25 @@ def test_groups_equal_those_of_all_pairs(spark, scalable, threshold):
     parts = [prose(seed, 24) for seed in range(14)]
     texts = [" ".join(random.sample(parts, random.randrange(1, 13))) for _ in range(100)]
     texts += [f"{prose(99, 300)} {prose(seed, 12)}" for seed in range(100, 150)]
-    sets = signatures(spark, texts)
-    links = [
-        (a, b)
-        for a, b in combinations(range(len(texts)), 2)
-        if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
-    ]
     groups = scalable(similar_document_groups(documents(spark, texts), threshold))
-    assert dict(groups.collect()) == lowest_reachable(range(len(texts)), links)
+    assert dict(groups.collect()) == groups_of_all_pairs(spark, texts, threshold)
+
+
+def test_documents_that_share_a_long_passage_are_not_all_compared(spark, monkeypatch):
+    def chains(word: str, count: int) -> str:
+        return "".join(f"the {word} {at} " for at in range(count))
+
+    texts = [chains("shared", 79) + chains(f"own{at}", 9 + at % 11) for at in range(200)]
+    compared, verified = [], spotsigs._verified
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(spotsigs, "_verified", counting)
+    groups = dict(similar_document_groups(documents(spark, texts), 0.8).collect())
+    assert groups == groups_of_all_pairs(spark, texts, 0.8) and len(set(groups.values())) > 20
+    assert sum(compared) < 2 * len(texts)
 
 
 def test_odd_rows(odd_docs, no_docs):

@@ -119,7 +119,8 @@ def _index(sets: DataFrame, min_similarity: float) -> DataFrame:
     """Put each set into buckets by rare signature and length, such that similar sets share one.
 
     Two similar sets have a signature in common among the rarest few of each. A set is listed under
-    those in its own length partition and in the next, where it meets the longer sets.
+    those in its own length partition and in the next, where it meets the longer sets. ``rest``
+    counts the set's signatures from that one on, in the order of rarity.
     """
     postings = sets.select(
         "node", F.size("signatures").alias("length"), F.explode("signatures").alias("signature")
@@ -129,11 +130,33 @@ def _index(sets: DataFrame, min_similarity: float) -> DataFrame:
     may_differ = F.floor(F.col("length") * (1 - min_similarity) + 1e-9)
     partition = length_partition(F.col("length"), min_similarity)
     buckets = F.array(F.xxhash64("signature", partition), F.xxhash64("signature", partition + 1))
+    rest = F.col("length") - F.col("rank") + 1
     return materialize(
         lookup_join(postings, shared, ["signature"], "left")
         .withColumn("rank", F.row_number().over(by_rarity))
         .where((F.col("rank") <= may_differ + 1) & (F.col("count") > 1))
-        .select("node", F.explode(buckets).alias("bucket"))
+        .select("node", "length", rest.alias("rest"), F.explode(buckets).alias("bucket"))
+    )
+
+
+def _may_be_similar(rest: Column, other_length: Column, min_similarity: float) -> Column:
+    """Whether sharing ``rest`` signatures would make a set of ``length`` similar to another.
+
+    Two similar sets pass in the bucket of the rarest signature that they have in common.
+    """
+    return rest + 1e-6 >= min_similarity * (F.col("length") + other_length - rest)
+
+
+def _with_pivots(index: DataFrame, min_similarity: float) -> DataFrame:
+    """Add each bucket's shortest set as ``pivot``, and drop the sets that even it is too long for.
+
+    That empties the buckets of a passage which many otherwise different documents share.
+    """
+    pivots = index.groupBy("bucket").agg(F.min(F.struct("length", "node")).alias("pivot"))
+    return materialize(
+        lookup_join(index, pivots, ["bucket"])
+        .where(_may_be_similar(F.col("rest"), F.col("pivot.length"), min_similarity))
+        .withColumn("pivot", F.col("pivot.node"))
     )
 
 
@@ -153,22 +176,25 @@ def _links(sets: DataFrame, min_similarity: float) -> DataFrame:
     copies in linear time. After that only sets that are not yet connected need comparing, and one
     of any two such sets lies outside the bucket's largest group.
     """
-    index = _index(sets, min_similarity)
-    pivots = index.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    to_pivots = lookup_join(index, pivots, ["bucket"]).select("node", "pivot")
-    stars = _verified(to_pivots, sets, min_similarity)
+    index = _with_pivots(_index(sets, min_similarity), min_similarity)
+    stars = _verified(index.select("node", "pivot"), sets, min_similarity)
     grouped = materialize(
-        index.join(connected_components(stars), "node", "left").withColumn(
-            "leader", F.coalesce("leader", "node")
-        )
+        index.drop("pivot")
+        .join(connected_components(stars), "node", "left")
+        .withColumn("leader", F.coalesce("leader", "node"))
     )
     sizes = grouped.groupBy("bucket", "leader").count()
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("count", "leader")).leader.alias("leader"))
     outsiders = lookup_join(grouped, largest, ["bucket", "leader"], "left_anti")
-    others = outsiders.withColumnsRenamed({"node": "other", "leader": "other_leader"})
-    apart = lookup_join(grouped, others, ["bucket"]).where(F.col("leader") != F.col("other_leader"))
-    rest = apart.select(F.least("node", "other"), F.greatest("node", "other"))
-    return stars.union(_verified(rest, sets, min_similarity))
+    others = outsiders.select("bucket", F.struct("node", "leader", "length", "rest").alias("other"))
+    most_shared = F.least("rest", "other.rest")
+    apart = (
+        lookup_join(grouped, others, ["bucket"])
+        .where(F.col("leader") != F.col("other.leader"))
+        .where(_may_be_similar(most_shared, F.col("other.length"), min_similarity))
+        .select(F.least("node", "other.node"), F.greatest("node", "other.node"))
+    )
+    return stars.union(_verified(apart, sets, min_similarity))
 
 
 def similar_document_groups(
