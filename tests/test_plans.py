@@ -49,20 +49,6 @@ def test_judging_requests_parses_a_body_once_and_shuffles_none(spark, sample_dir
     assert not re.search(r"Exchange\nInput.*(body|members)", plan)
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch):
-    """The plans of all tables that are written during a test."""
-    frame, plans = type(spark.range(0)), []
-    writer_of = frame.write.fget
-
-    def recording(rows):
-        plans.append(plan_of(rows))
-        return writer_of(rows)
-
-    monkeypatch.setattr(frame, "write", property(recording))
-    return plans
-
-
 def test_screening_pages_opens_each_body_once_and_sorts_none(spark, odd_dir, written_plans):
     landing.screen_from_pages(spark, odd_dir)
     plans = "".join(written_plans)

@@ -8,6 +8,7 @@ from valuesift.functions.metrics import METRICS
 from valuesift.operators.calendar import RunCalendar, requested_dates
 from valuesift.operators.filings import ACTUALS, daily_values, year_on_year
 from valuesift.operators.joins import prefilter
+from valuesift.operators.partitioning import tasks_for
 from valuesift.operators.screening import candidates, cheap_enough
 from valuesift.operators.sessions import with_price
 from valuesift.sources.scratch import materialize
@@ -19,8 +20,12 @@ def _day_versions(disclosures: DataFrame, needs: DataFrame, calendar: RunCalenda
     """A company's figures of one day as known to the runs from ``seen_from`` until ``seen_until``.
 
     Filings that first become visible to the same run are reduced together. However many a company
-    has, that leaves it at most one row per day and run that reads the day.
+    has, that leaves it at most one row per day and run that reads the day. The tasks are sized for
+    those rows, into which each of them goes on to multiply its filings.
     """
+    per_day = calendar.rows_per_day(disclosures, "disc_date", CURRENT, PRIOR)
+    readers = needs.groupBy("disc_date").count().collect()
+    n_copies = sum(per_day.get(day, 0) * n_runs for day, n_runs in readers)
     starts = needs.groupBy("disc_date").agg(F.collect_set("started_at").alias("starts"))
     seen_from = F.array_min(F.filter("starts", lambda start: start >= F.col("received_at")))
     filings = (
@@ -31,7 +36,7 @@ def _day_versions(disclosures: DataFrame, needs: DataFrame, calendar: RunCalenda
     so_far = Window.partitionBy("code", "disc_date").orderBy(F.asc_nulls_last("seen_from"))
     return (
         daily_values(filings, group=["seen_from"])
-        .repartition("code")
+        .repartition(tasks_for(disclosures.sparkSession, n_copies), "code")
         .withColumns({name: F.max_by(name, f"{name}_seq").over(so_far) for name in ACTUALS})
         .withColumn("seen_until", F.lead("seen_from").over(so_far))
     )
