@@ -42,12 +42,18 @@ class Table:
     schema: str
     partition: str | None = None
     file_format: str = "parquet"
+    compression: str | None = None
 
     @property
     def columns(self) -> list[str]:
         """The column names in their declared order."""
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def options(self) -> dict[str, str]:
+        """The options with which its files are written."""
+        return {"compression": self.compression} if self.compression else {}
+
     def folder_of(self, value) -> str:
         """The name that Spark gives the folder of a partition value."""
         return f"{self.partition}={_NULL_PARTITION if value is None else value}"
@@ -197,29 +203,40 @@ class Transaction(Tables):
             raise ValueError(f"a transaction cannot replace its own rows of {table.name}")
         self._replaced[table.name].update(self._parts(table, table.name, partitions))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. A large partition is written by many tasks, a small one as a single file."""
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows. A large partition is written by many tasks, a small one as a single file.
+
+        Rows that already lie that way need no ``rebalance``, which shuffles them.
+        """
         rows = rows.select(table.columns)
         if not table.partition:
-            rows.write.save(self._stage(table), table.file_format)
+            rows.write.save(self._stage(table), table.file_format, **table.options)
             return
         with scoped_settings(rows.sparkSession, WRITE_SETTINGS):
-            balanced = rows.hint("rebalance", table.partition)
-            balanced.write.save(self._stage(table), table.file_format, partitionBy=table.partition)
-
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable | None = None) -> None:
+            balanced = rows.hint("rebalance", table.partition) if rebalance else rows
+            writer = balanced.write.partitionBy(table.partition)
+            writer.save(self._stage(table), table.file_format, **table.options)
+
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Iterable | None = None,
+        rebalance: bool = True,
+    ) -> None:
         """Make the rows the whole content of the table, or of the partitions that they lie in.
 
         A listed partition without new rows is no longer part of the table.
         """
         self._clear(table, partitions)
-        self.append(table, rows)
+        self.append(table, rows, rebalance)
 
     def replace_partition(self, table: Table, value, rows: DataFrame) -> None:
         """Make the rows the content of one partition, which gets a folder even if it is empty."""
         self._clear(table, [value])
         rows = rows.select([name for name in table.columns if name != table.partition])
-        rows.write.save(f"{self._stage(table)}/{table.folder_of(value)}", table.file_format)
+        folder = f"{self._stage(table)}/{table.folder_of(value)}"
+        rows.write.save(folder, table.file_format, **table.options)
 
     def discard(self) -> None:
         """Remove what this transaction has staged."""

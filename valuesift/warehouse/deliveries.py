@@ -1,7 +1,7 @@
 """Merging repeated, late and corrected deliveries into tables that hold the newest of each.
 
-The merge is an aggregate over stored and delivered rows in which the highest ``seq`` wins. Batch
-boundaries, batch order and replays therefore cannot change the result.
+Among the stored and delivered rows of a key the highest ``seq`` wins. Batch boundaries, batch order
+and replays therefore cannot change the result.
 """
 
 from collections.abc import Sequence
@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from valuesift.functions.dates import month_start, utc_date
+from valuesift.functions.dates import is_among, month_start, utc_date
 from valuesift.operators.filings import ACTUALS, parse_measures
+from valuesift.operators.resends import reduce_hot_codes
 from valuesift.operators.sessions import with_price
 from valuesift.sources.store import Store, Table, Transaction
-from valuesift.warehouse.merging import append_new, merge
+from valuesift.warehouse.merging import append_new, first_per_key, merge, outdated_partitions
 
 FILINGS = Table(
     "filings",
@@ -25,6 +26,7 @@ BARS = Table(
     "bars",
     "code string, bar_date date, seq bigint, price double, volume bigint, adj_factor double",
     partition="bar_date",
+    compression="zstd",
 )
 REJECTED_FILINGS = Table(
     "quarantined_filings",
@@ -80,11 +82,16 @@ def merge_filings(store: Store, batch: DataFrame) -> None:
 
 
 def merge_bars(store: Store, batch: DataFrame) -> None:
-    """Merge delivered bars by code and day. The newest delivery replaces the row as a whole."""
-
-    def newest_versions(versions: DataFrame) -> DataFrame:
-        return versions.groupBy("code", "bar_date").agg(*_newest("price", "volume", "adj_factor"))
+    """Merge delivered bars by code and day. The newest delivery replaces the row as a whole.
 
+    A day to which the batch brings nothing newer keeps its files.
+    """
     with store.transaction() as changes:
         accepted = _accept(changes, batch, ["code", "bar_date"], REJECTED_BARS)
-        merge(changes, BARS, with_price(accepted), newest_versions)
+        days = outdated_partitions(changes, BARS, accepted, ["code"], "seq")
+        if days:
+            priced = with_price(accepted.where(is_among("bar_date", days)))
+            delivered = reduce_hot_codes(priced, "bar_date", ["price", "volume", "adj_factor"])
+            versions = changes.read(BARS, days).unionByName(delivered)
+            newest = first_per_key(BARS, versions, ["code"], F.desc("seq"))
+            changes.replace(BARS, newest, days, rebalance=False)

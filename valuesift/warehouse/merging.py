@@ -1,12 +1,16 @@
 """Merging rows into stored tables while reading and rewriting only the partitions they touch."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from valuesift.operators.joins import join_null_safe
 from valuesift.sources.store import Table, Tables, Transaction
 
+ROWS_PER_FILE = 250_000
+
 
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values of a date or bucket column, whose number does not grow with the rows."""
@@ -32,6 +36,44 @@ def merge(
     changes.replace(table, combine(together), touched)
 
 
+def first_per_key(table: Table, rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+    """Each key's first row within its partition, laid out to be stored without a rebalance.
+
+    Partitions are cut by key into slices of a file's size, so that a single shuffle both brings a
+    key's rows together and spreads a large partition over many tasks.
+    """
+    largest = rows.groupBy(table.partition).count().agg(F.max("count")).first()[0]
+    n_slices = math.ceil((largest or 1) / ROWS_PER_FILE)
+    same_key = Window.partitionBy(table.partition, "_slice", *keys).orderBy(order)
+    return (
+        rows.withColumn("_slice", F.pmod(F.xxhash64(*keys), F.lit(n_slices)))
+        .repartition(table.partition, "_slice")
+        .withColumn("_place", F.row_number().over(same_key))
+        .where(F.col("_place") == 1)
+        .drop("_slice", "_place")
+    )
+
+
+def outdated_partitions(
+    tables: Tables, table: Table, rows: DataFrame, keys: Sequence[str], version: str
+) -> list:
+    """The partitions to which the rows bring a new key or a higher version of a stored one.
+
+    Only keys and versions are compared, and only in partitions that are stored. Keys and partition
+    values are never null.
+    """
+    touched = distinct_values(rows, table.partition)
+    stored = tables.read(table, touched)
+    present = distinct_values(stored, table.partition)
+    if not present:
+        return touched
+    delivered = rows.where(F.col(table.partition).isin(present))
+    is_covered = [stored[key] == delivered[key] for key in (*keys, table.partition)]
+    is_covered.append(stored[version] >= delivered[version])
+    newer = delivered.join(stored.hint("merge"), is_covered, "left_anti")
+    return sorted(set(touched) - set(present) | set(distinct_values(newer, table.partition)))
+
+
 def upsert(changes: Transaction, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Store the rows in place of those with the same keys."""
     touched = _touched(changes, table, rows)
