@@ -1,6 +1,7 @@
 """Comparing a job's rows with those of its SQL definition, and looking at its plan."""
 
 import json
+import re
 from pathlib import Path
 
 import duckdb
@@ -81,3 +82,9 @@ def plan_of(result: DataFrame) -> str:
     """The physical plan as text. ``explain`` only prints it, which threads cannot capture."""
     utilities = result.sparkSession._jvm.PythonSQLUtils
     return utilities.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The names of the columns that each shuffle of a plan moves."""
+    inputs = re.findall(r"\) Exchange\nInput.*", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

@@ -13,6 +13,7 @@ from valuesift.functions.metrics import price_ratios
 from valuesift.functions.numbers import divide, is_finite_positive
 from valuesift.operators.filings import daily_values
 from valuesift.operators.joins import prefilter
+from valuesift.operators.resends import ByCompany, last_deliveries
 from valuesift.operators.sessions import with_price
 from valuesift.sources.scratch import materialize
 
@@ -21,15 +22,11 @@ GRACE_DAYS = 6
 HOLDING_DAYS = 28
 
 
-def standing_bars(bars: DataFrame) -> DataFrame:
-    """The last delivery per code and weekday: ``close_price`` if usable, volume, split factor."""
-    last = (
-        with_price(bars.where(F.col("code").isNotNull() & is_weekday(F.col("bar_date"))))
-        .groupBy("code", "bar_date")
-        .agg(*[F.max_by(name, "seq").alias(name) for name in ("price", "volume", "adj_factor")])
-    )
+def _standing_by_company(bars: DataFrame) -> ByCompany:
+    priced = with_price(bars.where(is_weekday(F.col("bar_date"))))
+    last, n_tasks = last_deliveries(priced, "bar_date", ["price", "volume", "adj_factor"])
     price, factor = F.col("price"), F.col("adj_factor")
-    return last.select(
+    standing = last.select(
         "code",
         "bar_date",
         F.unix_date("bar_date").alias("day_no"),
@@ -37,6 +34,12 @@ def standing_bars(bars: DataFrame) -> DataFrame:
         "volume",
         F.when(is_finite_positive(factor), factor).otherwise(1.0).alias("factor"),
     )
+    return ByCompany(standing, n_tasks)
+
+
+def standing_bars(bars: DataFrame) -> DataFrame:
+    """The last delivery per code and weekday: ``close_price`` if usable, volume, split factor."""
+    return _standing_by_company(bars).rows
 
 
 def _newest_first() -> WindowSpec:
@@ -98,8 +101,10 @@ def trend_and_liquidity(bars: DataFrame, recent_days: int = 30, peak_days: int =
 def daily_valuations(bars: DataFrame, disclosures: DataFrame) -> DataFrame:
     """Every usable close with the ``eps`` and ``bps`` last disclosed before its day."""
     per_share = ["eps", "bps"]
-    closes = standing_bars(bars).where(F.col("close_price").isNotNull())
+    standing, n_tasks = _standing_by_company(bars)
+    closes = standing.where(F.col("close_price").isNotNull())
     figures = daily_values(disclosures.where(F.col("disc_date").isNotNull()), per_share)
+    figures = figures.repartition(n_tasks, "code")
     timeline = closes.select("code", "bar_date", "close_price").unionByName(
         figures.select("code", F.col("disc_date").alias("bar_date"), *per_share),
         allowMissingColumns=True,
@@ -126,8 +131,9 @@ def closes_around(
     ``stop`` days after it, forwards or backwards, and gives nulls if there is none. A code may
     have only a few events per day.
     """
-    asking = events.withColumn("day_no", F.unix_date(day))
-    timeline = standing_bars(bars).unionByName(asking, allowMissingColumns=True)
+    standing, n_tasks = _standing_by_company(bars)
+    asking = events.repartition(n_tasks, "code").withColumn("day_no", F.unix_date(day))
+    timeline = standing.unionByName(asking, allowMissingColumns=True)
     found = {}
     for name, (start, stop) in searches.items():
         if start <= stop:

@@ -6,10 +6,13 @@ The others go straight to the task that needs them.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuesift.operators.partitioning import tasks_for
+
 # A company with more than this share of the rows would hold up the task that gets it.
 HOT_SHARE = 0.005
 
@@ -24,3 +27,17 @@ def reduce_hot_codes(bars: DataFrame, day: str, values: Sequence[str]) -> DataFr
     coded = bars.where(F.col("code").isNotNull()).select("code", day, "seq", *values)
     is_hot = F.col("code").isin(coded.freqItems(["code"], HOT_SHARE).first()[0])
     return _last_per_day(coded.where(is_hot), day, values).unionByName(coded.where(~is_hot))
+
+
+class ByCompany(NamedTuple):
+    """Rows partitioned by ``code``. Others that are dealt to as many tasks lie beside them."""
+
+    rows: DataFrame
+    n_tasks: int
+
+
+def last_deliveries(bars: DataFrame, day: str, values: Sequence[str]) -> ByCompany:
+    """The last delivery per code and day. Windows by company need no further shuffle."""
+    n_tasks = tasks_for(bars.sparkSession, bars.count())
+    dealt = reduce_hot_codes(bars, day, values).repartition(n_tasks, "code")
+    return ByCompany(_last_per_day(dealt, day, values), n_tasks)

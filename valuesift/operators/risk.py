@@ -3,13 +3,15 @@
 Spark would rescan a year of returns for every row of a sliding frame, and differences of running
 sums lose their digits after one wild price. So the calendar is cut into blocks of a year. The year
 before any day is then the start of that day's block and the end of the block before it, each a
-running aggregate, and the two sets of moments are merged.
+running aggregate, and the two sets of moments are merged. A company's returns and run dates are
+shuffled once, as narrow rows; the market's returns and the moments are only added in its task.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from valuesift.functions.numbers import divide
+from valuesift.operators.partitioning import tasks_for
 from valuesift.operators.prices import adjusted_closes
 from valuesift.sources.scratch import lookup_table, materialize
 
@@ -17,21 +19,44 @@ MIN_RETURNS = 20
 
 
 def session_returns(bars: DataFrame) -> DataFrame:
-    """Per code and session, its ``own`` return and the mean of all codes', the ``market``'s.
+    """Per code and session, given as its ``day_no``, the code's ``own`` return.
 
     A return needs a close in both this session and the one before, so gaps are never bridged.
     """
-    closes = materialize(adjusted_closes(bars).select("code", "bar_date", "adj_close"))
+    newest_first = Window.partitionBy("code").orderBy(F.desc("day_no"))
+    previous = {
+        "gap": F.col("day_no") - F.lead("day_no").over(newest_first),
+        "previous_close": F.lead("adj_close").over(newest_first),
+    }
+    day_no = F.unix_date("bar_date").alias("day_no")
+    dated = adjusted_closes(bars).select("code", day_no, "adj_close")
+    closes = materialize(dated.withColumns(previous), "zstd")
     # This window has one row per trading day.
-    numbered = F.row_number().over(Window.orderBy("bar_date")).alias("session_no")
-    sessions = lookup_table(closes.select("bar_date").distinct().select("bar_date", numbered))
-    timeline = Window.partitionBy("code").orderBy("session_no")
-    follows = F.lag("session_no").over(timeline) == F.col("session_no") - 1
-    own = F.when(follows, divide(F.col("adj_close"), F.lag("adj_close").over(timeline)) - 1)
-    returns = closes.join(sessions, "bar_date").select("code", "bar_date", own.alias("own"))
-    returns = materialize(returns.where(F.col("own").isNotNull()))
-    market = returns.groupBy("bar_date").agg(F.avg("own").alias("market"))
-    return returns.join(lookup_table(market), "bar_date")
+    gap = F.col("day_no") - F.lag("day_no").over(Window.orderBy("day_no"))
+    sessions = lookup_table(closes.select("day_no").distinct().withColumn("gap", gap))
+    own = divide(F.col("adj_close"), F.col("previous_close")) - 1
+    returns = closes.join(sessions, ["day_no", "gap"]).select("code", "day_no", own.alias("own"))
+    return returns.where(F.col("own").isNotNull())
+
+
+def _timelines(runs: DataFrame, returns: DataFrame, delay_days: int, days: int) -> DataFrame:
+    """Partitioned by code: the returns with the ``market``'s, and the two ends of each run's year.
+
+    ``is_older`` tells the ends apart, and is null for a return.
+    """
+    market = lookup_table(returns.groupBy("day_no").agg(F.avg("own").alias("market")))
+    n_tasks = tasks_for(runs.sparkSession, returns.count() + 2 * runs.count())
+    is_return, is_older = F.col("own").isNotNull(), F.col("is_older")
+    last_day = F.unix_date("run_date") - delay_days
+    end = F.when(is_older, last_day - (days - 1)).otherwise(last_day)
+    return (
+        returns.unionByName(runs, allowMissingColumns=True)
+        .repartition(n_tasks, "code")
+        .join(market, "day_no", "left")
+        .withColumn("is_older", F.explode_outer(F.when(~is_return, F.lit([False, True]))))
+        .withColumn("day_no", F.coalesce("day_no", end))
+        .where(is_return | ~is_older | (F.col("day_no") % days != 0))
+    )
 
 
 def _moments(frame: WindowSpec) -> Column:
@@ -63,13 +88,7 @@ def market_risk(metrics: DataFrame, bars: DataFrame, delay_days: int, days: int
     Both need ``MIN_RETURNS`` returns, and beta also needs a market that has moved.
     """
     key = ["run_date", "code", "passes"]
-    last_day, is_older = F.unix_date("run_date") - delay_days, F.col("is_older")
-    ends = (
-        metrics.select(*key, F.explode(F.lit([False, True])).alias("is_older"))
-        .withColumn("day_no", F.when(is_older, last_day - (days - 1)).otherwise(last_day))
-        .where(~is_older | (F.col("day_no") % days != 0))
-    )
-    returns = session_returns(bars).withColumn("day_no", F.unix_date("bar_date"))
+    runs, is_older = materialize(metrics.select(key), "zstd"), F.col("is_older")
     block = Window.partitionBy("code", "block")
     parts = {
         "newer": F.when(~is_older, _moments(block.orderBy("day_no"))),
@@ -80,7 +99,7 @@ def market_risk(metrics: DataFrame, bars: DataFrame, delay_days: int, days: int
     volatility = F.sqrt(divide(_products("own", "own"), n_returns - 1))
     beta = divide(_products("own", "market"), _products("market", "market"))
     return (
-        returns.unionByName(ends, allowMissingColumns=True)
+        _timelines(runs, session_returns(bars), delay_days, days)
         .withColumn("block", F.floor(F.col("day_no") / days))
         .withColumns(parts)
         .where(is_older.isNotNull())
