@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from valuesift.functions.dates import month_start, months_from
 from valuesift.functions.metrics import METRICS, comparable
-from valuesift.operators.ordering import with_position
+from valuesift.operators.ordering import with_tile
 from valuesift.operators.reshape import stack
 from valuesift.operators.tuning import profile_matches
 from valuesift.sources.scratch import materialize
@@ -47,15 +47,14 @@ def quintile_returns(returns: DataFrame) -> DataFrame:
     """Per run date and metric, the mean return of each fifth of the companies, lowest first."""
     keep = ["run_date", "code", "gross_return"]
     values = stack(
-        materialize(returns.select(*keep, *METRICS)),
+        materialize(returns.select(*keep, *METRICS), "zstd"),
         keep,
         {metric: comparable(metric) for metric in METRICS},
         "metric",
     )
-    quintile = F.expr("cast(1 + 5 * (position - 1) div group_size as int)")
     return (
-        with_position(values, ["run_date", "metric"], ["value", "code"])
-        .groupBy("run_date", "metric", quintile.alias("quintile"))
+        with_tile(values, ["run_date", "metric"], ["value", "code"], 5)
+        .groupBy("run_date", "metric", F.col("tile").alias("quintile"))
         .agg(
             F.count("*").alias("n_codes"),
             F.min("value").alias("low_value"),

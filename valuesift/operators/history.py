@@ -15,6 +15,7 @@ from valuesift.operators.calendar import RunCalendar
 from valuesift.operators.filings import ACTUALS, GROWING, daily_values, with_growth
 from valuesift.operators.joins import lookup_join, prefilter
 from valuesift.operators.listing import attach_names, attach_one
+from valuesift.operators.resends import last_deliveries
 from valuesift.operators.reshape import literal_rows
 from valuesift.operators.screening import MATCH_COLUMNS, cheap_enough, with_ratios, with_verdicts
 from valuesift.operators.sessions import run_sessions, with_price
@@ -76,6 +77,29 @@ def _searched_bars(bars: DataFrame, calendar: RunCalendar) -> DataFrame:
     return searched.select("code", F.col("bar_date").alias("session_date"), "seq", "c")
 
 
+def _with_all_prices(spells: DataFrame, bars: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """``_on_run_dates`` with a ``price``. Spells are copied in the task that has their bars."""
+    searched = with_price(_searched_bars(bars, calendar))
+    prices, n_tasks = last_deliveries(searched, "session_date", ["price"])
+    rows = _on_run_dates(spells.repartition(n_tasks, "code"), bars, calendar)
+    return (
+        prices.unionByName(rows, allowMissingColumns=True)
+        .withColumn("price", F.max("price").over(Window.partitionBy(*_BAR)))
+        .where(F.col("run_date").isNotNull())
+    )
+
+
+def _with_wanted_prices(spells: DataFrame, bars: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """``_on_run_dates`` with a ``price`` where a spell is ``wanted``."""
+    rows = _on_run_dates(materialize(spells), bars, calendar)
+    searched = prefilter(_searched_bars(bars, calendar), rows.where("wanted"), _BAR)
+    prices = with_price(searched).groupBy(*_BAR).agg(F.max_by("price", "seq").alias("price"))
+    # Bars compress so well that Spark would take a million prices for a table worth broadcasting.
+    return rows.join(prices.hint("merge"), _BAR, "left").withColumn(
+        "price", F.when(F.col("wanted"), F.col("price"))
+    )
+
+
 def metric_history(
     disclosures: DataFrame,
     bars: DataFrame,
@@ -95,17 +119,10 @@ def metric_history(
     spells, sector = figure_spells(disclosures, calendar), []
     if listing is not None:
         spells, sector = attach_one(spells, listing, "sector_name"), ["sector_name"]
-    searched = _searched_bars(bars, calendar)
     if price_if is None:
-        rows = _on_run_dates(spells.withColumn("wanted", F.lit(True)), bars, calendar)
+        priced = _with_all_prices(spells, bars, calendar)
     else:
-        rows = _on_run_dates(materialize(spells.withColumn("wanted", price_if)), bars, calendar)
-        searched = prefilter(searched, rows.where("wanted"), _BAR)
-    prices = with_price(searched).groupBy(*_BAR).agg(F.max_by("price", "seq").alias("price"))
-    # Bars compress so well that Spark would take a million prices for a table worth broadcasting.
-    priced = rows.join(prices.hint("merge"), _BAR, "left").withColumn(
-        "price", F.when(F.col("wanted"), F.col("price"))
-    )
+        priced = _with_wanted_prices(spells.withColumn("wanted", price_if), bars, calendar)
     return with_verdicts(with_ratios(priced), thresholds).select(
         "run_date", "code", *sector, "session_date", "price", *METRICS, "passes"
     )

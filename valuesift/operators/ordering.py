@@ -18,7 +18,7 @@ from valuesift.sources.scratch import lookup_table, materialize
 
 # The largest group that one task is given as a whole.
 MAX_GROUP_ROWS = 100_000
-# Resolution of the histogram that locates a median: a bin is about 6% of its values wide.
+# Resolution of the histogram that locates a quantile: a bin is about 6% of its values wide.
 _BINS_PER_LOG_UNIT = 16
 
 
@@ -136,21 +136,61 @@ def with_previous(
     )
 
 
-def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each group's exact ``median`` of a finite value; of an even count, the middle two's mean.
+def _log_bin(value: str) -> Column:
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT)
 
-    A histogram with logarithmic bins, of which doubles can fill only a fixed number, finds the
-    bins that hold the middle. Only the few percent of the rows in those bins are then sorted.
-    """
-    log_scale = F.signum(value) * F.log1p(F.abs(value))
-    binned = rows.select(*group, value, F.floor(log_scale * _BINS_PER_LOG_UNIT).alias("_bin"))
+
+def _histogram(binned: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group and ``_bin``, the group's rows ``_below`` it, ``_through`` it and in ``_total``."""
     whole_group = Window.partitionBy(*group)
-    middle_bins = (
+    return (
         binned.groupBy(*group, "_bin")
         .count()
         .withColumn("_through", F.sum("count").over(whole_group.orderBy("_bin")))
         .withColumn("_total", F.sum("count").over(whole_group))
         .withColumn("_below", F.col("_through") - F.col("count"))
+    )
+
+
+def with_tile(rows: DataFrame, group: Sequence[str], order: Sequence[str], tiles: int) -> DataFrame:
+    """Add the ``tile``: for row i of a group's n, from 0, 1 plus the whole part of tiles * i / n.
+
+    The order starts with a finite number. A histogram of it finds the bin in which each tile
+    begins, and only the rows of those bins are sorted; any other row's bin tells its tile exactly.
+    The rows are read three times.
+    """
+    binned, later = rows.withColumn("_bin", _log_bin(order[0])), range(1, tiles)
+    reaches = {cut: tiles * (F.col("_through") - 1) >= cut * F.col("_total") for cut in later}
+    beginnings = [
+        F.min(F.when(reaches[cut], F.col(name))).alias(f"{name}_{cut}")
+        for cut in later
+        for name in ("_bin", "_below")
+    ]
+    total = F.max("_total").alias("_total")
+    cuts = _histogram(binned, group).groupBy(*group).agg(total, *beginnings)
+    below, tile = F.lit(None), F.lit(1)
+    for cut in later:
+        first_bin = F.col(f"_bin_{cut}")
+        below = F.when(F.col("_bin") == first_bin, F.col(f"_below_{cut}")).otherwise(below)
+        tile = F.when(F.col("_bin") > first_bin, cut + 1).otherwise(tile)
+    located = join_null_safe(binned, lookup_table(cuts), group).withColumn("_below", below)
+    is_clear = F.col("_below").isNull()
+    at_cuts = located.where(~is_clear).select(*rows.columns, "_below", "_total")
+    placed = with_position(materialize(at_cuts, "zstd"), [*group, "_below"], order)
+    by_position = F.expr(f"cast(1 + {tiles} * (_below + position - 1) div _total as int)")
+    clear = located.where(is_clear).select(*rows.columns, tile.alias("tile"))
+    return clear.unionByName(placed.select(*rows.columns, by_position.alias("tile")))
+
+
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact ``median`` of a finite value; of an even count, the middle two's mean.
+
+    A histogram with logarithmic bins, of which doubles can fill only a fixed number, finds the
+    bins that hold the middle. Only the few percent of the rows in those bins are then sorted.
+    """
+    binned = rows.select(*group, value, _log_bin(value).alias("_bin"))
+    middle_bins = (
+        _histogram(binned, group)
         .where(F.col("_total").between(2 * F.col("_below"), 2 * F.col("_through")))
         .drop("count", "_through")
     )
