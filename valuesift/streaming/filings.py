@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from valuesift.functions.dates import is_weekday, month_start
 from valuesift.functions.metrics import price_ratios
 from valuesift.operators.filings import ACTUALS, last_known, parse_measures
-from valuesift.operators.joins import join_null_safe, lookup_join
+from valuesift.operators.joins import join_null_safe, lookup_join, prefilter
 from valuesift.operators.sessions import with_price
-from valuesift.sources.scratch import materialize
+from valuesift.sources.scratch import materialize, measured
 from valuesift.sources.store import Store, Table, Transaction
 from valuesift.sources.tables import DAILY_BARS, DISCLOSURES, Market, union_batches
 from valuesift.streaming.runner import Pace, code_bucket, run_into, stored_on_days_of
-from valuesift.warehouse.merging import upsert
+from valuesift.warehouse.merging import first_per_key, upsert
 
 NEW_FILINGS = Table(
     "new_filings",
@@ -30,6 +30,7 @@ PARTNERS = Table(
     "valuation_partners",
     "seq bigint, code string, day date, eps double, bps double, price double, month date",
     partition="month",
+    compression="zstd",
 )
 VALUATIONS = Table(
     "filing_valuations",
@@ -86,14 +87,21 @@ def _pairs(filing_side: DataFrame, bar_side: DataFrame) -> DataFrame:
     bars = bar_side.where(F.col("price").isNotNull()).select(
         *keys, F.col("seq").alias("bar_seq"), "price"
     )
-    return lookup_join(bars, filings, keys)
+    # This table has one row per trading day.
+    traded = F.broadcast(bars.select("day").distinct())
+    wanted = measured(filings.join(traded, "day", "left_semi"))
+    if not wanted.is_small:
+        bars = prefilter(bars, wanted.rows, keys)
+    return lookup_join(bars, wanted, keys)
 
 
 def _append_valuations(changes: Transaction, batch: DataFrame) -> None:
     """Emit each pair in the batch in which the later of its two rows first arrives."""
     earlier = stored_on_days_of(changes, PARTNERS, batch, "day")
     dated = batch.withColumn("month", month_start(F.col("day"))).select(PARTNERS.columns)
-    changes.append(PARTNERS, join_null_safe(dated.distinct(), earlier, dated.columns, "left_anti"))
+    together = union_batches([dated, earlier.withColumn("is_stored", F.lit(True))])
+    once = first_per_key(PARTNERS, together, batch.columns, F.desc("is_stored"))
+    changes.append(PARTNERS, once.where(F.col("is_stored").isNull()), rebalance=False)
     arrived = changes.read_written(PARTNERS)
     pairs = _pairs(arrived, earlier.unionByName(arrived)).unionByName(_pairs(earlier, arrived))
     changes.append(VALUATIONS, pairs.withColumns({"disc_date": F.col("day"), **price_ratios()}))
