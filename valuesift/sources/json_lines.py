@@ -14,6 +14,8 @@ from valuesift.errors import BrokenFileError, SchemaError
 from valuesift.functions import json
 
 MAX_FIELDS = 1000
+# Spark numbers a task's rows in 33 bits, and no string is long enough for 2**30 fields.
+_LINES_PER_TASK, _FIELDS_PER_LINE = 2**33, 2**30
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -31,14 +33,19 @@ def checked_fields(lines: DataFrame) -> list[str]:
     Fields are ordered by how early they first appear in any file, so file order does not matter.
     """
     file = F.col("_metadata.file_path").alias("file")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    block = F.col("_metadata.file_block_start").alias("block")
+    line = (F.monotonically_increasing_id() % _LINES_PER_TASK).alias("line")
+    # For the minimum of a struct, a task would sort every field of every line that it reads.
+    place = F.col("line") * _FIELDS_PER_LINE + F.col("position")
     # A broken line stands for one field without a name, which sorts first.
     names = F.coalesce(F.map_keys(json.strict_members(F.col("value"))), F.array(F.lit(None)))
     found = (
-        _records(lines.select("value", file, place.alias("place")))
-        .select("file", "place", F.posexplode(names).alias("position", "field"))
+        _records(lines.select("value", file, block, line))
+        .select("file", "block", "line", F.posexplode(names).alias("position", "field"))
+        .groupBy("file", "block", "field")
+        .agg(F.min(place).alias("place"))
         .groupBy("file", "field")
-        .agg(F.min(F.struct("place", "position")).alias("first"))
+        .agg(F.min(F.struct("block", "place")).alias("first"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("file").orderBy("first")))
         .groupBy("field")
         .agg(F.min("rank").alias("rank"), _broken(F.min("file")).alias("complaint"))
